@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -49,5 +50,10 @@ def shared_work_dir(spark: SparkSession, name: str) -> str:
     """
     root = checkpoint_dir(spark)
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for their outputs")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for their outputs")
+        # A single-machine session may use a folder of its own; a cluster never does.
+        root = tempfile.mkdtemp(prefix="ledgerlark-")
+        spark.sparkContext.setCheckpointDir(root)
+        root = checkpoint_dir(spark) or root
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"

@@ -76,3 +76,11 @@ def read_pinned_table(spark: SparkSession, root: str, name: str = APPRENTICE_TAB
     if not exists(spark, path):
         raise FileNotFoundError(f"pinned snapshot {path} does not exist")
     return read_table(spark, root, name)
+
+
+def run_snapshot_publish(spark: SparkSession, root: str, clock: dt.datetime | None = None) -> DataFrame:
+    """Publish the pinned snapshot as CSV in a fresh work folder; return the data read back."""
+    from ledgerlark.session import shared_work_dir
+    folder = f"{shared_work_dir(spark, 'snapshot_publish')}/processed"
+    path = publish_snapshot(spark, read_pinned_table(spark, root), folder, clock or dt.datetime.now())
+    return read_snapshot_csv(spark, path)
