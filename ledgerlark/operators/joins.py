@@ -41,3 +41,35 @@ def broadcast_if_small(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES,
         return F.broadcast(df)
     log.info("not broadcasting a side of estimated size %s bytes", size)
     return df
+
+
+# A key with more fact rows than this is joined through a broadcast of its one keyed row
+# rather than a shuffle, so it never becomes a single task holding a large share of the facts.
+HOT_KEY_ROWS = 1_000_000
+# At most this many hot keys are split off (the largest first); any other key, however large,
+# still joins exactly through the shuffle join. This bounds the broadcast side.
+MAX_HOT_KEYS = 1024
+
+
+def hot_keys(counts: DataFrame, key: str, count: str, hot_rows: int = HOT_KEY_ROWS,
+             max_keys: int = MAX_HOT_KEYS) -> DataFrame:
+    """The keys of `counts` (one row per key) whose count exceeds `hot_rows`, at most `max_keys`
+    of them, largest first. A per-task top-k, so it costs one pass over the small count table."""
+    return (counts.where(F.col(count) > F.lit(hot_rows))
+            .orderBy(F.desc(count), F.asc(key)).limit(max_keys).select(key))
+
+
+def join_keyed(facts: DataFrame, keyed: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+    """Inner join of a large fact table to a table with at most one row per key, with the hot
+    keys split off.
+
+    `hot` holds a bounded number of keys (see `hot_keys`). Fact rows of a hot key meet their keyed
+    row through a broadcast hash join, so their work spreads over all fact tasks; every other
+    row takes the ordinary shuffle join. The result is exactly `facts.join(keyed, key)`: each fact
+    row appears once, in one branch or the other. When no key is hot, adaptive execution sees an
+    empty broadcast and drops the hot branch.
+    """
+    hot_side = keyed.join(F.broadcast(hot), key, "left_semi")
+    hot_part = facts.join(F.broadcast(hot_side), key, "inner")
+    cold_part = facts.join(F.broadcast(hot), key, "left_anti").join(keyed, key, "inner")
+    return hot_part.unionByName(cold_part)

@@ -7,7 +7,7 @@ caller may persist when the three are collected together.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlark.functions.dates import extract_year
@@ -71,8 +71,8 @@ def filter_choices(snapshot: DataFrame) -> DataFrame:
     )
     values = (snapshot.select(F.explode(entries).alias("e")).select("e.*")
               .where(F.col("value").isNotNull()).distinct())
-    w = Window.partitionBy("dimension").orderBy("number", "value")
-    listed = values.select("dimension", (F.row_number().over(w) + 1).cast("int").alias("position"), "value")
+    numbered = with_position(values, [F.asc("number"), F.asc("value")], within=["dimension"])
+    listed = numbered.select("dimension", (F.col("position") + 1).cast("int").alias("position"), "value")
     leaders = snapshot.sparkSession.createDataFrame(
         [(d, 1, ALL) for d in ("state", "occupation", "year")], "dimension string, position int, value string")
     return leaders.unionByName(listed)

@@ -7,9 +7,11 @@ Plan shape, chosen for a large order_lines table and small catalogue tables:
 * the salesperson chain (salesperson -> employee -> person, salesperson -> territory -> country)
   is likewise one small dimension, broadcast to the order headers;
 * lines and headers meet in one shuffle join on sales_order_id;
-* the order total is a partial aggregate of the surviving lines joined back on sales_order_id,
-  instead of a window, so an order holding a large share of all lines is summed map-side and its
-  join can be split by adaptive skew handling rather than buffered whole in one task.
+* the order total is a partial aggregate of the surviving lines (map-side combine), attached to
+  the order header in a one-to-one join, and the lines meet that per-order row in one join.
+  An order with very many lines is split off and joined through a broadcast of its single order
+  row (`operators.joins.join_keyed`), so no task holds a large share of all lines; a window
+  over the order would put each order's lines in one task.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from ledgerlark.functions.codes import (
     decode_order_status, decode_product_class, decode_product_line, decode_product_style,
 )
 from ledgerlark.functions.text import concat_name
-from ledgerlark.operators.joins import broadcast_if_small
+from ledgerlark.operators.joins import HOT_KEY_ROWS, broadcast_if_small, hot_keys, join_keyed
 from ledgerlark.operators.ranking import top_n_with_ties
 
 
@@ -149,8 +151,10 @@ def surviving_lines(t: SalesTables) -> DataFrame:
 
 
 def order_totals(lines: DataFrame, name: str = "sales_order_total") -> DataFrame:
-    """Exact decimal sum of line_total per order (a partial aggregate: map-side combine)."""
-    return lines.groupBy("sales_order_id").agg(F.sum("line_total").alias(name))
+    """Exact decimal sum of line_total and the line count per order (`_n_lines`); a partial
+    aggregate, so each task combines its own lines of an order before the shuffle."""
+    return lines.groupBy("sales_order_id").agg(F.sum("line_total").alias(name),
+                                               F.count("*").alias("_n_lines"))
 
 
 SALES_DETAIL_COLUMNS = [
@@ -162,13 +166,18 @@ SALES_DETAIL_COLUMNS = [
 ]
 
 
-def sales_detail(t: SalesTables) -> DataFrame:
+def sales_detail(t: SalesTables, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """The 24-column sales-line report: one row per surviving line, with its order's total over
-    the surviving lines."""
-    kept = surviving_lines(t)
-    # Lines of orders without a header never reach the result, so their totals need no filter.
-    totals = order_totals(lines_with_product(t))
-    return kept.join(totals, "sales_order_id", "inner").select(*SALES_DETAIL_COLUMNS)
+    the surviving lines.
+
+    Orders with more than `hot_rows` surviving lines join their lines through a broadcast.
+    """
+    lines = lines_with_product(t)
+    totals = order_totals(lines)
+    # One row per order that has a surviving line: header, salesperson and total.
+    orders = orders_with_salesperson(t).join(totals, "sales_order_id", "inner")
+    hot = hot_keys(totals, "sales_order_id", "_n_lines", hot_rows)
+    return join_keyed(lines, orders, "sales_order_id", hot).select(*SALES_DETAIL_COLUMNS)
 
 
 # -- single steps of the report ---------------------------------------------------------------
@@ -201,10 +210,16 @@ def join_territory(t: SalesTables) -> DataFrame:
                                              "country_region_name")
 
 
-def order_total_window(t: SalesTables) -> DataFrame:
-    """Every order line with the total of all lines sharing its sales_order_id (headers unchecked)."""
+def order_total_window(t: SalesTables, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Every order line with the total of all lines sharing its sales_order_id (headers unchecked).
+
+    The per-order totals are a partial aggregate joined back to the lines, with orders of more
+    than `hot_rows` lines joined through a broadcast (see `sales_detail`).
+    """
     lines = t.lines.select("sales_order_detail_id", "sales_order_id", "line_total")
-    return lines.join(order_totals(lines), "sales_order_id", "inner").select(
+    totals = order_totals(lines)
+    hot = hot_keys(totals, "sales_order_id", "_n_lines", hot_rows)
+    return join_keyed(lines, totals, "sales_order_id", hot).select(
         "sales_order_detail_id", "sales_order_id", "line_total", "sales_order_total")
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerlark.operators.joins import HOT_KEY_ROWS, hot_keys, join_keyed
 from ledgerlark.plans.sales import (
     SALES_DETAIL_COLUMNS, SalesTables, lines_with_product, orders_with_salesperson,
 )
@@ -40,7 +41,8 @@ def start_sales_detail_stream(spark: SparkSession, tables: dict[str, DataFrame],
             .select(*LINE_COLUMNS).persist()
         try:
             write_batch_once(kept, f"{out}/lines", batch_id)
-            partials = kept.groupBy("sales_order_id").agg(F.sum("line_total").alias("partial_total"))
+            partials = kept.groupBy("sales_order_id").agg(F.sum("line_total").alias("partial_total"),
+                                                          F.count("*").alias("partial_lines"))
             write_batch_once(partials, f"{out}/partials", batch_id)
         finally:
             kept.unpersist()
@@ -50,14 +52,20 @@ def start_sales_detail_stream(spark: SparkSession, tables: dict[str, DataFrame],
     return writer.start()
 
 
-def current_sales_detail(spark: SparkSession, out: str, line_schema: T.StructType) -> DataFrame:
-    """The maintained report: enriched lines with their order's current total."""
+def current_sales_detail(spark: SparkSession, out: str, line_schema: T.StructType,
+                         hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """The maintained report: enriched lines with their order's current total (orders with more
+    than `hot_rows` lines join through a broadcast, as in the batch report)."""
     lines = read_batches(spark, f"{out}/lines", line_schema).drop("batch_id")
     partial_schema = T.StructType([T.StructField("sales_order_id", T.LongType()),
-                                   T.StructField("partial_total", T.DecimalType(38, 6))])
+                                   T.StructField("partial_total", T.DecimalType(38, 6)),
+                                   T.StructField("partial_lines", T.LongType())])
     totals = (read_batches(spark, f"{out}/partials", partial_schema)
-              .groupBy("sales_order_id").agg(F.sum("partial_total").cast("decimal(38,6)").alias("sales_order_total")))
-    return lines.join(totals, "sales_order_id", "inner").select(*SALES_DETAIL_COLUMNS)
+              .groupBy("sales_order_id")
+              .agg(F.sum("partial_total").cast("decimal(38,6)").alias("sales_order_total"),
+                   F.sum("partial_lines").alias("_n_lines")))
+    hot = hot_keys(totals, "sales_order_id", "_n_lines", hot_rows)
+    return join_keyed(lines, totals, "sales_order_id", hot).select(*SALES_DETAIL_COLUMNS)
 
 
 def enriched_line_schema(tables: dict[str, DataFrame]) -> T.StructType:
