@@ -14,47 +14,52 @@ from pyspark.sql import functions as F
 
 from ledgerlark.functions.text import as_column
 
-MDY_PREFIX = r"^(\d{1,2})/(\d{1,2})/(\d{4})"
-ISO_PREFIX = r"^(\d{4})-(\d{2})-(\d{2})"
-SPACED_DATETIME_PREFIX = r"^(\d{1,2}) (\d{1,2}) (\d{4}) (\d{1,2}):(\d{1,2}):(\d{1,2})"
-YMD_DASH = r"^(\d{4})-(\d{1,2})-(\d{1,2})$"
-YMD_SLASH = r"^(\d{4})/(\d{1,2})/(\d{1,2})$"
-YMD_COMPACT = r"^(\d{4})(\d{2})(\d{2})$"
+# Each parser extracts the whole expected shape with one regular expression (group 1) and lets
+# one try_to_date / try_to_timestamp with single-letter fields validate it.
+MDY_PREFIX = r"^(\d{1,2}/\d{1,2}/\d{4})"
+ISO_PREFIX = r"^(\d{4}-\d{2}-\d{2})"
+SPACED_DATETIME_PREFIX = r"^(\d{1,2} \d{1,2} \d{4} \d{1,2}:\d{1,2}:\d{1,2})"
+YMD_DASH = r"^(\d{4}-\d{1,2}-\d{1,2})$"
+YMD_SLASH = r"^(\d{4}/\d{1,2}/\d{1,2})$"
+YMD_COMPACT = r"^(\d{8})$"
 
 
-def _ymd(text: Column, pattern: str) -> Column:
-    y, m, d = (F.regexp_extract(text, pattern, i) for i in (1, 2, 3))
-    return F.when(text.rlike(pattern), F.try_to_date(F.concat_ws("-", y, m, d), "yyyy-M-d"))
+def _shaped(text: Column, pattern: str) -> Column:
+    """The text matched by group 1 of `pattern`, or NULL when it does not match."""
+    found = F.regexp_extract(text, pattern, 1)
+    return F.when(found != F.lit(""), found)
+
+
+def _date(text: Column, pattern: str, fmt: str) -> Column:
+    return F.try_to_date(_shaped(text, pattern), fmt)
 
 
 def _iso_prefix(text: Column) -> Column:
-    return _ymd(text, ISO_PREFIX)
+    return _date(text, ISO_PREFIX, "yyyy-MM-dd")
 
 
 def parse_date_mdy(col) -> Column:
     """M/D/YYYY (one or two digit month and day, anything after the year ignored), else a leading
     ISO YYYY-MM-DD, else NULL. '1/2/2020' -> 2020-01-02, '02/30/2020' -> NULL."""
     text = F.trim(as_column(col))
-    m, d, y = (F.regexp_extract(text, MDY_PREFIX, i) for i in (1, 2, 3))
-    mdy = F.try_to_date(F.concat_ws("-", y, m, d), "yyyy-M-d")
-    return F.when(text.rlike(MDY_PREFIX), mdy).otherwise(_iso_prefix(text))
+    mdy = _shaped(text, MDY_PREFIX)
+    return F.when(mdy.isNotNull(), F.try_to_date(mdy, "M/d/yyyy")).otherwise(_iso_prefix(text))
 
 
 def parse_datetime_to_date(col) -> Column:
     """'MM DD YYYY hh:mm:ss' (single spaces) to its date when date and time are valid, else a
     leading ISO date, else NULL. '10 01 2020' and '10/01/2020 13:05:09' give NULL."""
     text = F.trim(as_column(col))
-    parts = [F.regexp_extract(text, SPACED_DATETIME_PREFIX, i) for i in range(1, 7)]
-    stamp = F.concat(parts[2], F.lit("-"), parts[0], F.lit("-"), parts[1], F.lit(" "),
-                     parts[3], F.lit(":"), parts[4], F.lit(":"), parts[5])
-    spaced = F.to_date(F.try_to_timestamp(stamp, F.lit("yyyy-M-d H:m:s")))
-    return F.when(text.rlike(SPACED_DATETIME_PREFIX), spaced).otherwise(_iso_prefix(text))
+    stamp = _shaped(text, SPACED_DATETIME_PREFIX)
+    spaced = F.to_date(F.try_to_timestamp(stamp, F.lit("M d yyyy H:m:s")))
+    return F.when(stamp.isNotNull(), spaced).otherwise(_iso_prefix(text))
 
 
 def parse_date_ymd(col) -> Column:
     """A whole text YYYY-M-D, YYYY/M/D or YYYYMMDD that is a valid date; anything else is NULL."""
     text = F.trim(as_column(col))
-    return F.coalesce(_ymd(text, YMD_DASH), _ymd(text, YMD_SLASH), _ymd(text, YMD_COMPACT))
+    return F.coalesce(_date(text, YMD_DASH, "yyyy-M-d"), _date(text, YMD_SLASH, "yyyy/M/d"),
+                      _date(text, YMD_COMPACT, "yyyyMMdd"))
 
 
 def extract_year(col) -> Column:

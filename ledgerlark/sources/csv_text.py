@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlark.functions.text import MISSING_TOKENS, base_name
-from ledgerlark.sources.objects import CSV_PREFIX, csv_objects
+from ledgerlark.sources.objects import CSV_PREFIX, csv_objects, spread_by_key
 
 # One record: runs of unquoted characters other than line ends, or quoted sections that may hold
 # anything but a lone quote. Possessive quantifiers keep the match linear in the body length.
@@ -67,8 +67,8 @@ def parse_csv_objects(objects: DataFrame, prefix: str = CSV_PREFIX) -> DataFrame
     header (zero bytes included), and 'loaded' otherwise. The rows of all files come from one scan
     and one generator, whatever the number of files or header layouts.
     """
-    files = csv_objects(objects, prefix).select(
-        "object_key", "size_bytes", F.col("body").cast("string").alias("_text"))
+    files = spread_by_key(csv_objects(objects, prefix).select("object_key", "size_bytes", "body"))
+    files = files.select("object_key", "size_bytes", F.col("body").cast("string").alias("_text"))
     valid = F.is_valid_utf8("_text")
     text = F.regexp_replace("_text", "^" + BYTE_ORDER_MARK, "")
     files = files.select(

@@ -32,6 +32,20 @@ def is_workbook_key(key: Column, prefix: str = WORKBOOK_PREFIX) -> Column:
     return key.startswith(prefix) & (key.endswith(".xlsx") | key.endswith(".xls"))
 
 
+def spread_by_key(objects: DataFrame, key: str = "object_key") -> DataFrame:
+    """Spread objects over at least as many tasks as the cluster runs at once.
+
+    A body is decoded whole by one task, so parallelism comes from the number of input splits.
+    A table stored as a few large row groups gives fewer splits than cores; only then are the
+    rows hashed by key over `defaultParallelism` partitions. A table already split finer is left
+    as it is, so a large bucket pays no shuffle of its bodies.
+    """
+    cores = objects.sparkSession.sparkContext.defaultParallelism
+    if objects.rdd.getNumPartitions() >= cores:
+        return objects
+    return objects.repartition(cores, key)
+
+
 def csv_objects(objects: DataFrame, prefix: str = CSV_PREFIX) -> DataFrame:
     return objects.where(is_csv_key(F.col("object_key"), prefix))
 
