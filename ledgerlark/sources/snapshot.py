@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from ledgerlark.operators.contract import SNAPSHOT_SCHEMA
 from ledgerlark.sources.fs import exists, publish_atomically
-from ledgerlark.tables import APPRENTICE_TABLE, read_table
+from ledgerlark.tables import APPRENTICE_TABLE, is_file_root, read_table, table_path
 
 SNAPSHOT_PREFIX = "union_apprentice_data_"
 
@@ -71,10 +71,15 @@ def read_snapshot_csv(spark: SparkSession, path: str, schema: T.StructType = SNA
 
 
 def read_pinned_table(spark: SparkSession, root: str, name: str = APPRENTICE_TABLE) -> DataFrame:
-    """The pinned apprentice snapshot stored as a Parquet table; a missing one is an error."""
-    path = f"{root.rstrip('/')}/{name}.parquet"
-    if not exists(spark, path):
-        raise FileNotFoundError(f"pinned snapshot {path} does not exist")
+    """The pinned apprentice snapshot table; a missing one is an error, never an empty result.
+
+    A file root is checked up front; a catalog or JDBC read fails on its own when the table is
+    missing.
+    """
+    if is_file_root(root):
+        path = table_path(root, name)
+        if not exists(spark, path):
+            raise FileNotFoundError(f"pinned snapshot {path} does not exist")
     return read_table(spark, root, name)
 
 
