@@ -51,25 +51,30 @@ HOT_KEY_ROWS = 1_000_000
 MAX_HOT_KEYS = 1024
 
 
-def hot_keys(counts: DataFrame, key: str, count: str, hot_rows: int = HOT_KEY_ROWS,
-             max_keys: int = MAX_HOT_KEYS) -> DataFrame:
-    """The keys of `counts` (one row per key) whose count exceeds `hot_rows`, at most `max_keys`
-    of them, largest first. A per-task top-k, so it costs one pass over the small count table."""
+def hot_key_rows(counts: DataFrame, key: str, count: str, hot_rows: int = HOT_KEY_ROWS,
+                 max_keys: int = MAX_HOT_KEYS) -> DataFrame:
+    """The rows of `counts` (one row per key) whose count exceeds `hot_rows`, at most `max_keys`
+    of them, largest first. A per-task top-k over the small count table, so the result has a
+    proven bound and can be broadcast."""
     return (counts.where(F.col(count) > F.lit(hot_rows))
-            .orderBy(F.desc(count), F.asc(key)).limit(max_keys).select(key))
+            .orderBy(F.desc(count), F.asc(key)).limit(max_keys))
 
 
-def join_keyed(facts: DataFrame, keyed: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+def join_keyed(facts: DataFrame, keyed: DataFrame, key: str, hot_keys: DataFrame,
+               hot_keyed: DataFrame | None = None) -> DataFrame:
     """Inner join of a large fact table to a table with at most one row per key, with the hot
     keys split off.
 
-    `hot` holds a bounded number of keys (see `hot_keys`). Fact rows of a hot key meet their keyed
-    row through a broadcast hash join, so their work spreads over all fact tasks; every other
-    row takes the ordinary shuffle join. The result is exactly `facts.join(keyed, key)`: each fact
-    row appears once, in one branch or the other. When no key is hot, adaptive execution sees an
-    empty broadcast and drops the hot branch.
+    `hot_keys` holds a bounded set of keys (see `hot_key_rows`); `hot_keyed` is `keyed` restricted
+    to them (by default a semi-join; callers that can build it more cheaply pass it). Fact rows
+    of a hot key meet their keyed row through a broadcast hash join, so their work spreads over
+    all fact tasks; every other row takes the ordinary shuffle join. The result is exactly
+    `facts.join(keyed, key)`: each fact row appears once, in one branch or the other. When no key
+    is hot, adaptive execution sees an empty broadcast and drops the hot branch.
     """
-    hot_side = keyed.join(F.broadcast(hot), key, "left_semi")
-    hot_part = facts.join(F.broadcast(hot_side), key, "inner")
-    cold_part = facts.join(F.broadcast(hot), key, "left_anti").join(keyed, key, "inner")
+    keys = hot_keys.select(key)
+    if hot_keyed is None:
+        hot_keyed = keyed.join(F.broadcast(keys), key, "left_semi")
+    hot_part = facts.join(F.broadcast(hot_keyed), key, "inner")
+    cold_part = facts.join(F.broadcast(keys), key, "left_anti").join(keyed, key, "inner")
     return hot_part.unionByName(cold_part)

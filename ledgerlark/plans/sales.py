@@ -23,7 +23,7 @@ from ledgerlark.functions.codes import (
     decode_order_status, decode_product_class, decode_product_line, decode_product_style,
 )
 from ledgerlark.functions.text import concat_name
-from ledgerlark.operators.joins import HOT_KEY_ROWS, broadcast_if_small, hot_keys, join_keyed
+from ledgerlark.operators.joins import HOT_KEY_ROWS, broadcast_if_small, hot_key_rows, join_keyed
 from ledgerlark.operators.ranking import top_n_with_ties
 
 
@@ -174,10 +174,13 @@ def sales_detail(t: SalesTables, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """
     lines = lines_with_product(t)
     totals = order_totals(lines)
+    headers = orders_with_salesperson(t)
     # One row per order that has a surviving line: header, salesperson and total.
-    orders = orders_with_salesperson(t).join(totals, "sales_order_id", "inner")
-    hot = hot_keys(totals, "sales_order_id", "_n_lines", hot_rows)
-    return join_keyed(lines, orders, "sales_order_id", hot).select(*SALES_DETAIL_COLUMNS)
+    orders = headers.join(totals, "sales_order_id", "inner")
+    hot = hot_key_rows(totals, "sales_order_id", "_n_lines", hot_rows)
+    # The hot orders' rows come from a broadcast of the few hot totals into the header scan.
+    hot_orders = headers.join(F.broadcast(hot), "sales_order_id", "inner")
+    return join_keyed(lines, orders, "sales_order_id", hot, hot_orders).select(*SALES_DETAIL_COLUMNS)
 
 
 # -- single steps of the report ---------------------------------------------------------------
@@ -218,8 +221,8 @@ def order_total_window(t: SalesTables, hot_rows: int = HOT_KEY_ROWS) -> DataFram
     """
     lines = t.lines.select("sales_order_detail_id", "sales_order_id", "line_total")
     totals = order_totals(lines)
-    hot = hot_keys(totals, "sales_order_id", "_n_lines", hot_rows)
-    return join_keyed(lines, totals, "sales_order_id", hot).select(
+    hot = hot_key_rows(totals, "sales_order_id", "_n_lines", hot_rows)
+    return join_keyed(lines, totals, "sales_order_id", hot, hot).select(
         "sales_order_detail_id", "sales_order_id", "line_total", "sales_order_total")
 
 

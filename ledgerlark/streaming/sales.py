@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerlark.operators.joins import HOT_KEY_ROWS, hot_keys, join_keyed
+from ledgerlark.operators.joins import HOT_KEY_ROWS, hot_key_rows, join_keyed
 from ledgerlark.plans.sales import (
     SALES_DETAIL_COLUMNS, SalesTables, lines_with_product, orders_with_salesperson,
 )
@@ -64,8 +64,8 @@ def current_sales_detail(spark: SparkSession, out: str, line_schema: T.StructTyp
               .groupBy("sales_order_id")
               .agg(F.sum("partial_total").cast("decimal(38,6)").alias("sales_order_total"),
                    F.sum("partial_lines").alias("_n_lines")))
-    hot = hot_keys(totals, "sales_order_id", "_n_lines", hot_rows)
-    return join_keyed(lines, totals, "sales_order_id", hot).select(*SALES_DETAIL_COLUMNS)
+    hot = hot_key_rows(totals, "sales_order_id", "_n_lines", hot_rows)
+    return join_keyed(lines, totals, "sales_order_id", hot, hot).select(*SALES_DETAIL_COLUMNS)
 
 
 def enriched_line_schema(tables: dict[str, DataFrame]) -> T.StructType:

@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from ledgerlark.operators.joins import hot_keys, join_keyed
+from ledgerlark.operators.joins import hot_key_rows, join_keyed
 from ledgerlark.operators.ranking import with_position
 from ledgerlark.plans.sales import load_sales_tables, order_total_window, sales_detail
 from tests.oracle import rows_of
@@ -25,14 +25,16 @@ def test_join_keyed_equals_plain_join(spark):
     f, k, counts = _facts_and_keyed(spark)
     expected = rows_of(f.join(k, "k", "inner").collect())
     for hot_rows, max_keys in [(10, 1024), (10, 1), (0, 2), (1000, 1024)]:
-        hot = hot_keys(counts, "k", "n", hot_rows, max_keys)
+        hot = hot_key_rows(counts, "k", "n", hot_rows, max_keys)
         assert rows_of(join_keyed(f, k, "k", hot).collect()) == expected
+        hot_k = k.join(hot.select("k"), "k", "inner")
+        assert rows_of(join_keyed(f, k, "k", hot, hot_k).collect()) == expected
 
 
 def test_hot_keys_are_bounded_and_largest_first(spark):
     _, _, counts = _facts_and_keyed(spark)
-    assert [r.k for r in hot_keys(counts, "k", "n", 1, 2).collect()] == [1, 5]
-    assert hot_keys(counts, "k", "n", 100).count() == 0
+    assert [r.k for r in hot_key_rows(counts, "k", "n", 1, 2).collect()] == [1, 5]
+    assert hot_key_rows(counts, "k", "n", 100).count() == 0
 
 
 def test_sales_detail_same_with_any_split(spark, tiny_root):
