@@ -92,10 +92,18 @@ def preview(df: DataFrame, n: int = 6) -> DataFrame:
 def exact_duplicates(df: DataFrame, count_name: str = "copies") -> DataFrame:
     """Distinct rows that occur more than once, with their number of copies; NULL equals NULL.
 
-    Grouping on every column is a partial aggregate: each task collapses its own copies before
-    the shuffle, so a group of copies holding a large share of the table stays cheap.
+    Copies are rare, so the whole rows are not shuffled: a first aggregate counts a 64-bit hash
+    of every row (a narrow shuffle), rows whose hash occurs more than once are kept by a
+    semi-join, and only those candidates are grouped on every column. A hash collision only adds
+    candidates, which the exact grouping then rejects. Both aggregates are partial, so a group of
+    copies holding a large share of the table collapses map-side.
     """
-    return (df.groupBy(*df.columns).agg(F.count("*").alias(count_name))
+    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
+    hashed = df.withColumn("_row_hash", row_hash)
+    repeated = (hashed.groupBy("_row_hash").agg(F.count("*").alias("_n"))
+                .where(F.col("_n") > 1).select("_row_hash"))
+    candidates = hashed.join(repeated, "_row_hash", "left_semi").drop("_row_hash")
+    return (candidates.groupBy(*df.columns).agg(F.count("*").alias(count_name))
             .where(F.col(count_name) > 1))
 
 

@@ -264,21 +264,19 @@ def sales_detail_dropped_lines(t: SalesTables) -> DataFrame:
 def order_line_duplicates(t: SalesTables) -> DataFrame:
     """Line ids occurring in two or more rows, and whether those rows are identical.
 
-    One aggregate by id: the rows agree in a column exactly when the column is NULL in all of
-    them, or non-NULL in all of them with min equal to max. No row is compared pairwise.
+    A count per id (a narrow partial aggregate) finds the repeated ids; only their rows are then
+    grouped on every column, and the rows are identical when they form one distinct row. No
+    row is compared pairwise, and the full rows of unrepeated ids are never shuffled.
     """
     lines = t.lines
-    others = [c for c in lines.columns if c != "sales_order_detail_id"]
-    aggs = [F.count("*").alias("copies")]
-    for i, c in enumerate(others):
-        aggs += [F.count(c).alias(f"_n{i}"), F.min(c).alias(f"_lo{i}"), F.max(c).alias(f"_hi{i}")]
-    grouped = lines.groupBy("sales_order_detail_id").agg(*aggs).where(F.col("copies") >= 2)
-    same = F.lit(True)
-    for i, _ in enumerate(others):
-        column_same = (F.col(f"_n{i}") == 0) | ((F.col(f"_n{i}") == F.col("copies"))
-                                                & (F.col(f"_lo{i}") == F.col(f"_hi{i}")))
-        same = same & column_same
-    return grouped.select("sales_order_detail_id", "copies", same.alias("identical"))
+    key = "sales_order_detail_id"
+    repeated = (lines.groupBy(key).agg(F.count("*").alias("copies"))
+                .where(F.col("copies") >= 2))
+    candidates = lines.join(repeated.select(key), key, "left_semi")
+    variants = (candidates.groupBy(*lines.columns).agg(F.count("*").alias("_n"))
+                .groupBy(key).agg(F.count("*").alias("_variants")))
+    return repeated.join(variants, key, "inner").select(
+        key, "copies", (F.col("_variants") == 1).alias("identical"))
 
 
 def order_size_histogram(t: SalesTables) -> DataFrame:
