@@ -12,8 +12,13 @@ from pyspark.sql import functions as F
 _LOCAL_BITS = 33
 
 
+# Numbering runs over aggregated results, so a few hundred ranges are plenty even for millions of
+# groups, and a cluster with thousands of shuffle partitions does not number mostly empty ones.
+MAX_POSITION_PARTITIONS = 256
+
+
 def _partition_count(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_POSITION_PARTITIONS)
 
 
 def with_position(df: DataFrame, order: list[Column], name: str = "position",
