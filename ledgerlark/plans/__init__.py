@@ -10,7 +10,7 @@ from importlib import resources
 
 
 def reference_sql(name: str) -> str:
-    """The reference SQL text for a report, by name."""
+    """The SQL text stating a report's result, by name."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
