@@ -1,10 +1,15 @@
 """A current-state table keyed by apprentice number, merged from snapshot records.
 
-The table lives in versioned folders `v=<n>`, each holding the state rows and the list of
-source files merged so far. A merge reads the newest version, drops records of files already
-merged (so rerunning the same input changes nothing), folds the rest into the state with an
-order-independent aggregate, and writes version n+1 under a staging name before renaming it into
-place: a stopped merge leaves no half-merged version, and readers keep seeing version n.
+The table lives in versioned folders `v=<n>`. A version holds the state rows of the apprentices
+its merge touched and the names of the source files it merged. A compacted version also holds
+every other apprentice and is marked as a base, so reading the table means reading the newest
+base and the versions after it, keeping each apprentice's row from the highest version.
+
+A merge drops records of files already merged (so rerunning the same input changes nothing),
+reads the current rows of only the apprentices the new records touch, folds the two with an
+order-independent aggregate and writes just those rows as version n+1. The work grows with the
+new records, not with the table. Every version is written under a staging name and renamed into
+place, so a stopped merge leaves no half-merged version and readers keep seeing version n.
 """
 
 from __future__ import annotations
@@ -13,12 +18,24 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlark.operators.joins import broadcast_if_small
 from ledgerlark.plans.apprentices import current_state_aggregate
-from ledgerlark.sources.fs import list_children, publish_atomically
+from ledgerlark.sources.fs import exists, list_children, publish_atomically
 
 STATE_COLUMNS = ["apprentice_number", "latest_fiscal_year", "apprentice_status_code", "n_records"]
+BASE_MARKER = "_base"
+VERSION_COLUMN = "_version"
+
+STATE_SCHEMA = T.StructType([
+    T.StructField("apprentice_number", T.StringType()),
+    T.StructField("latest_fiscal_year", T.DateType()),
+    T.StructField("apprentice_status_code", T.StringType()),
+    T.StructField("n_records", T.LongType()),
+    T.StructField(VERSION_COLUMN, T.LongType()),
+])
+FILES_SCHEMA = T.StructType([T.StructField("source_file", T.StringType())])
 
 
 class CurrentStateTable:
@@ -33,22 +50,51 @@ class CurrentStateTable:
     def _version_path(self, version: int) -> str:
         return f"{self.path}/v={version}"
 
+    def _live_versions(self, up_to: int | None = None) -> list[int]:
+        """The newest base version up to `up_to` and every version after it."""
+        versions = [v for v in self.versions() if up_to is None or v <= up_to]
+        bases = [v for v in versions if exists(self.spark, f"{self._version_path(v)}/{BASE_MARKER}")]
+        start = bases[-1] if bases else (versions[0] if versions else 0)
+        return [v for v in versions if v >= start]
+
+    def _state_rows(self, up_to: int | None = None) -> DataFrame | None:
+        live = self._live_versions(up_to)
+        if not live:
+            return None
+        return self.spark.read.schema(STATE_SCHEMA).parquet(
+            *[f"{self._version_path(v)}/state" for v in live])
+
     def read(self, version: int | None = None) -> DataFrame | None:
-        versions = self.versions()
-        if not versions:
+        """The current rows (as of `version`, default the newest): one per apprentice number."""
+        rows = self._state_rows(version)
+        if rows is None:
             return None
-        return self.spark.read.parquet(f"{self._version_path(version or versions[-1])}/state")
+        values = [c for c in STATE_COLUMNS if c != "apprentice_number"]
+        latest = F.max_by(F.struct(*values), F.col(VERSION_COLUMN)).alias("_v")
+        return (rows.groupBy("apprentice_number").agg(latest)
+                .select("apprentice_number", *[F.col(f"_v.{c}").alias(c) for c in values]))
 
     def merged_files(self) -> DataFrame | None:
         versions = self.versions()
         if not versions:
             return None
-        return self.spark.read.parquet(f"{self._version_path(versions[-1])}/files")
+        return self.spark.read.schema(FILES_SCHEMA).parquet(
+            *[f"{self._version_path(v)}/files" for v in versions])
+
+    def _publish(self, version: int, state: DataFrame, files: DataFrame, base: bool) -> None:
+        def write(staging: str) -> None:
+            state.withColumn(VERSION_COLUMN, F.lit(version).cast("bigint")) \
+                .write.mode("errorifexists").parquet(f"{staging}/state")
+            files.write.mode("errorifexists").parquet(f"{staging}/files")
+            if base:
+                self.spark.createDataFrame([], FILES_SCHEMA).write.parquet(f"{staging}/{BASE_MARKER}")
+
+        publish_atomically(self.spark, write, self._version_path(version))
 
     def merge(self, records: DataFrame) -> int:
         """Fold the records of files not merged before into the state; returns the version."""
         versions = self.versions()
-        state, files = self.read(), self.merged_files()
+        files = self.merged_files()
         fresh = records.select("apprentice_number", "fiscal_year", "apprentice_status_code", "source_file")
         if files is not None:
             fresh = fresh.join(broadcast_if_small(files), "source_file", "left_anti")
@@ -57,19 +103,24 @@ class CurrentStateTable:
         new_files = fresh.select("source_file").distinct()
         as_records = fresh.select("apprentice_number", "fiscal_year", "apprentice_status_code",
                                   F.lit(1).cast("bigint").alias("n_records"))
-        if state is not None:
-            as_records = as_records.unionByName(state.select(
+        current = self.read()
+        if current is not None:
+            touched = fresh.select("apprentice_number").where(F.col("apprentice_number").isNotNull())
+            before = current.join(touched, "apprentice_number", "left_semi")
+            as_records = as_records.unionByName(before.select(
                 "apprentice_number", F.col("latest_fiscal_year").alias("fiscal_year"),
                 "apprentice_status_code", "n_records"))
-            new_files = new_files.unionByName(files)
-        merged = current_state_aggregate(as_records)
         version = (versions[-1] if versions else 0) + 1
+        self._publish(version, current_state_aggregate(as_records), new_files, base=current is None)
+        return version
 
-        def write(staging: str) -> None:
-            merged.write.mode("errorifexists").parquet(f"{staging}/state")
-            new_files.write.mode("errorifexists").parquet(f"{staging}/files")
-
-        publish_atomically(self.spark, write, self._version_path(version))
+    def compact(self) -> int:
+        """Write the current rows as one new base version, so later reads skip older versions."""
+        current = self.read()
+        if current is None:
+            return 0
+        version = self.versions()[-1] + 1
+        self._publish(version, current, self.spark.createDataFrame([], FILES_SCHEMA), base=True)
         return version
 
 

@@ -117,6 +117,14 @@ def test_current_state_merge_is_idempotent_and_order_free(spark, tiny_root, scra
     version = forward.versions()[-1]
     assert forward.merge(snapshot) == version  # every file already merged: nothing changes
     assert rows_of(forward.read().collect()) == expected
+    # The second version holds only the apprentices its files touched.
+    touched = (snapshot.where(F.col("source_file").isin(files[len(files) // 2:]))
+               .where(F.col("apprentice_number").isNotNull()).select("apprentice_number").distinct().count())
+    written = spark.read.parquet(f"{scratch}/forward/v={version}/state").count()
+    assert written == touched
+    assert forward.compact() == version + 1
+    assert rows_of(forward.read().collect()) == expected
+    assert rows_of(forward.read(version).collect()) == expected
 
     backward = CurrentStateTable(spark, f"{scratch}/backward")
     for name in reversed(files[:3]):
