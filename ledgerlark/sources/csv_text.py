@@ -63,18 +63,19 @@ def parse_csv_objects(objects: DataFrame, prefix: str = CSV_PREFIX) -> DataFrame
     record (raw text without its line end), cells (cleaned texts) and n_cells (cells in the
     record, as written).
 
-    A file is 'failed' when its body is not valid UTF-8, 'empty' when it has no record after the
-    header (zero bytes included), and 'loaded' otherwise. The rows of all files come from one scan
-    and one generator, whatever the number of files or header layouts.
+    A file is 'failed' when its body is missing or not valid UTF-8, 'empty' when it has no record
+    after the header (zero bytes included), and 'loaded' otherwise. The rows of all files come
+    from one scan and one generator, whatever the number of files or header layouts.
     """
     files = spread_by_key(csv_objects(objects, prefix).select("object_key", "size_bytes", "body"))
     files = files.select("object_key", "size_bytes", F.col("body").cast("string").alias("_text"))
-    valid = F.is_valid_utf8("_text")
+    # A missing body (a file the listing saw but could not read) counts as unreadable.
+    valid = F.coalesce(F.is_valid_utf8("_text"), F.lit(False))
     text = F.regexp_replace("_text", "^" + BYTE_ORDER_MARK, "")
     files = files.select(
         "object_key", base_name(F.col("object_key")).alias("source_file"),
         F.col("size_bytes").cast("bigint").alias("size_bytes"),
-        valid.alias("_valid"),
+        valid.alias("_valid"), F.col("_text").isNull().alias("_missing"),
         F.when(valid, split_records(text)).otherwise(F.array().cast("array<string>")).alias("_records"),
     )
     header_tokens = split_cells(F.element_at("_records", 1))
@@ -83,7 +84,8 @@ def parse_csv_objects(objects: DataFrame, prefix: str = CSV_PREFIX) -> DataFrame
         F.when(~F.col("_valid"), F.lit(FAILED))
         .when(F.size("_records") <= 1, F.lit(EMPTY))
         .otherwise(F.lit(LOADED)).alias("status"),
-        F.when(~F.col("_valid"), F.lit("body is not valid UTF-8 text")).alias("error"),
+        F.when(F.col("_missing"), F.lit("file could not be read"))
+        .when(~F.col("_valid"), F.lit("body is not valid UTF-8 text")).alias("error"),
         F.when(F.size("_records") >= 1, F.transform(header_tokens, header_name)).alias("header"),
         "_records",
     )

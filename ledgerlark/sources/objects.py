@@ -85,17 +85,35 @@ def _normal_path(path: str) -> str:
     return re.sub(r"^/+", "/", re.sub(r"^file:", "", path))
 
 
+def _hidden(relative_key: str) -> bool:
+    return any(part.startswith(("_", ".")) for part in relative_key.split("/"))
+
+
+OBJECT_COLUMNS = ("object_id bigint, bucket string, object_key string, size_bytes bigint, "
+                  "last_modified timestamp_ntz, etag string, content_type string, body binary")
+
+
 def objects_from_files(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
     """Bring a folder (local or any Hadoop URI) of files into the objects-table shape.
 
-    `object_key` is the path relative to `root` (default: `path`). Spark's binary-file listing
-    skips zero-byte files and names starting with '_' or '.', which an objects table keeps.
+    `object_key` is the path relative to `root` (default: `path`). File contents are read on the
+    executors by Spark's binary-file source. That source skips zero-byte files and names starting
+    with '_' or '.', which an objects table keeps, so the folder is also listed through Hadoop's
+    FileSystem (names and lengths only reach the driver): a skipped zero-byte file becomes a row
+    with an empty body, and a skipped non-empty file a row with no body, which the ingest reports
+    as failed rather than dropping it.
     """
+    from ledgerlark.sources.fs import list_files
+
     prefix = _normal_path((root or path).rstrip("/")) + "/"
+
+    def key_of(full: str) -> str:
+        return full[len(prefix):] if full.startswith(prefix) else full
+
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
     full = F.regexp_replace(F.regexp_replace(F.col("path"), "^file:", ""), "^/+", "/")
     key = F.when(full.startswith(prefix), F.substring(full, len(prefix) + 1, 1 << 30)).otherwise(full)
-    return files.select(
+    read = files.select(
         F.lit(None).cast("bigint").alias("object_id"),
         F.lit(None).cast("string").alias("bucket"),
         key.alias("object_key"),
@@ -105,3 +123,13 @@ def objects_from_files(spark: SparkSession, path: str, root: str | None = None)
         F.lit(None).cast("string").alias("content_type"),
         F.col("content").alias("body"),
     )
+    below = _normal_path(path.rstrip("/")) + "/"
+    skipped = []
+    for file_path, length in list_files(spark, path):
+        name = _normal_path(file_path)
+        if length == 0 or _hidden(name[len(below):] if name.startswith(below) else name):
+            skipped.append((None, None, key_of(name), length, None, None, None,
+                            bytearray() if length == 0 else None))
+    if not skipped:
+        return read
+    return read.unionByName(spark.createDataFrame(skipped, OBJECT_COLUMNS))

@@ -125,3 +125,22 @@ def test_landed_table_matches_python_csv(spark, tiny_root):
             _, rows = python_records(bytes(r.body))
             expected.update({(key, i): cells for i, cells in enumerate(rows, 1)})
     assert got == expected
+
+
+def test_real_folder_reports_files_the_listing_skips(spark, scratch):
+    import os
+    from ledgerlark.sources.objects import objects_from_files
+    folder = os.path.join(scratch, "bucket", "raw", "apprentice", "a")
+    os.makedirs(folder)
+    # Made-up files: a good one, a zero-byte one and a hidden one with data.
+    bodies = {"good.csv": csv_body(CONTRACT_HEADERS, [ROW]), "zero.csv": b"",
+              "_hidden.csv": csv_body(CONTRACT_HEADERS, [ROW])}
+    for name, body in bodies.items():
+        with open(os.path.join(folder, name), "wb") as f:
+            f.write(body)
+    objects = objects_from_files(spark, os.path.join(scratch, "bucket"))
+    got = {r.source_file: (r.status, r.n_rows, r.error is None)
+           for r in ingest_manifest(parse_csv_objects(objects)).collect()}
+    assert got == {"good.csv": ("loaded", 1, True), "zero.csv": ("empty", 0, True),
+                   "_hidden.csv": ("failed", None, False)}
+    assert {r.object_key for r in objects.collect()} == {f"raw/apprentice/a/{n}" for n in bodies}
