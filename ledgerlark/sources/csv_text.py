@@ -29,6 +29,9 @@ BYTE_ORDER_MARK = "﻿"
 
 LOADED, EMPTY, FAILED = "loaded", "empty", "failed"
 
+# Bodies larger than this have their records spread over tasks before the cells are split.
+LARGE_BODY_BYTES = 64 * 1024 * 1024
+
 
 def _unquote(text: Column) -> Column:
     quoted = text.startswith('"') & text.endswith('"') & (F.length(text) >= 2)
@@ -55,7 +58,24 @@ def split_cells(record: Column) -> Column:
     return F.regexp_extract_all(record, F.lit(CELL_PATTERN), 0)
 
 
-def parse_csv_objects(objects: DataFrame, prefix: str = CSV_PREFIX) -> DataFrame:
+def _spread_large_bodies(lines: DataFrame, limit: int) -> DataFrame:
+    """Records of bodies over `limit` bytes are hashed over the shuffle partitions, so the cell
+    splitting, conversion and writing of one very large file run in many tasks instead of the
+    one that split its body. Records of other files stay where they are, unshuffled. The size
+    filter reaches below the record split, so each body is still split once."""
+    large = F.col("size_bytes") > F.lit(limit)
+    kept = lines.where(~large | F.col("size_bytes").isNull())
+    spread = lines.where(large).repartition("object_key", "_pos")
+    return kept.unionByName(spread)
+
+
+def _has_large_body(objects: DataFrame, limit: int) -> bool:
+    # Reads only the size column; Parquet row-group statistics usually skip it all.
+    return objects.where(F.col("size_bytes") > F.lit(limit)).select("size_bytes").limit(1).count() > 0
+
+
+def parse_csv_objects(objects: DataFrame, prefix: str = CSV_PREFIX,
+                      large_body_bytes: int = LARGE_BODY_BYTES) -> DataFrame:
     """One row per record of every CSV data file, plus one marker row per file.
 
     Columns: object_key, source_file, size_bytes, status ('loaded', 'empty', 'failed'), error,
@@ -93,6 +113,8 @@ def parse_csv_objects(objects: DataFrame, prefix: str = CSV_PREFIX) -> DataFrame
         "object_key", "source_file", "size_bytes", "status", "error", "header",
         F.posexplode_outer("_records").alias("_pos", "record"),
     )
+    if _has_large_body(csv_objects(objects, prefix), large_body_bytes):
+        lines = _spread_large_bodies(lines, large_body_bytes)
     tokens = F.when(F.col("_pos") >= 1, split_cells(F.col("record")))
     lines = lines.select(
         "object_key", "source_file", "size_bytes", "status", "error", "header",

@@ -144,3 +144,12 @@ def test_real_folder_reports_files_the_listing_skips(spark, scratch):
     assert got == {"good.csv": ("loaded", 1, True), "zero.csv": ("empty", 0, True),
                    "_hidden.csv": ("failed", None, False)}
     assert {r.object_key for r in objects.collect()} == {f"raw/apprentice/a/{n}" for n in bodies}
+
+
+def test_large_bodies_parse_the_same_when_spread(spark, tiny_root):
+    objects = read_table(spark, tiny_root, "bucket_objects")
+    plain = parse_csv_objects(objects).drop("size_bytes")
+    spread = parse_csv_objects(objects, large_body_bytes=1000).drop("size_bytes")
+    assert "Exchange hashpartitioning(object_key" in spread._jdf.queryExecution().executedPlan().toString()
+    key = ["object_key", "record_number"]
+    assert sorted(map(tuple, spread.orderBy(*key).collect())) == sorted(map(tuple, plain.orderBy(*key).collect()))
