@@ -2,7 +2,8 @@
 
 Both jobs are streaming aggregations in update mode: Spark keeps the running values in its
 state store (inside the checkpoint), and each micro-batch emits only the keys it changed, which
-are appended as that batch's folder. Reading the latest row per key gives the current table.
+are appended as that batch's folder. Reading the latest row per key gives the current table, and
+compacting writes it once as a base so reads stay short however long the stream runs.
 No watermark is set, so late rows always count.
 """
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerlark.streaming.batches import latest_per_key, read_batches, write_batch_once
+from ledgerlark.streaming.batches import compact_current, current_values, write_batch_once
 
 
 def _start(spark: SparkSession, schema: T.StructType, source: str, aggregated, out: str,
@@ -49,7 +50,11 @@ TREND_SCHEMA = T.StructType([T.StructField("fiscal_year", T.DateType()), T.Struc
 
 
 def current_trend_counts(spark: SparkSession, out: str) -> DataFrame:
-    return latest_per_key(read_batches(spark, out, TREND_SCHEMA), ["fiscal_year"], ["n"])
+    return current_values(spark, out, TREND_SCHEMA, ["fiscal_year"], ["n"])
+
+
+def compact_trend_counts(spark: SparkSession, out: str) -> int | None:
+    return compact_current(spark, out, TREND_SCHEMA, ["fiscal_year"], ["n"])
 
 
 def order_totals(lines: DataFrame) -> DataFrame:
@@ -73,8 +78,11 @@ ORDER_TOTALS_SCHEMA = T.StructType([
 
 
 def current_order_totals(spark: SparkSession, out: str) -> DataFrame:
-    changes = read_batches(spark, out, ORDER_TOTALS_SCHEMA)
-    return latest_per_key(changes, ["sales_order_id"], ["n_lines", "order_total"])
+    return current_values(spark, out, ORDER_TOTALS_SCHEMA, ["sales_order_id"], ["n_lines", "order_total"])
+
+
+def compact_order_totals(spark: SparkSession, out: str) -> int | None:
+    return compact_current(spark, out, ORDER_TOTALS_SCHEMA, ["sales_order_id"], ["n_lines", "order_total"])
 
 
 def run_trend_counts_stream(spark: SparkSession, root: str) -> DataFrame:

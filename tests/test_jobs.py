@@ -18,7 +18,8 @@ from ledgerlark.plans.sales import load_sales_tables, sales_detail
 from ledgerlark.sources.csv_text import parse_csv_objects
 from ledgerlark.sources.snapshot import publish_snapshot, read_snapshot_csv
 from ledgerlark.streaming.counts import (
-    current_order_totals, current_trend_counts, start_order_totals_stream, start_trend_counts_stream,
+    compact_order_totals, compact_trend_counts, current_order_totals, current_trend_counts,
+    start_order_totals_stream, start_trend_counts_stream,
 )
 from ledgerlark.streaming.harmonize import harmonized_manifest, harmonized_rows, start_harmonize_stream
 from ledgerlark.streaming.sales import current_sales_detail, enriched_line_schema, start_sales_detail_stream
@@ -80,6 +81,10 @@ def test_count_streams_equal_batch_after_restart(spark, tiny_root, scratch):
         start(spark, df.schema, source, out, checkpoint).awaitTermination()
         # Stopped; later arrivals are taken by a restart from the same checkpoint and state.
         _land(parts[1], source, "b.parquet")
+        start(spark, df.schema, source, out, checkpoint, max_files_per_trigger=1).awaitTermination()
+        # Compact, then let one more arrival land after the base.
+        compact = compact_trend_counts if name == "trend" else compact_order_totals
+        assert compact(spark, out) is not None
         _land(parts[2], source, "c.parquet")
         start(spark, df.schema, source, out, checkpoint, max_files_per_trigger=1).awaitTermination()
         if name == "trend":
