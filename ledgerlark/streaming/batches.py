@@ -73,15 +73,21 @@ def latest_per_key(changes: DataFrame, keys: list[str], values: list[str]) -> Da
     return changes.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
+def _changes_since_base(spark: SparkSession, table: str, schema: T.StructType,
+                        up_to: int | None = None) -> DataFrame:
+    """The latest base (as a change at its batch id) and the batches after it, up to `up_to`."""
+    base_id = _latest_base(spark, table)
+    changes = read_batches(spark, table, schema, after=base_id, up_to=up_to)
+    if base_id is None:
+        return changes
+    base = spark.read.schema(schema).parquet(f"{_compacted(table)}/up_to={base_id}")
+    return base.withColumn(BATCH_COLUMN, F.lit(base_id).cast("bigint")).unionByName(changes)
+
+
 def current_values(spark: SparkSession, table: str, schema: T.StructType, keys: list[str],
                    values: list[str]) -> DataFrame:
     """The newest value per key: the latest compacted base plus the batches after it."""
-    base_id = _latest_base(spark, table)
-    changes = read_batches(spark, table, schema, after=base_id)
-    if base_id is not None:
-        base = spark.read.schema(schema).parquet(f"{_compacted(table)}/up_to={base_id}")
-        changes = base.withColumn(BATCH_COLUMN, F.lit(base_id).cast("bigint")).unionByName(changes)
-    return latest_per_key(changes, keys, values)
+    return latest_per_key(_changes_since_base(spark, table, schema), keys, values)
 
 
 def compact_current(spark: SparkSession, table: str, schema: T.StructType, keys: list[str],
@@ -92,14 +98,11 @@ def compact_current(spark: SparkSession, table: str, schema: T.StructType, keys:
     after the base. The base is written under a staging name and renamed, like a batch.
     """
     ids = batch_ids(spark, table)
-    if not ids or ids[-1] == _latest_base(spark, table):
-        return _latest_base(spark, table)
-    up_to = ids[-1]
     base_id = _latest_base(spark, table)
-    changes = read_batches(spark, table, schema, after=base_id, up_to=up_to)
-    if base_id is not None:
-        base = spark.read.schema(schema).parquet(f"{_compacted(table)}/up_to={base_id}")
-        changes = base.withColumn(BATCH_COLUMN, F.lit(base_id).cast("bigint")).unionByName(changes)
+    if not ids or ids[-1] == base_id:
+        return base_id
+    up_to = ids[-1]
+    changes = _changes_since_base(spark, table, schema, up_to=up_to)
     current = latest_per_key(changes, keys, values).select(*schema.names)
     publish_atomically(spark, lambda staging: current.write.mode("errorifexists").parquet(staging),
                        f"{_compacted(table)}/up_to={up_to}")
