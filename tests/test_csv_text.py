@@ -1,5 +1,9 @@
 """CSV bodies in an objects table: tokenizing, conforming and the quality reports."""
 
+import csv
+import io
+
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerlark.operators.contract import APPRENTICE_CONTRACT, conform
@@ -153,3 +157,40 @@ def test_large_bodies_parse_the_same_when_spread(spark, tiny_root):
     assert "Exchange hashpartitioning(object_key" in spread._jdf.queryExecution().executedPlan().toString()
     key = ["object_key", "record_number"]
     assert sorted(map(tuple, spread.orderBy(*key).collect())) == sorted(map(tuple, plain.orderBy(*key).collect()))
+
+
+def _python_reports(spark, root):
+    """Manifest, first five problems and drift of every CSV data file, computed in Python."""
+    manifest, problems, drift = {}, set(), {}
+    wanted = CONTRACT_HEADERS
+    for r in read_table(spark, root, "bucket_objects").select("object_key", "body").collect():
+        key, body = r.object_key, bytes(r.body)
+        if not (key.startswith("raw/apprentice/") and key.lower().endswith(".csv")):
+            continue
+        try:
+            text = body.decode("utf-8")
+        except UnicodeDecodeError:
+            manifest[key] = ("failed", None)
+            continue
+        text = text[1:] if text.startswith("﻿") else text
+        raw = [row for row in csv.reader(io.StringIO(text)) if row]
+        header, cleaned = python_records(body)
+        manifest[key] = ("loaded", len(cleaned)) if len(raw) > 1 else ("empty", 0)
+        if raw:
+            drift[key] = (header, [h for h in wanted if h not in header], [h for h in header if h not in wanted])
+            bad = [i for i, row in enumerate(raw[1:], 1) if len(row) != len(header)]
+            problems |= {(key, i, len(header), len(raw[i])) for i in bad[:5]}
+    return manifest, problems, drift
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_quality_reports_match_python(spark, folder):
+    from tests.conftest import data_root
+    root = str(data_root() / folder)
+    manifest, problems, drift = _python_reports(spark, root)
+    parsed = parse_csv_objects(read_table(spark, root, "bucket_objects"))
+    assert {r.object_key: (r.status, r.n_rows) for r in ingest_manifest(parsed).collect()} == manifest
+    assert {(r.object_key, r.record_number, r.expected_cells, r.actual_cells)
+            for r in parse_problems(parsed).collect()} == problems
+    assert {r.object_key: (list(r.raw_columns), list(r.missing_columns), list(r.extra_columns))
+            for r in schema_drift(parsed).collect()} == drift
