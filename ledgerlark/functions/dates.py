@@ -25,9 +25,11 @@ YMD_COMPACT = r"^(\d{8})$"
 
 
 def _shaped(text: Column, pattern: str) -> Column:
-    """The text matched by group 1 of `pattern`, or NULL when it does not match."""
-    found = F.regexp_extract(text, pattern, 1)
-    return F.when(found != F.lit(""), found)
+    """The text matched by group 1 of `pattern`, or NULL when it does not match.
+
+    `nullif` evaluates the extraction once, where a `when` on it would run the expression twice.
+    """
+    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
 
 
 def _date(text: Column, pattern: str, fmt: str) -> Column:
@@ -42,8 +44,9 @@ def parse_date_mdy(col) -> Column:
     """M/D/YYYY (one or two digit month and day, anything after the year ignored), else a leading
     ISO YYYY-MM-DD, else NULL. '1/2/2020' -> 2020-01-02, '02/30/2020' -> NULL."""
     text = F.trim(as_column(col))
-    mdy = _shaped(text, MDY_PREFIX)
-    return F.when(mdy.isNotNull(), F.try_to_date(mdy, "M/d/yyyy")).otherwise(_iso_prefix(text))
+    # A text that starts M/D/YYYY cannot start YYYY-MM-DD, so the ISO parse only runs (and can
+    # only match) when the M/D/YYYY shape is absent; an impossible M/D/YYYY date stays NULL.
+    return F.coalesce(_date(text, MDY_PREFIX, "M/d/yyyy"), _iso_prefix(text))
 
 
 def parse_datetime_to_date(col) -> Column:
@@ -52,7 +55,8 @@ def parse_datetime_to_date(col) -> Column:
     text = F.trim(as_column(col))
     stamp = _shaped(text, SPACED_DATETIME_PREFIX)
     spaced = F.to_date(F.try_to_timestamp(stamp, F.lit("M d yyyy H:m:s")))
-    return F.when(stamp.isNotNull(), spaced).otherwise(_iso_prefix(text))
+    # As above, the spaced shape and a leading ISO date exclude each other.
+    return F.coalesce(spaced, _iso_prefix(text))
 
 
 def parse_date_ymd(col) -> Column:
