@@ -111,6 +111,28 @@ def occupation_trend_top(snapshot: DataFrame, n: int = 10) -> DataFrame:
     return joined.select("occupation", "year", F.col("n").cast("bigint").alias("n"))
 
 
+def busiest_filter(snapshot: DataFrame) -> DashboardFilter | None:
+    """State, occupation and calendar year of the busiest non-NULL combination of the three.
+
+    Ties go to the smallest state, then occupation, then year. One partial aggregate and a
+    one-row top-1; only that row reaches the driver. None when no row has all three set.
+    """
+    year = extract_year("fiscal_year").cast("int")
+    counts = (snapshot.where(F.col("state").isNotNull() & F.col("occupation").isNotNull()
+                             & F.col("fiscal_year").isNotNull())
+              .groupBy("state", "occupation", year.alias("year")).agg(F.count("*").alias("n")))
+    row = counts.orderBy(F.desc("n"), "state", "occupation", "year").limit(1).first()
+    return None if row is None else DashboardFilter(row["state"], row["occupation"], row["year"])
+
+
+def filtered_reports(snapshot: DataFrame) -> dict[str, DataFrame]:
+    """The three reports with every filter set to the busiest combination's values."""
+    flt = busiest_filter(snapshot)
+    if flt is None:
+        snapshot = snapshot.where(F.lit(False))
+    return dashboard_reports(snapshot, flt)
+
+
 # -- runners over a folder of tables (the default run leaves every filter unset) ----------------
 
 def _snapshot(spark, root: str) -> DataFrame:
@@ -144,3 +166,18 @@ def run_dashboard_count_cube(spark, root: str) -> DataFrame:
 
 def run_occupation_trend_top(spark, root: str) -> DataFrame:
     return occupation_trend_top(_snapshot(spark, root))
+
+
+def run_report_top_occupations_filtered(spark, root: str) -> DataFrame:
+    """Top occupations under the busiest state, occupation and year all set at once."""
+    return filtered_reports(_snapshot(spark, root))["top_occupations"]
+
+
+def run_report_trend_filtered(spark, root: str) -> DataFrame:
+    """The fiscal-date trend under the busiest state, occupation and year all set at once."""
+    return filtered_reports(_snapshot(spark, root))["trend"]
+
+
+def run_report_state_detail_filtered(spark, root: str) -> DataFrame:
+    """The year-and-state detail under the busiest state, occupation and year all set at once."""
+    return filtered_reports(_snapshot(spark, root))["state_detail"]

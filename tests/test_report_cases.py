@@ -7,7 +7,7 @@ import decimal
 from ledgerlark.operators.contract import SNAPSHOT_SCHEMA
 from ledgerlark.operators.filters import DashboardFilter, filter_apprentices
 from ledgerlark.operators.ranking import top_n_with_ties
-from ledgerlark.plans.dashboard import dashboard_reports
+from ledgerlark.plans.dashboard import busiest_filter, dashboard_reports, filtered_reports
 from ledgerlark.plans.growth import region_total_trend, yoy_growth
 from ledgerlark.plans.sales import SalesTables, sales_detail
 
@@ -70,6 +70,32 @@ def test_filters_and_reports(spark):
     assert sum(r.n for r in reports["state_detail"].collect()) == 3
 
 
+def test_busiest_filter_skips_nulls_and_breaks_ties(spark):
+    d = dt.date
+    # The busiest group overall has a NULL state, so it is never picked. Two complete groups tie
+    # at two rows each; the smaller state wins. Dates in one calendar year but different fiscal
+    # dates fall in the same group.
+    rows = [("1", d(2020, 1, 1), 1, None, "Welder")] * 3 + [
+        ("1", d(2020, 3, 1), 1, "VA", "Welder"), ("1", d(2020, 9, 30), 1, "VA", "Welder"),
+        ("1", d(2019, 9, 30), 1, "MD", "Welder"), ("1", d(2019, 9, 30), 1, "MD", "Welder"),
+        ("1", d(2019, 9, 30), 1, "MD", None), ("1", None, 1, "MD", "Welder")]
+    snap = _snapshot(spark, rows)
+    assert busiest_filter(snap) == DashboardFilter("MD", "Welder", 2019)
+    reports = filtered_reports(snap)
+    assert [(r.occupation, r.n) for r in reports["top_occupations"].collect()] == [("Welder", 2)]
+    assert [(str(r.fiscal_year), r.n, r.position) for r in reports["trend"].collect()] == [("2019-09-30", 2, 1)]
+    assert [(r.fiscal_year, r.state, r.n, r.position) for r in reports["state_detail"].collect()] == [
+        (2019, "MD", 2, 1)]
+    snap_va = snap.where("state is null or state = 'VA'")
+    assert busiest_filter(snap_va) == DashboardFilter("VA", "Welder", 2020)
+    assert [(str(r.fiscal_year), r.n, r.position) for r in
+            filtered_reports(snap_va)["trend"].orderBy("position").collect()] == [
+        ("2020-03-01", 1, 1), ("2020-09-30", 1, 2)]
+    none_complete = snap.where("state is null")
+    assert busiest_filter(none_complete) is None
+    assert filtered_reports(none_complete)["trend"].count() == 0
+
+
 def _sales_tables(spark):
     money = "decimal(19,4)"
     lines = spark.createDataFrame(
