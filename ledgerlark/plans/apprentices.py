@@ -54,6 +54,22 @@ def status_by_year(snapshot: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("n").cast("double") / year_total.cast("double"))
 
 
+
+def completion_rate_by_state(snapshot: DataFrame) -> DataFrame:
+    """Per stored state (NULL a group of its own): records, records per labelled outcome, and the
+    completion rate among records that ended, completed / (completed + cancelled), NULL when none
+    ended. One partial aggregate, so a state holding most rows is combined map-side."""
+    status = recode_status("apprentice_status_code")
+
+    def labelled(label: str) -> F.Column:
+        return F.count(F.when(status == F.lit(label), F.lit(1))).alias(label.lower())
+
+    counts = snapshot.groupBy("state").agg(
+        F.count("*").alias("n"), labelled("Completed"), labelled("Cancelled"), labelled("Registered"))
+    ended = F.col("completed") + F.col("cancelled")
+    rate = F.when(ended > 0, F.col("completed").cast("double") / ended.cast("double"))
+    return counts.select("state", "n", "completed", "cancelled", "registered", rate.alias("completion_rate"))
+
 # White space for occupation normal forms: space, tab, line feed, vertical tab, form feed, return.
 WHITE_SPACE = "[ \\t\\n\\x0B\\f\\r]+"
 
@@ -134,6 +150,10 @@ def run_status_by_year(spark, root: str) -> DataFrame:
     return status_by_year(_snapshot(spark, root))
 
 
+def run_completion_rate_by_state(spark, root: str) -> DataFrame:
+    return completion_rate_by_state(_snapshot(spark, root))
+
+
 def run_occupation_variants(spark, root: str) -> DataFrame:
     return occupation_variants(_snapshot(spark, root))
 

@@ -7,6 +7,7 @@ import decimal
 from ledgerlark.operators.contract import SNAPSHOT_SCHEMA
 from ledgerlark.operators.filters import DashboardFilter, filter_apprentices
 from ledgerlark.operators.ranking import top_n_with_ties
+from ledgerlark.plans.apprentices import completion_rate_by_state
 from ledgerlark.plans.dashboard import busiest_filter, dashboard_reports, filtered_reports
 from ledgerlark.plans.growth import region_total_trend, yoy_growth
 from ledgerlark.plans.sales import SalesTables, sales_detail
@@ -96,6 +97,21 @@ def test_busiest_filter_skips_nulls_and_breaks_ties(spark):
     assert filtered_reports(none_complete)["trend"].count() == 0
 
 
+def test_completion_rate_by_state(spark):
+    d = dt.date(2020, 9, 30)
+
+    def row(state, status):
+        return ("A1", "P1", "Welder", None, None, None, None, state, "1", None, None, None,
+                status, None, d, 1, "FY.csv")
+
+    rows = [row("VA", "CO"), row("VA", "CO"), row("VA", "CA"), row("VA", "RE"), row("VA", None),
+            row("VA", "co"), row("MD", "RE"), row("MD", "RE"), row(None, "CA")]
+    got = {r.state: tuple(r)[1:] for r in completion_rate_by_state(
+        spark.createDataFrame(rows, SNAPSHOT_SCHEMA)).collect()}
+    # 'co' is not a known code, so it counts only in n; MD has no ended record, so no rate.
+    assert got == {"VA": (6, 2, 1, 1, 2 / 3), "MD": (2, 0, 0, 2, None), None: (1, 0, 1, 0, 0.0)}
+
+
 def _sales_tables(spark):
     money = "decimal(19,4)"
     lines = spark.createDataFrame(
