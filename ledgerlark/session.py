@@ -42,18 +42,23 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
-def shared_work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run, under the shared checkpoint folder.
-
-    Jobs write their staging tables, stream checkpoints and published outputs here, so that a
-    lost executor or a restarted driver finds them on shared storage.
-    """
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The shared checkpoint folder, also set on the context so `DataFrame.checkpoint` uses it."""
     root = checkpoint_dir(spark)
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for their outputs")
         # A single-machine session may use a folder of its own; a cluster never does.
         root = tempfile.mkdtemp(prefix="ledgerlark-")
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
-        root = checkpoint_dir(spark) or root
-    return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
+    return checkpoint_dir(spark) or root
+
+
+def shared_work_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run, under the shared checkpoint folder.
+
+    Jobs write their staging tables, stream checkpoints and published outputs here, so that a
+    lost executor or a restarted driver finds them on shared storage.
+    """
+    return f"{ensure_checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"

@@ -1,0 +1,198 @@
+"""Split the records of very large CSV bodies over many tasks.
+
+A body is cut into chunks of about `chunk_bytes`, each cut moved past UTF-8 continuation bytes
+so no character is split. The chunks are hashed over the shuffle partitions, so every later step
+of a large file runs in many tasks. Only the cutting copies bytes in the task that read the body.
+
+Whether a chunk starts inside a quoted cell follows from the number of quotes in the chunks before
+it (a prefix sum over one small row per chunk). A chunk that starts inside quotes gets a quote
+prepended, so one regular expression splits it into records exactly as the whole body would be
+split. A record that crosses chunk borders is put together from its pieces: the tail of the chunk
+where it starts, any chunks it covers whole, and the head of the chunk where it ends. Those few
+pieces are grouped by the chunk where the record starts; records inside a chunk are never moved.
+Record numbers come from the count of records starting in each earlier chunk.
+
+With an even number of quotes in a file this is the same split as the whole-body expression. A
+file with an odd number (an unpaired quote, which the whole-body expression skips) or with bytes
+that are not UTF-8 is left to the whole-body path; `even_quote_files` names the files this path
+takes.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+# Like the whole-body record pattern, but a quoted section may also run to the end of the chunk,
+# where it continues in the next chunk.
+CHUNK_RECORD_PATTERN = r'(?:[^"\r\n]++|"[^"]*+(?:"|\z))++'
+BYTE_ORDER_MARK = "﻿"
+MIN_CHUNK_BYTES = 16
+LINE_ENDS = ("\r", "\n")
+
+
+def _is_continuation(body: Column, offset: Column) -> Column:
+    """The byte at 0-based `offset` is a UTF-8 continuation byte (0x80 to 0xBF)."""
+    byte = F.hex(body.substr((offset + F.lit(1)).cast("int"), F.lit(1)))
+    return (byte >= F.lit("80")) & (byte <= F.lit("BF"))
+
+
+def _cut(body: Column, length: Column, index: Column, chunk_bytes: int) -> Column:
+    """Byte offset where chunk `index` starts: its nominal offset moved past at most three
+    continuation bytes; the body length for the chunk after the last."""
+    nominal = index.cast("bigint") * F.lit(chunk_bytes)
+    return (F.when(nominal >= length, length)
+            .when(~_is_continuation(body, nominal), nominal)
+            .when(~_is_continuation(body, nominal + 1), nominal + 1)
+            .when(~_is_continuation(body, nominal + 2), nominal + 2)
+            .otherwise(nominal + 3))
+
+
+def chunk_texts(files: DataFrame, chunk_bytes: int) -> DataFrame:
+    """(object_key, source_file, size_bytes, chunk, n_chunks, text) for files with valid UTF-8
+    `body`, spread by chunk."""
+    if chunk_bytes < MIN_CHUNK_BYTES:
+        raise ValueError(f"chunk_bytes must be at least {MIN_CHUNK_BYTES}")
+    length = F.octet_length("body").cast("bigint")
+    n_chunks = F.greatest(F.lit(1), F.ceil(length / F.lit(chunk_bytes)).cast("int"))
+    exploded = files.select("object_key", "source_file", "size_bytes", "body", length.alias("_length"),
+                            n_chunks.alias("n_chunks"),
+                            F.explode(F.sequence(F.lit(0), n_chunks - 1)).alias("chunk"))
+    body, size, chunk = F.col("body"), F.col("_length"), F.col("chunk")
+    start = _cut(body, size, chunk, chunk_bytes)
+    end = _cut(body, size, chunk + 1, chunk_bytes)
+    pieces = exploded.select("object_key", "source_file", "size_bytes", "chunk", "n_chunks",
+                             body.substr((start + 1).cast("int"), (end - start).cast("int")).cast("string").alias("text"))
+    text = F.when(F.col("chunk") == 0, F.regexp_replace("text", "^" + BYTE_ORDER_MARK, "")) \
+        .otherwise(F.col("text"))
+    return pieces.select("object_key", "source_file", "size_bytes", "chunk", "n_chunks",
+                         text.alias("text")).repartition("object_key", "chunk")
+
+
+def chunk_states(chunks: DataFrame) -> DataFrame:
+    """One small row per chunk: the quote parity at its start (`s`), whether a record runs in from
+    the chunk before (`continues_in`) and on into the next (`continues_out`), and whether the file
+    has an even number of quotes."""
+    text = F.col("text")
+    quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"'), F.lit("")))
+    meta = chunks.select("object_key", "source_file", "size_bytes", "chunk", "n_chunks", quotes.alias("q"),
+                         text.substr(1, 1).isin(*LINE_ENDS).alias("_first_end"),
+                         text.substr(-1, 1).isin(*LINE_ENDS).alias("_last_end"))
+    by_file = Window.partitionBy("object_key")
+    ordered = by_file.orderBy("chunk")
+    before = F.sum("q").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    meta = meta.select("*", (F.coalesce(before, F.lit(0)) % 2).alias("s"),
+                       (F.sum("q").over(by_file) % 2 == 0).alias("even_quotes"))
+    meta = meta.select("*", (F.col("_first_end") & (F.col("s") == 0)).alias("_starts_end"),
+                       (F.col("_last_end") & ((F.col("s") + F.col("q")) % 2 == 0)).alias("_ends_end"))
+    # A record runs across a border unless a line end outside quotes sits on either side of it.
+    previous_ends = F.coalesce(F.lag("_ends_end").over(ordered), F.lit(True))
+    meta = meta.select("*", (~previous_ends & ~F.col("_starts_end")).alias("continues_in"))
+    continues_out = F.coalesce(F.lead("continues_in").over(ordered), F.lit(False))
+    return meta.select("object_key", "source_file", "size_bytes", "chunk", "n_chunks", "s",
+                       "continues_in", continues_out.alias("continues_out"), "even_quotes")
+
+
+def even_quote_files(states: DataFrame) -> DataFrame:
+    return states.where("even_quotes").select("object_key").distinct()
+
+
+def chunk_segments(chunks: DataFrame, states: DataFrame) -> DataFrame:
+    """The records and record pieces of every chunk of the files with an even number of quotes:
+    (object_key, chunk, k, continues_in, is_head, is_tail, seg)."""
+    joined = chunks.select("object_key", "chunk", "text").join(
+        states.where("even_quotes").select("object_key", "chunk", "s", "continues_in", "continues_out"),
+        ["object_key", "chunk"], "inner")
+    quoted_start = F.col("s") == 1
+    text = F.when(quoted_start, F.concat(F.lit('"'), F.col("text"))).otherwise(F.col("text"))
+    matches = joined.select("object_key", "chunk", "s", "continues_in", "continues_out",
+                            F.regexp_extract_all(text, F.lit(CHUNK_RECORD_PATTERN), 0).alias("_m"))
+    # The count is taken before the explode: an expression beside the generator would be
+    # evaluated once per exploded record.
+    segs = matches.select("object_key", "chunk", "s", "continues_in", "continues_out", "_m",
+                          F.size("_m").alias("_n"))
+    segs = segs.select("object_key", "chunk", "s", "continues_in", "continues_out", "_n",
+                       F.posexplode("_m").alias("k", "seg"))
+    k, n = F.col("k"), F.col("_n")
+    is_head = F.col("continues_in") & (k == 0)
+    is_tail = F.col("continues_out") & (k == n - 1)
+    seg = F.when(is_head & quoted_start, F.col("seg").substr(F.lit(2), F.length("seg"))) \
+        .otherwise(F.col("seg"))
+    return segs.select("object_key", "chunk", "k", "continues_in", is_head.alias("is_head"),
+                       is_tail.alias("is_tail"), seg.alias("seg"))
+
+
+def chunk_records(segs: DataFrame) -> DataFrame:
+    """(object_key, _pos, record, chunk) for every record of the segmented files, numbered from 0
+    in file order; blank lines are skipped as in the whole-body split."""
+    # Per chunk: records starting in it, and whether it is covered whole by one record.
+    per_chunk = segs.groupBy("object_key", "chunk").agg(
+        F.count_if(~F.col("is_head")).alias("_starts"),
+        (F.count("*") == 1).alias("_single"), F.max("is_head").alias("_has_head"),
+        F.max("is_tail").alias("_has_tail"))
+    ordered = Window.partitionBy("object_key").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    covered = F.col("_single") & F.col("_has_head") & F.col("_has_tail")
+    per_chunk = per_chunk.select(
+        "object_key", "chunk",
+        F.coalesce(F.sum("_starts").over(ordered), F.lit(0)).alias("_base"),
+        F.max(F.when(~covered, F.col("chunk"))).over(ordered).alias("_owner"))
+    # Chunks with no record at all (only line ends) have no row; nothing points at them.
+    segs = segs.join(per_chunk, ["object_key", "chunk"], "inner")
+    # The position among the chunk's record starts: k, less one when the first piece is a head.
+    number = F.col("_base") + F.col("k") - F.when(F.col("continues_in"), 1).otherwise(0)
+
+    inside = segs.where(~F.col("is_head") & ~F.col("is_tail")).select(
+        "object_key", number.cast("bigint").alias("_pos"), F.col("seg").alias("record"), "chunk")
+    pieces = segs.where(F.col("is_head") | F.col("is_tail")).select(
+        "object_key", F.when(F.col("is_head"), F.col("_owner")).otherwise(F.col("chunk")).alias("_group"),
+        "chunk", F.when(F.col("is_tail") & ~F.col("is_head"), number).alias("_start"), "seg")
+    crossing = pieces.groupBy("object_key", "_group").agg(
+        F.max("_start").cast("bigint").alias("_pos"),
+        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("chunk", "seg"))),
+                                 lambda p: p["seg"]), "").alias("record"))
+    crossing = crossing.select("object_key", "_pos", "record", F.col("_group").alias("chunk"))
+    return inside.unionByName(crossing)
+
+
+def chunked_lines(big: DataFrame, chunk_bytes: int, split_cells, header_name) -> tuple[DataFrame, DataFrame]:
+    """Record rows of large files, split over many tasks, and the files left to the whole-body
+    path (bytes that are not UTF-8, or an odd number of quotes).
+
+    The rows have the columns of the whole-body split: object_key, source_file, size_bytes,
+    status, error, header, _pos, record. `big` has object_key, source_file, size_bytes, body.
+    """
+    from ledgerlark.sources.csv_text import EMPTY, LOADED
+
+    from ledgerlark.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(big.sparkSession)
+    valid = F.coalesce(F.is_valid_utf8(F.col("body").cast("string")), F.lit(False))
+    chunks = chunk_texts(big.where(valid), chunk_bytes)
+    # Two lineage cuts in the shared checkpoint folder: the small per-chunk states, read by every
+    # later step, and the segments, so the record expression runs once per chunk. A lost
+    # executor then recomputes nothing before them.
+    states = chunk_states(chunks).checkpoint()
+    segs = chunk_segments(chunks, states).checkpoint()
+    records = chunk_records(segs)
+
+    files = states.where("even_quotes").groupBy("object_key").agg(
+        F.first("source_file").alias("source_file"), F.first("size_bytes").alias("size_bytes"))
+    counts = records.groupBy("object_key").agg(
+        F.count("*").alias("_n"),
+        F.max(F.when(F.col("_pos") == 0, F.col("record"))).alias("_first"))
+    files = files.join(counts, "object_key", "left").select(
+        "object_key", "source_file", "size_bytes",
+        F.when(F.coalesce(F.col("_n"), F.lit(0)) <= 1, F.lit(EMPTY)).otherwise(F.lit(LOADED)).alias("status"),
+        F.lit(None).cast("string").alias("error"),
+        F.when(F.col("_first").isNotNull(), F.transform(split_cells(F.col("_first")), header_name)).alias("header"),
+        F.coalesce(F.col("_n"), F.lit(0)).alias("_n"))
+    # File details reach each record through its chunk, so a large file's records stay spread.
+    per_chunk = states.select("object_key", "chunk").join(files.drop("_n"), "object_key", "inner")
+    lines = records.join(per_chunk, ["object_key", "chunk"], "inner").select(
+        "object_key", "source_file", "size_bytes", "status", "error", "header", "_pos", "record")
+    # A file of nothing but line ends has no record; like the whole-body split, it gets one row.
+    blank = files.where(F.col("_n") == 0).select(
+        "object_key", "source_file", "size_bytes", "status", "error", "header",
+        F.lit(None).cast("int").alias("_pos"), F.lit(None).cast("string").alias("record"))
+    leftover = big.join(even_quote_files(states), "object_key", "left_anti")
+    return lines.unionByName(blank), leftover

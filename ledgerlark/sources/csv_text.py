@@ -58,43 +58,16 @@ def split_cells(record: Column) -> Column:
     return F.regexp_extract_all(record, F.lit(CELL_PATTERN), 0)
 
 
-def _spread_large_bodies(lines: DataFrame, limit: int) -> DataFrame:
-    """Records of bodies over `limit` bytes are hashed over the shuffle partitions, so the cell
-    splitting, conversion and writing of one very large file run in many tasks instead of the
-    one that split its body. Records of other files stay where they are, unshuffled. The size
-    filter reaches below the record split, so each body is still split once."""
-    large = F.col("size_bytes") > F.lit(limit)
-    kept = lines.where(~large | F.col("size_bytes").isNull())
-    spread = lines.where(large).repartition("object_key", "_pos")
-    return kept.unionByName(spread)
-
-
-def _has_large_body(objects: DataFrame, limit: int) -> bool:
-    # Reads only the size column; Parquet row-group statistics usually skip it all.
-    return objects.where(F.col("size_bytes") > F.lit(limit)).select("size_bytes").limit(1).count() > 0
-
-
-def parse_csv_objects(objects: DataFrame, prefix: str = CSV_PREFIX,
-                      large_body_bytes: int = LARGE_BODY_BYTES) -> DataFrame:
-    """One row per record of every CSV data file, plus one marker row per file.
-
-    Columns: object_key, source_file, size_bytes, status ('loaded', 'empty', 'failed'), error,
-    header (array), record_number (0 for the header line, NULL for a file with no line at all),
-    record (raw text without its line end), cells (cleaned texts) and n_cells (cells in the
-    record, as written).
-
-    A file is 'failed' when its body is missing or not valid UTF-8, 'empty' when it has no record
-    after the header (zero bytes included), and 'loaded' otherwise. The rows of all files come
-    from one scan and one generator, whatever the number of files or header layouts.
-    """
-    files = spread_by_key(csv_objects(objects, prefix).select("object_key", "size_bytes", "body"))
-    files = files.select("object_key", "size_bytes", F.col("body").cast("string").alias("_text"))
+def _whole_body_lines(files: DataFrame) -> DataFrame:
+    """Every record of each body, split in the task that holds the body, with its file's status,
+    error and header. `files` has object_key, source_file, size_bytes and body."""
+    files = files.select("object_key", "source_file", "size_bytes",
+                         F.col("body").cast("string").alias("_text"))
     # A missing body (a file the listing saw but could not read) counts as unreadable.
     valid = F.coalesce(F.is_valid_utf8("_text"), F.lit(False))
     text = F.regexp_replace("_text", "^" + BYTE_ORDER_MARK, "")
     files = files.select(
-        "object_key", base_name(F.col("object_key")).alias("source_file"),
-        F.col("size_bytes").cast("bigint").alias("size_bytes"),
+        "object_key", "source_file", "size_bytes",
         valid.alias("_valid"), F.col("_text").isNull().alias("_missing"),
         F.when(valid, split_records(text)).otherwise(F.array().cast("array<string>")).alias("_records"),
     )
@@ -109,12 +82,42 @@ def parse_csv_objects(objects: DataFrame, prefix: str = CSV_PREFIX,
         F.when(F.size("_records") >= 1, F.transform(header_tokens, header_name)).alias("header"),
         "_records",
     )
-    lines = files.select(
+    return files.select(
         "object_key", "source_file", "size_bytes", "status", "error", "header",
         F.posexplode_outer("_records").alias("_pos", "record"),
     )
-    if _has_large_body(csv_objects(objects, prefix), large_body_bytes):
-        lines = _spread_large_bodies(lines, large_body_bytes)
+
+
+def _has_large_body(objects: DataFrame, limit: int) -> bool:
+    # Reads only the size column; Parquet row-group statistics usually skip it all.
+    return objects.where(F.col("size_bytes") > F.lit(limit)).select("size_bytes").limit(1).count() > 0
+
+
+def parse_csv_objects(objects: DataFrame, prefix: str = CSV_PREFIX,
+                      large_body_bytes: int = LARGE_BODY_BYTES) -> DataFrame:
+    """One row per record of every CSV data file, plus one marker row per file.
+
+    Columns: object_key, source_file, size_bytes, status ('loaded', 'empty', 'failed'), error,
+    header (array), record_number (0 for the header line, NULL for a file with no line at all),
+    record (raw text without its line end), cells (cleaned texts) and n_cells (cells in the
+    record, as written).
+
+    A file is 'failed' when its body is missing or not valid UTF-8, 'empty' when it has no record
+    after the header (zero bytes included), and 'loaded' otherwise. The rows of all files come
+    from one scan and one generator, whatever the number of files or header layouts.
+    """
+    files = spread_by_key(csv_objects(objects, prefix).select("object_key", "size_bytes", "body"))
+    files = files.select("object_key", base_name(F.col("object_key")).alias("source_file"),
+                         F.col("size_bytes").cast("bigint").alias("size_bytes"), "body")
+    if not _has_large_body(csv_objects(objects, prefix), large_body_bytes):
+        lines = _whole_body_lines(files)
+    else:
+        from ledgerlark.sources.csv_chunks import chunked_lines
+        large = F.col("size_bytes") > F.lit(large_body_bytes)
+        chunked, leftover = chunked_lines(files.where(large), large_body_bytes, split_cells, header_name)
+        spread = _whole_body_lines(leftover).repartition("object_key", "_pos")
+        lines = (_whole_body_lines(files.where(~large | F.col("size_bytes").isNull()))
+                 .unionByName(chunked).unionByName(spread))
     tokens = F.when(F.col("_pos") >= 1, split_cells(F.col("record")))
     lines = lines.select(
         "object_key", "source_file", "size_bytes", "status", "error", "header",
