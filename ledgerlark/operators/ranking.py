@@ -7,52 +7,42 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlark.session import ensure_checkpoint_dir
+
 # monotonically_increasing_id puts the partition index above bit 33 and the row's index within
 # its partition below it.
 _LOCAL_BITS = 33
 
 
-# Numbering runs over aggregated results, so a few hundred ranges are plenty even for millions of
-# groups, and a cluster with thousands of shuffle partitions does not number mostly empty ones.
-MAX_POSITION_PARTITIONS = 256
-
-
-def _partition_count(df: DataFrame) -> int:
-    return min(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_POSITION_PARTITIONS)
-
-
-def with_position(df: DataFrame, order: list[Column], name: str = "position",
-                  within: Sequence[str] = (), partitions: int | None = None) -> DataFrame:
-    """Number rows from 1 in the given order (restarting for each group of `within` columns).
+def number_rows(df: DataFrame, order: list[Column], name: str = "row_number") -> DataFrame:
+    """Number all rows from 0 in the given order, as a long column; no step holds all rows in one task.
 
-    No step holds all rows in one task. The rows are range-partitioned on the order and sorted
-    inside each partition; a row's position is the number of rows in the partitions before its
-    own (one count per partition, broadcast back) plus its index in its partition. The partition
-    count is fixed, so both uses of the partitioning see the same partitions. The order must be
-    total for the numbering to be repeatable; ties are numbered in an arbitrary but consistent
-    way.
+    The rows are range-partitioned on the order, sorted inside each partition and stored once with a
+    reliable checkpoint. A row's number is the count of rows in the partitions before its own plus its
+    index in its partition; both come from the stored partitions, so they always agree. The order must
+    be total for the numbering to be repeatable.
     """
-    keys = [F.asc(c) for c in within] + list(order)
-    n = partitions or _partition_count(df)
-    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-    tagged = ranged.withColumn("_row_id", F.monotonically_increasing_id())
+    ensure_checkpoint_dir(df.sparkSession)
+    stored = df.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint()
+    tagged = stored.withColumn("_row_id", F.monotonically_increasing_id())
     part = F.shiftright(F.col("_row_id"), _LOCAL_BITS)
     local = F.col("_row_id").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
-
     sizes = tagged.groupBy(part.alias("_part")).agg(F.count("*").alias("_n"))
     before = F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
     # One row per partition: a bounded table, so the single-task window and broadcast stay small.
     offsets = sizes.select("_part", F.coalesce(before, F.lit(0)).alias("_offset"))
-    positioned = (tagged.withColumn("_part", part)
-                  .join(F.broadcast(offsets), "_part", "inner")
-                  .withColumn("_global", F.col("_offset") + local + F.lit(1))
-                  .drop("_part", "_row_id", "_offset"))
+    return (tagged.withColumn("_part", part).join(F.broadcast(offsets), "_part")
+            .select(*df.columns, (F.col("_offset") + local).alias(name)))
+
+
+def with_position(df: DataFrame, order: list[Column], name: str = "position",
+                  within: Sequence[str] = ()) -> DataFrame:
+    """Number rows from 1 in the given order (restarting for each group of `within` columns)."""
+    numbered = number_rows(df, [F.asc(c) for c in within] + list(order), "_global")
     if within:
-        starts = positioned.groupBy(*within).agg(F.min("_global").alias("_start"))
-        positioned = positioned.join(starts, list(within), "inner") \
-            .withColumn("_global", F.col("_global") - F.col("_start") + F.lit(1)).drop("_start")
-    return positioned.withColumn(name, F.col("_global").cast("int")).drop("_global") \
-        .select(*df.columns, name)
+        starts = numbered.groupBy(*within).agg(F.min("_global").alias("_start"))
+        numbered = numbered.join(starts, list(within)).withColumn("_global", F.col("_global") - F.col("_start"))
+    return numbered.select(*df.columns, (F.col("_global") + 1).cast("int").alias(name))
 
 
 def top_n_with_ties(df: DataFrame, weight: str, n: int = 10, rank_name: str | None = None) -> DataFrame:

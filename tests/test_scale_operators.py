@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerlark.operators.joins import hot_key_rows, join_keyed
@@ -50,7 +51,7 @@ def test_positions_follow_the_order(spark):
     rnd = random.Random(7)
     rows = [(f"k{rnd.randrange(40)}" if rnd.random() > 0.1 else None, rnd.randrange(5)) for _ in range(300)]
     df = spark.createDataFrame(rows, "key string, n int").groupBy("key", "n").count()
-    got = with_position(df, [F.desc("count"), F.asc_nulls_last("key"), F.asc("n")], partitions=5)
+    got = with_position(df, [F.desc("count"), F.asc_nulls_last("key"), F.asc("n")])
     assert got.columns == ["key", "n", "count", "position"]
     ordered = sorted(df.collect(), key=lambda r: (-r["count"], r.key is None, r.key or "", r.n))
     by_position = sorted(got.collect(), key=lambda r: r.position)
@@ -61,5 +62,14 @@ def test_positions_follow_the_order(spark):
 def test_positions_restart_within_groups(spark):
     df = spark.createDataFrame([("a", "x"), ("a", "z"), ("a", "y"), ("b", "q"), ("c", "m"), ("c", "l")],
                                "g string, v string")
-    got = {(r.g, r.v): r.position for r in with_position(df, [F.asc("v")], within=["g"], partitions=3).collect()}
+    got = {(r.g, r.v): r.position for r in with_position(df, [F.asc("v")], within=["g"]).collect()}
     assert got == {("a", "x"): 1, ("a", "y"): 2, ("a", "z"): 3, ("b", "q"): 1, ("c", "l"): 1, ("c", "m"): 2}
+
+
+@pytest.mark.parametrize("groups", [9_000, 200_000, 400_000])
+def test_positions_stay_right_with_many_groups_and_other_columns(spark, groups):
+    df = spark.range(groups).select(F.md5(F.col("id").cast("string")).alias("key"), (F.col("id") * 7 % 1000).alias("n"))
+    got = with_position(df.groupBy("key").agg(F.sum("n").alias("n")), [F.asc("key")])
+    wrong = got.alias("a").join(got.alias("b"), F.col("a.position") + 1 == F.col("b.position")).where("a.key >= b.key")
+    assert got.agg(F.min("position"), F.max("position"), F.count_distinct("position")).first()[:] == (1, groups, groups)
+    assert wrong.count() == 0
