@@ -240,3 +240,16 @@ def group_near_duplicates(documents: DataFrame, percent: int = SIMILARITY_PERCEN
 def run_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate components of all documents."""
     return group_near_duplicates(read_table(spark, root, "documents"))
+
+
+def keep_one_of_each_group(documents: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
+    """The documents without near copies of smaller doc_id, with all their columns.
+
+    Of rows that repeat both doc_id and text, one stays. Texts without words have no copies and all stay.
+    """
+    others = (group_near_duplicates(documents, percent).where("doc_id <> component_id")
+              .select(F.col("doc_id").alias("_copy")).distinct())
+    blank = F.coalesce(F.col("text").cast("string"), F.lit("")).rlike(r"^[ \t-\r]*$")
+    kept = documents.join(others, F.col("doc_id") == F.col("_copy"), "left_anti")
+    named = kept.withColumn("_row", F.when(blank, F.monotonically_increasing_id()).otherwise(F.xxhash64("text"))).withColumn("_blank", blank)
+    return named.dropDuplicates(["doc_id", "_blank", "_row"]).drop("_row", "_blank")
