@@ -21,6 +21,18 @@ def salted_join(many: DataFrame, few: DataFrame, keys: list[str], how: str = "in
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def join_wide(pairs: DataFrame, wide: DataFrame, key: str, rows_per_copy: int = 500) -> DataFrame:
+    """Join thin `pairs` with `wide`, which has one large row per `key`.
+
+    A row of `wide` is copied once for every `rows_per_copy` pairs that need it, so a frequent key is
+    spread over tasks and a rare one is sent once.
+    """
+    wanted = pairs.groupBy(key).agg(F.floor(F.count(F.lit(1)) / rows_per_copy).cast("int").alias("_last"))
+    placed = salted_join(pairs, wanted, [key]).withColumn("_copy", F.pmod(F.xxhash64(*pairs.columns), F.col("_last") + 1).cast("int")).drop("_last")
+    copies = wide.join(wanted, key).withColumn("_copy", F.explode(F.sequence(F.lit(0), F.col("_last")))).drop("_last")
+    return placed.join(copies, [key, "_copy"]).drop("_copy")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Components of the undirected graph of `edges` (columns a and b): node, component.
 

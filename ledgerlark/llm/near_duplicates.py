@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlark.llm.graph import connected_components, salted_join
+from ledgerlark.llm.graph import connected_components, join_wide, salted_join
 from ledgerlark.llm.staging import stage
 from ledgerlark.llm.words import NOT_SPACE, find_words, text_bytes, text_slices
 from ledgerlark.tables import read_table
@@ -171,52 +171,49 @@ def _may_link(percent: int, a: str, b: str) -> Column:
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of shingle sets whose exact overlap reaches the threshold."""
-    pairs = stage(pairs.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "candidates")
-    grams = {side: sets.join(pairs.select(F.col(side).alias("set_key")).distinct(), "set_key", "left_semi")
-             .select(F.col("set_key").alias(side), F.col("grams").alias(f"grams_{side}")) for side in ("a", "b")}
+    pairs = stage(pairs.where("a <> b").distinct(), "candidates")
+    grams = {side: sets.select(F.col("node").alias(side), F.col("grams").alias(f"grams_{side}")) for side in ("a", "b")}
     common = F.size(F.array_intersect("grams_a", "grams_b"))
-    return (salted_join(salted_join(pairs, grams["a"], ["a"]), grams["b"], ["b"])
+    return (join_wide(join_wide(pairs, grams["b"], "b"), grams["a"], "a")
             .where(100 * common >= percent * (F.size("grams_a") + F.size("grams_b") - common)).select("a", "b"))
 
 
 def find_components(members: DataFrame, percent: int) -> DataFrame:
     """Components of linked shingle sets: set_key and component, for documents with possible partners."""
-    sets = stage(members.where("set_key is not null").groupBy("set_key").agg(
-        *(F.first(c).alias(c) for c in ("n_shingles", "group_key", "grams", "prefix"))), "shingle-sets")
-    groups = stage(sets.groupBy("group_key").agg(F.first("n_shingles").alias("n_shingles"), F.first("prefix").alias("prefix"),
-                                                 F.min("set_key").alias("lead")), "prefix-groups")
+    sets = members.where("set_key is not null").groupBy("set_key").agg(*(F.first(c).alias(c) for c in ("n_shingles", "group_key", "grams", "prefix")))
+    sets = stage(sets.withColumn("node", F.monotonically_increasing_id()), "shingle-sets")
+    # A group goes by the smallest set in it, its lead.
+    groups = stage(sets.groupBy("group_key").agg(F.min("node").alias("lead"), F.first("n_shingles").alias("n_shingles"),
+                                                 F.first("prefix").alias("prefix")), "prefix-groups")
+    nodes = stage(sets.select("set_key", "node", "group_key").join(groups.select("group_key", "lead"), "group_key").drop("group_key"), "set-groups")
 
     # First pass: each group against the most central group of every shingle in its prefix.
-    entries = groups.select("group_key", "n_shingles", "lead", F.inline("prefix"))
+    entries = groups.select("lead", "n_shingles", F.inline("prefix"))
     hubs = (entries.groupBy("gram").agg(F.min(F.struct("at", "lead", "n_shingles")).alias("hub"), F.count(F.lit(1)).alias("groups"))
             .where("groups > 1").select("gram", *(F.col(f"hub.{c}").alias(f"hub_{c}") for c in ("at", "lead", "n_shingles"))))
-    group_pairs = (salted_join(entries, hubs, ["gram"]).where(_may_link(percent, "", "hub_")).select("group_key", F.col("hub_lead").alias("b"))
-                   .unionByName(groups.select("group_key", F.col("lead").alias("b"))).distinct())
-    ids = sets.select(F.col("set_key").alias("a"), "group_key")
-    links = _linked(ids.join(group_pairs, "group_key").select("a", "b"), sets, percent)
-    first = stage(connected_components(links), "first-components").withColumnRenamed("node", "set_key")
-    labelled = stage(sets.select("set_key", "group_key").join(first, "set_key", "left")
-                     .select("set_key", "group_key", F.coalesce("component", "set_key").alias("component")), "labelled-sets")
+    group_pairs = (salted_join(entries, hubs, ["gram"]).where(_may_link(percent, "", "hub_")).select("lead", F.col("hub_lead").alias("b"))
+                   .unionByName(groups.select("lead", F.col("lead").alias("b"))).distinct())
+    links = _linked(nodes.select(F.col("node").alias("a"), "lead").join(group_pairs, "lead").select("a", "b"), sets, percent)
+    first = connected_components(links)
+    labelled = stage(nodes.join(first, "node", "left").withColumn("component", F.coalesce("component", "node")), "labelled-sets")
 
     # Second pass: shingles that still join different components, each row against those of other components.
-    parts = labelled.select("group_key", "component").distinct()
-    entries = parts.join(groups.select("group_key", "n_shingles", F.col("prefix")), "group_key").select(
-        "group_key", "component", "n_shingles", F.inline("prefix"))
+    parts = labelled.select("lead", "component").distinct()
+    entries = parts.join(groups.select("lead", "n_shingles", "prefix"), "lead").select("lead", "component", "n_shingles", F.inline("prefix"))
     mains = (entries.groupBy("gram", "component").agg(F.count(F.lit(1)).alias("rows")).groupBy("gram")
              .agg(F.max_by("component", F.struct("rows", "component")).alias("main"), F.count(F.lit(1)).alias("components"))
              .where("components > 1").select("gram", "main"))
     mixed = stage(salted_join(entries, mains, ["gram"]), "mixed-shingles")
-    rest = mixed.where("component <> main").select("gram", *(F.col(c).alias(f"rest_{c}") for c in ("group_key", "component", "n_shingles", "at")))
+    rest = mixed.where("component <> main").select("gram", *(F.col(c).alias(f"rest_{c}") for c in ("lead", "component", "n_shingles", "at")))
     pairs = (salted_join(mixed, rest, ["gram"])
              .where((F.col("component") != F.col("rest_component")) & _may_link(percent, "", "rest_")
                     & ((F.col("component") == F.col("main")) | (F.col("component") < F.col("rest_component"))))
-             .select("group_key", "component", "rest_group_key", "rest_component").distinct())
-    a = labelled.withColumnRenamed("set_key", "a")
-    b = labelled.select(F.col("set_key").alias("b"), F.col("group_key").alias("rest_group_key"), F.col("component").alias("rest_component"))
-    late = _linked(pairs.join(a, ["group_key", "component"]).join(b, ["rest_group_key", "rest_component"]).select("a", "b"), sets, percent)
-    label = labelled.select("set_key", "component")
-    bridges = (late.join(label.withColumnRenamed("set_key", "a"), "a").withColumnRenamed("component", "of_a")
-               .join(label.withColumnRenamed("set_key", "b"), "b").select(F.col("of_a").alias("a"), F.col("component").alias("b")))
+             .select("lead", "component", "rest_lead", "rest_component").distinct())
+    a = labelled.select(F.col("node").alias("a"), "lead", "component")
+    b = labelled.select(F.col("node").alias("b"), F.col("lead").alias("rest_lead"), F.col("component").alias("rest_component"))
+    late = _linked(pairs.join(a, ["lead", "component"]).join(b, ["rest_lead", "rest_component"]).select("a", "b"), sets, percent)
+    of_a, of_b = (labelled.select(F.col("node").alias(side), F.col("component").alias(f"of_{side}")) for side in ("a", "b"))
+    bridges = late.join(of_a, "a").join(of_b, "b").select(F.col("of_a").alias("a"), F.col("of_b").alias("b"))
     merged = connected_components(bridges).select(F.col("node").alias("component"), F.col("component").alias("into"))
     return labelled.join(merged, "component", "left").select("set_key", F.coalesce("into", "component").alias("component"))
 
