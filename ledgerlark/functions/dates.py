@@ -18,7 +18,7 @@ from ledgerlark.functions.text import as_column
 # one try_to_date / try_to_timestamp with single-letter fields validate it.
 MDY_PREFIX = r"^(\d{1,2}/\d{1,2}/\d{4})"
 ISO_PREFIX = r"^(\d{4}-\d{2}-\d{2})"
-SPACED_DATETIME_PREFIX = r"^(\d{1,2} \d{1,2} \d{4} \d{1,2}:\d{1,2}:\d{1,2})"
+SPACED_DATETIME = r"^(\d{1,2} \d{1,2} \d{4} \d{1,2}:\d{1,2}:\d{1,2})$"
 YMD_DASH = r"^(\d{4}-\d{1,2}-\d{1,2})$"
 YMD_SLASH = r"^(\d{4}/\d{1,2}/\d{1,2})$"
 YMD_COMPACT = r"^(\d{8})$"
@@ -51,9 +51,9 @@ def parse_date_mdy(col) -> Column:
 
 def parse_datetime_to_date(col) -> Column:
     """'MM DD YYYY hh:mm:ss' (single spaces) to its date when date and time are valid, else a
-    leading ISO date, else NULL. '10 01 2020' and '10/01/2020 13:05:09' give NULL."""
+    leading ISO date, else NULL. '10 01 2020', '10/01/2020 13:05:09' and text after the time give NULL."""
     text = F.trim(as_column(col))
-    stamp = _shaped(text, SPACED_DATETIME_PREFIX)
+    stamp = _shaped(text, SPACED_DATETIME)
     spaced = F.to_date(F.try_to_timestamp(stamp, F.lit("M d yyyy H:m:s")))
     # As above, the spaced shape and a leading ISO date exclude each other.
     return F.coalesce(spaced, _iso_prefix(text))

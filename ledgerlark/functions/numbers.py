@@ -15,12 +15,19 @@ DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 def cast_number(col) -> Column:
     """Text to a 32-bit integer, truncating toward zero; invalid or out-of-range text gives NULL.
 
-    '3.7' -> 3, '-3.7' -> -3, '1e3' -> 1000, 'abc' -> NULL, '3000000000' -> NULL. The value goes
-    through an exact decimal rather than a double, so long digit strings are not rounded first.
+    '3.7' -> 3, '-3.7' -> -3, '1e3' -> 1000, 'abc' -> NULL, '3000000000' -> NULL. The digits before
+    the decimal point are taken as text, so nothing is rounded first however many digits follow.
     """
     text = F.trim(as_column(col))
-    exact = text.try_cast("decimal(38,17)")
-    return F.when(text.rlike(DECIMAL_TEXT), exact.try_cast("int"))
+    whole, fraction = (F.regexp_extract(text, r"^[+-]?(\d*)\.?(\d*)", i) for i in (1, 2))
+    digits, sign = F.concat(whole, fraction), F.when(text.startswith("-"), "-").otherwise("")
+    exponent = F.regexp_extract(text, r"[eE]([+-]?\d+)$", 1)
+    # An exponent moves the point; ten places past the last digit already exceed every integer.
+    beyond = F.when(exponent.startswith("-"), -1_000_000).otherwise(1_000_000)
+    point = F.length(whole) + F.when(exponent == "", 0).otherwise(F.coalesce(exponent.try_cast("int"), beyond)).cast("bigint")
+    places = F.greatest(F.lit(0), F.least(point, F.length(digits) + 10)).cast("int")
+    kept = F.concat(sign, F.lit("0"), F.rpad(digits, places, F.lit("0")))
+    return F.when(text.rlike(DECIMAL_TEXT), kept.try_cast("int"))
 
 
 def percent_change(current, previous) -> Column:

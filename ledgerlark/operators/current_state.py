@@ -1,12 +1,14 @@
 """A current-state table keyed by apprentice number, merged from snapshot records.
 
 The table lives in versioned folders `v=<n>`. A version holds the state rows of the apprentices
-its merge touched and the names of the source files it merged. A compacted version also holds
-every other apprentice and is marked as a base, so reading the table means reading the newest
-base and the versions after it, keeping each apprentice's row from the highest version.
-
-A merge drops records of files already merged (so rerunning the same input changes nothing),
-reads the current rows of only the apprentices the new records touch, folds the two with an
+its merge touched and the name, row count and content checksum of every arrival it merged. A
+compacted version also holds every other apprentice and is marked as a base, so reading the table
+means reading the newest base and the versions after it, keeping each apprentice's row from the
+highest version.
+
+An arrival is what one merge brings of one source file. A merge drops arrivals already merged, told
+by their content, so a file may come in parts and repeating a part changes nothing. It then reads
+the current rows of only the apprentices the new records touch, folds the two with an
 order-independent aggregate and writes just those rows as version n+1. The work grows with the
 new records, not with the table. Every version is written under a staging name and renamed into
 place, so a stopped merge leaves no half-merged version and readers keep seeing version n.
@@ -35,7 +37,10 @@ STATE_SCHEMA = T.StructType([
     T.StructField("n_records", T.LongType()),
     T.StructField(VERSION_COLUMN, T.LongType()),
 ])
-FILES_SCHEMA = T.StructType([T.StructField("source_file", T.StringType())])
+FILES_SCHEMA = T.StructType([
+    T.StructField("source_file", T.StringType()), T.StructField("n_rows", T.LongType()),
+    T.StructField("content", T.StringType()),
+])
 
 
 class CurrentStateTable:
@@ -92,15 +97,20 @@ class CurrentStateTable:
         publish_atomically(self.spark, write, self._version_path(version))
 
     def merge(self, records: DataFrame) -> int:
-        """Fold the records of files not merged before into the state; returns the version."""
+        """Fold the arrivals not merged before into the state; returns the version."""
         versions = self.versions()
         files = self.merged_files()
         fresh = records.select("apprentice_number", "fiscal_year", "apprentice_status_code", "source_file")
+        checksum = F.sum(F.xxhash64(*records.columns).cast("decimal(38,0)")).cast("string")
+        arrivals = records.groupBy("source_file").agg(F.count("*").alias("n_rows"), checksum.alias("content"))
         if files is not None:
-            fresh = fresh.join(broadcast_if_small(files), "source_file", "left_anti")
+            same = [arrivals[c].eqNullSafe(files[c]) for c in FILES_SCHEMA.names]
+            known = arrivals.join(files, same, "left_semi").select(F.col("source_file").alias("_known"))
+            fresh = fresh.join(broadcast_if_small(known), F.col("source_file").eqNullSafe(F.col("_known")), "left_anti")
+            arrivals = arrivals.join(files, same, "left_anti")
         if fresh.limit(1).count() == 0:
             return versions[-1] if versions else 0
-        new_files = fresh.select("source_file").distinct()
+        new_files = arrivals
         as_records = fresh.select("apprentice_number", "fiscal_year", "apprentice_status_code",
                                   F.lit(1).cast("bigint").alias("n_records"))
         current = self.read()

@@ -15,10 +15,24 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlark.sources.fs import exists, list_children, publish_atomically
+from ledgerlark.tables import table_path
 
 BATCH_COLUMN = "batch_id"
 
 
+def table_arrivals(spark: SparkSession, root: str, table: str) -> tuple[str, str]:
+    """Where a stream finds the files of a table, as a folder and a file name pattern.
+
+    A table is one Parquet file under `root` or a folder of part files; anything else is an error,
+    since a stream over it would end without rows.
+    """
+    path = table_path(root, table)
+    parts = [name for name in list_children(spark, path) if name.endswith(".parquet")]
+    if not parts:
+        raise FileNotFoundError(f"{path} is neither a Parquet file nor a folder of them")
+    return (root, f"{table}.parquet") if parts == [f"{table}.parquet"] else (path, "*.parquet")
+
+
 def batch_path(table: str, batch_id: int) -> str:
     return f"{table.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
 

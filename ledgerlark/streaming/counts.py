@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerlark.streaming.batches import compact_current, current_values, write_batch_once
+from ledgerlark.streaming.batches import compact_current, current_values, table_arrivals, write_batch_once
 
 
 def _start(spark: SparkSession, schema: T.StructType, source: str, aggregated, out: str,
@@ -91,8 +91,9 @@ def run_trend_counts_stream(spark: SparkSession, root: str) -> DataFrame:
     from ledgerlark.tables import read_table
     work = shared_work_dir(spark, "trend_counts_stream")
     schema = read_table(spark, root, "apprentice_snapshot").schema
-    query = start_trend_counts_stream(spark, schema, root, f"{work}/out", f"{work}/checkpoint",
-                                      glob="apprentice_snapshot.parquet")
+    source, glob = table_arrivals(spark, root, "apprentice_snapshot")
+    query = start_trend_counts_stream(spark, schema, source, f"{work}/out", f"{work}/checkpoint",
+                                      glob=glob)
     query.awaitTermination()
     return current_trend_counts(spark, f"{work}/out")
 
@@ -102,7 +103,8 @@ def run_order_totals_stream(spark: SparkSession, root: str) -> DataFrame:
     from ledgerlark.tables import read_table
     work = shared_work_dir(spark, "order_totals_stream")
     schema = read_table(spark, root, "order_lines").schema
-    query = start_order_totals_stream(spark, schema, root, f"{work}/out", f"{work}/checkpoint",
-                                      glob="order_lines.parquet")
+    source, glob = table_arrivals(spark, root, "order_lines")
+    query = start_order_totals_stream(spark, schema, source, f"{work}/out", f"{work}/checkpoint",
+                                      glob=glob)
     query.awaitTermination()
     return current_order_totals(spark, f"{work}/out")

@@ -16,7 +16,7 @@ from ledgerlark.operators.contract import APPRENTICE_CONTRACT, Contract, conform
 from ledgerlark.operators.quality import ingest_manifest
 from ledgerlark.sources.csv_text import parse_csv_objects
 from ledgerlark.sources.objects import CSV_PREFIX
-from ledgerlark.streaming.batches import read_batches, write_batch_once
+from ledgerlark.streaming.batches import read_batches, table_arrivals, write_batch_once
 
 OBJECTS_SCHEMA = T.StructType([
     T.StructField("object_id", T.LongType()),
@@ -79,7 +79,8 @@ def run_harmonize_stream(spark: SparkSession, root: str) -> DataFrame:
     """Drain the objects table of `root` through the stream in a fresh work folder."""
     from ledgerlark.session import shared_work_dir
     work = shared_work_dir(spark, "harmonize_stream")
-    query = start_harmonize_stream(spark, root, f"{work}/out", f"{work}/checkpoint",
-                                   glob="bucket_objects.parquet")
+    source, glob = table_arrivals(spark, root, "bucket_objects")
+    query = start_harmonize_stream(spark, source, f"{work}/out", f"{work}/checkpoint",
+                                   glob=glob)
     query.awaitTermination()
     return harmonized_rows(spark, f"{work}/out")

@@ -18,7 +18,7 @@ from ledgerlark.operators.joins import HOT_KEY_ROWS, hot_key_rows, join_keyed
 from ledgerlark.plans.sales import (
     SALES_DETAIL_COLUMNS, SalesTables, lines_with_product, orders_with_salesperson,
 )
-from ledgerlark.streaming.batches import read_batches, write_batch_once
+from ledgerlark.streaming.batches import read_batches, table_arrivals, write_batch_once
 
 LINE_COLUMNS = [c for c in SALES_DETAIL_COLUMNS if c != "sales_order_total"]
 
@@ -80,7 +80,8 @@ def run_sales_detail_stream(spark: SparkSession, root: str) -> DataFrame:
     from ledgerlark.tables import SALES_TABLES, read_tables
     work = shared_work_dir(spark, "sales_detail_stream")
     tables = read_tables(spark, root, SALES_TABLES)
-    query = start_sales_detail_stream(spark, tables, root, f"{work}/out", f"{work}/checkpoint",
-                                      glob="order_lines.parquet")
+    source, glob = table_arrivals(spark, root, "order_lines")
+    query = start_sales_detail_stream(spark, tables, source, f"{work}/out", f"{work}/checkpoint",
+                                      glob=glob)
     query.awaitTermination()
     return current_sales_detail(spark, f"{work}/out", enriched_line_schema(tables))

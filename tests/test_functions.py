@@ -22,6 +22,12 @@ def test_cast_number_truncates_and_rejects(spark):
                                                   2147483647, -2147483648, None, None, None]
 
 
+def test_cast_number_never_rounds_first(spark):
+    values = ["0.99999999999999999999", "-0.99999999999999999999", "41.999999999999999999999999999999999999999999", "9.99e-1", "0.00012e5", "1e10", "0e99999999999",
+              "123456e-3", "1e99999999999", "1e-99999999999", "0000000000000000012", "5.", "-12.5e1"]
+    assert _apply(spark, cast_number, values) == [0, 0, 41, 0, 12, None, 0, 123, None, 0, 12, 5, -125]
+
+
 def test_parse_date_mdy(spark):
     values = ["1/2/2020", "10/01/2020 00:00:00", "2020-10-01", "02/30/2020", "9/30/19", "20201001",
               "2020-10-01 13:00:00", "13/01/2020"]
@@ -32,9 +38,9 @@ def test_parse_date_mdy(spark):
 
 def test_parse_datetime_to_date(spark):
     values = ["10 01 2020 13:05:09", "10 01 2020", "10/01/2020 13:05:09", "2015-05-09 20:30:40",
-              "02 30 2020 10:00:00", "10 01 2020 25:00:00", "1 2 2020 3:04:05"]
+              "02 30 2020 10:00:00", "10 01 2020 25:00:00", "1 2 2020 3:04:05", "10 01 2020 13:05:09 PM"]
     assert _apply(spark, parse_datetime_to_date, values) == [
-        dt.date(2020, 10, 1), None, None, dt.date(2015, 5, 9), None, None, dt.date(2020, 1, 2)]
+        dt.date(2020, 10, 1), None, None, dt.date(2015, 5, 9), None, None, dt.date(2020, 1, 2), None]
 
 
 def test_parse_date_ymd(spark):

@@ -17,12 +17,15 @@ from ledgerlark.plans.ingest import ingest_csv_objects
 from ledgerlark.plans.sales import load_sales_tables, sales_detail
 from ledgerlark.sources.csv_text import parse_csv_objects
 from ledgerlark.sources.snapshot import publish_snapshot, read_snapshot_csv
+from ledgerlark.streaming.batches import table_arrivals
 from ledgerlark.streaming.counts import (
     compact_order_totals, compact_trend_counts, current_order_totals, current_trend_counts,
-    start_order_totals_stream, start_trend_counts_stream,
+    run_order_totals_stream, run_trend_counts_stream, start_order_totals_stream, start_trend_counts_stream,
+)
+from ledgerlark.streaming.harmonize import harmonized_manifest, harmonized_rows, run_harmonize_stream, start_harmonize_stream
+from ledgerlark.streaming.sales import (
+    current_sales_detail, enriched_line_schema, run_sales_detail_stream, start_sales_detail_stream,
 )
-from ledgerlark.streaming.harmonize import harmonized_manifest, harmonized_rows, start_harmonize_stream
-from ledgerlark.streaming.sales import current_sales_detail, enriched_line_schema, start_sales_detail_stream
 from ledgerlark.tables import SALES_TABLES, read_table, read_tables
 from tests.oracle import rows_of
 
@@ -138,6 +141,26 @@ def test_current_state_merge_is_idempotent_and_order_free(spark, tiny_root, scra
     assert rows_of(backward.read().collect()) == expected
 
 
+def test_current_state_takes_a_file_that_arrives_in_parts(spark, tiny_root, scratch):
+    snapshot = read_table(spark, tiny_root, "apprentice_snapshot")
+    table = CurrentStateTable(spark, f"{scratch}/parts")
+    parts = _arrivals(snapshot, "apprentice_number", 2)
+    for part in (*parts, *parts):
+        table.merge(part)
+    assert len(table.versions()) == 2
+    assert rows_of(table.read().collect()) == rows_of(current_state_aggregate(snapshot).collect())
+
+
+def test_streams_read_tables_stored_as_folders(spark, tiny_root, scratch):
+    for name in {*SALES_TABLES, "apprentice_snapshot", "bucket_objects"}:
+        read_table(spark, tiny_root, name).repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    for run in (run_trend_counts_stream, run_order_totals_stream, run_harmonize_stream, run_sales_detail_stream):
+        expected = rows_of(run(spark, tiny_root).collect())
+        assert expected and rows_of(run(spark, scratch).collect()) == expected
+    with pytest.raises(FileNotFoundError):
+        table_arrivals(spark, scratch, "no_such_table")
+
+
 def test_current_state_rule_by_hand(spark):
     d = dt.date
     rows = [("001", d(2020, 9, 30), "RE"), ("001", d(2021, 9, 30), None), ("001", d(2021, 9, 30), "CO"),

@@ -71,6 +71,15 @@ def test_first_sheet_cells():
     assert rows_1904[0][1][2] == "2024-01-01"
 
 
+def test_rows_without_values_and_long_numbers_stay():
+    # Made-up sheet: a 16-digit number, a row without values, and a row of empty cells.
+    sheet = ('<row r="1">' + _cell("A1", "a", "inlineStr") + '</row><row r="2">' + _cell("A2", "1234567890123456") + '</row><row r="3"/>'
+             '<row r="4"><c r="A4"/></row><row r="5">' + _cell("A5", "1.5E3") + "</row>")
+    assert read_first_sheet(_xlsx(sheet, [])) == (["a"], [(2, ["1234567890123456"]), (3, [None]), (4, [None]), (5, ["1500"])])
+    empty_header = '<row r="1"/><row r="2">' + _cell("A2", "x", "inlineStr") + "</row>"
+    assert read_first_sheet(_xlsx(empty_header, [])) == ([], [(2, [])])
+
+
 def test_workbooks_land_and_ingest(spark, scratch):
     header_row = "<row r=\"1\">" + "".join(
         _cell(f"{chr(65 + i)}1", name, "inlineStr") for i, name in enumerate(CONTRACT_HEADERS)) + "</row>"
