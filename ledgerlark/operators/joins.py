@@ -46,18 +46,14 @@ def broadcast_if_small(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES,
 # A key with more fact rows than this is joined through a broadcast of its one keyed row
 # rather than a shuffle, so it never becomes a single task holding a large share of the facts.
 HOT_KEY_ROWS = 1_000_000
-# At most this many hot keys are split off (the largest first); any other key, however large,
-# still joins exactly through the shuffle join. This bounds the broadcast side.
-MAX_HOT_KEYS = 1024
-
-
-def hot_key_rows(counts: DataFrame, key: str, count: str, hot_rows: int = HOT_KEY_ROWS,
-                 max_keys: int = MAX_HOT_KEYS) -> DataFrame:
-    """The rows of `counts` (one row per key) whose count exceeds `hot_rows`, at most `max_keys`
-    of them, largest first. A per-task top-k over the small count table, so the result has a
-    proven bound and can be broadcast."""
-    return (counts.where(F.col(count) > F.lit(hot_rows))
-            .orderBy(F.desc(count), F.asc(key)).limit(max_keys))
+
+
+def hot_key_rows(counts: DataFrame, count: str, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """The rows of `counts` (one row per key) whose count exceeds `hot_rows`.
+
+    There are fewer of them than all fact rows over `hot_rows`: a trillion facts give less than a
+    million short rows, which still fit a broadcast."""
+    return counts.where(F.col(count) > F.lit(hot_rows))
 
 
 def join_keyed(facts: DataFrame, keyed: DataFrame, key: str, hot_keys: DataFrame,

@@ -58,9 +58,12 @@ def filter_choices(snapshot: DataFrame) -> DataFrame:
     """Choice lists led by 'All', from the unfiltered table, in one scan.
 
     States and occupations sort by code point as stored; years sort numerically and show as
-    decimal text. A stored 'All' is listed again in its sorted place.
+    decimal text. A stored 'All' is listed again in its sorted place. Rows are reduced to their
+    distinct combinations before the three lists are taken from them.
     """
-    year = extract_year("fiscal_year").cast("int")
+    year = F.col("year")
+    combinations = snapshot.select("state", "occupation",
+                                   extract_year("fiscal_year").cast("int").alias("year")).distinct()
     entries = F.array(
         F.struct(F.lit("state").alias("dimension"), F.col("state").alias("value"),
                  F.lit(None).cast("int").alias("number")),
@@ -69,7 +72,7 @@ def filter_choices(snapshot: DataFrame) -> DataFrame:
         F.struct(F.lit("year").alias("dimension"), year.cast("string").alias("value"),
                  year.alias("number")),
     )
-    values = (snapshot.select(F.explode(entries).alias("e")).select("e.*")
+    values = (combinations.select(F.explode(entries).alias("e")).select("e.*")
               .where(F.col("value").isNotNull()).distinct())
     numbered = with_position(values, [F.asc("number"), F.asc("value")], within=["dimension"])
     listed = numbered.select("dimension", (F.col("position") + 1).cast("int").alias("position"), "value")
@@ -82,11 +85,13 @@ def dashboard_count_cube(snapshot: DataFrame) -> DataFrame:
     """Row counts for every setting of the three filters, each set to a stored value or absent.
 
     A cube over (state, occupation, year): grouping flags tell which filters are set, and groups
-    whose set filter is NULL are dropped, since NULL matches no filter.
+    whose set filter is NULL are dropped, since NULL matches no filter. The cube copies its input
+    eight times, so it adds up the counts of the distinct combinations, not the rows.
     """
-    rows = snapshot.select("state", "occupation", extract_year("fiscal_year").cast("int").alias("year"))
-    cube = rows.cube("state", "occupation", "year").agg(
-        F.count("*").alias("n"),
+    counts = (snapshot.select("state", "occupation", extract_year("fiscal_year").cast("int").alias("year"))
+              .groupBy("state", "occupation", "year").agg(F.count("*").alias("rows")))
+    cube = counts.cube("state", "occupation", "year").agg(
+        F.sum("rows").alias("n"),
         (F.grouping("state") == 0).alias("by_state"),
         (F.grouping("occupation") == 0).alias("by_occupation"),
         (F.grouping("year") == 0).alias("by_year"))

@@ -177,7 +177,7 @@ def sales_detail(t: SalesTables, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     headers = orders_with_salesperson(t)
     # One row per order that has a surviving line: header, salesperson and total.
     orders = headers.join(totals, "sales_order_id", "inner")
-    hot = hot_key_rows(totals, "sales_order_id", "_n_lines", hot_rows)
+    hot = hot_key_rows(totals, "_n_lines", hot_rows)
     # The hot orders' rows come from a broadcast of the few hot totals into the header scan.
     hot_orders = headers.join(F.broadcast(hot), "sales_order_id", "inner")
     return join_keyed(lines, orders, "sales_order_id", hot, hot_orders).select(*SALES_DETAIL_COLUMNS)
@@ -221,7 +221,7 @@ def order_total_window(t: SalesTables, hot_rows: int = HOT_KEY_ROWS) -> DataFram
     """
     lines = t.lines.select("sales_order_detail_id", "sales_order_id", "line_total")
     totals = order_totals(lines)
-    hot = hot_key_rows(totals, "sales_order_id", "_n_lines", hot_rows)
+    hot = hot_key_rows(totals, "_n_lines", hot_rows)
     return join_keyed(lines, totals, "sales_order_id", hot, hot).select(
         "sales_order_detail_id", "sales_order_id", "line_total", "sales_order_total")
 

@@ -9,6 +9,7 @@ number of batches the stream has run.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,8 +88,8 @@ def latest_per_key(changes: DataFrame, keys: list[str], values: list[str]) -> Da
     return changes.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
-def _changes_since_base(spark: SparkSession, table: str, schema: T.StructType,
-                        up_to: int | None = None) -> DataFrame:
+def changes_since_base(spark: SparkSession, table: str, schema: T.StructType,
+                       up_to: int | None = None) -> DataFrame:
     """The latest base (as a change at its batch id) and the batches after it, up to `up_to`."""
     base_id = _latest_base(spark, table)
     changes = read_batches(spark, table, schema, after=base_id, up_to=up_to)
@@ -101,12 +102,19 @@ def _changes_since_base(spark: SparkSession, table: str, schema: T.StructType,
 def current_values(spark: SparkSession, table: str, schema: T.StructType, keys: list[str],
                    values: list[str]) -> DataFrame:
     """The newest value per key: the latest compacted base plus the batches after it."""
-    return latest_per_key(_changes_since_base(spark, table, schema), keys, values)
+    return latest_per_key(changes_since_base(spark, table, schema), keys, values)
 
 
 def compact_current(spark: SparkSession, table: str, schema: T.StructType, keys: list[str],
                     values: list[str]) -> int | None:
-    """Write the current values over every committed batch as a new base; returns its batch id.
+    """Write the newest value per key over every committed batch as a new base; returns its batch id."""
+    return compact(spark, table, schema, lambda changes: latest_per_key(changes, keys, values))
+
+
+def compact(spark: SparkSession, table: str, schema: T.StructType,
+            combine: Callable[[DataFrame], DataFrame]) -> int | None:
+    """Write what `combine` makes of the latest base and every committed batch after it as a new
+    base; returns its batch id.
 
     The batches are listed first and only those are read, so a batch committed meanwhile stays
     after the base. The base is written under a staging name and renamed, like a batch.
@@ -116,8 +124,7 @@ def compact_current(spark: SparkSession, table: str, schema: T.StructType, keys:
     if not ids or ids[-1] == base_id:
         return base_id
     up_to = ids[-1]
-    changes = _changes_since_base(spark, table, schema, up_to=up_to)
-    current = latest_per_key(changes, keys, values).select(*schema.names)
+    current = combine(changes_since_base(spark, table, schema, up_to=up_to)).select(*schema.names)
     publish_atomically(spark, lambda staging: current.write.mode("errorifexists").parquet(staging),
                        f"{_compacted(table)}/up_to={up_to}")
     return up_to

@@ -17,14 +17,15 @@ from ledgerlark.plans.ingest import ingest_csv_objects
 from ledgerlark.plans.sales import load_sales_tables, sales_detail
 from ledgerlark.sources.csv_text import parse_csv_objects
 from ledgerlark.sources.snapshot import publish_snapshot, read_snapshot_csv
-from ledgerlark.streaming.batches import table_arrivals
+from ledgerlark.streaming.batches import changes_since_base, table_arrivals
 from ledgerlark.streaming.counts import (
     compact_order_totals, compact_trend_counts, current_order_totals, current_trend_counts,
     run_order_totals_stream, run_trend_counts_stream, start_order_totals_stream, start_trend_counts_stream,
 )
 from ledgerlark.streaming.harmonize import harmonized_manifest, harmonized_rows, run_harmonize_stream, start_harmonize_stream
 from ledgerlark.streaming.sales import (
-    current_sales_detail, enriched_line_schema, run_sales_detail_stream, start_sales_detail_stream,
+    PARTIAL_SCHEMA, compact_order_partials, current_sales_detail, enriched_line_schema, run_sales_detail_stream,
+    start_sales_detail_stream,
 )
 from ledgerlark.tables import SALES_TABLES, read_table, read_tables
 from tests.oracle import rows_of
@@ -105,11 +106,19 @@ def test_sales_detail_stream_equals_batch_with_late_lines(spark, tiny_root, scra
     lines = tables["order_lines"]
     source, out, checkpoint = f"{scratch}/lines", f"{scratch}/out", f"{scratch}/ckpt"
     # Lines of one order arrive in different batches, so later batches must update old totals.
-    for i, part in enumerate(_arrivals(lines, "sales_order_detail_id", 3)):
+    parts = _arrivals(lines, "sales_order_detail_id", 3)
+    for i, part in enumerate(parts[:2]):
         _land(part, source, f"{i}.parquet")
     start_sales_detail_stream(spark, tables, source, out, checkpoint, max_files_per_trigger=1).awaitTermination()
     _forget_last_commit(checkpoint)
     start_sales_detail_stream(spark, tables, source, out, checkpoint).awaitTermination()
+    # Compact the order totals; lines that arrive afterwards still update their orders.
+    assert compact_order_partials(spark, out) == 1
+    _land(parts[2], source, "2.parquet")
+    start_sales_detail_stream(spark, tables, source, out, checkpoint).awaitTermination()
+    partials = changes_since_base(spark, f"{out}/partials", PARTIAL_SCHEMA)
+    assert {r.batch_id for r in partials.select("batch_id").distinct().collect()} == {1, 2}
+    assert partials.where("batch_id = 1").groupBy("sales_order_id").count().where("count > 1").count() == 0
     got = current_sales_detail(spark, out, enriched_line_schema(tables))
     assert rows_of(got.collect()) == rows_of(sales_detail(load_sales_tables(spark, tiny_root)).collect())
 

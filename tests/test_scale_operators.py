@@ -25,17 +25,17 @@ def _facts_and_keyed(spark):
 def test_join_keyed_equals_plain_join(spark):
     f, k, counts = _facts_and_keyed(spark)
     expected = rows_of(f.join(k, "k", "inner").collect())
-    for hot_rows, max_keys in [(10, 1024), (10, 1), (0, 2), (1000, 1024)]:
-        hot = hot_key_rows(counts, "k", "n", hot_rows, max_keys)
+    for hot_rows in (0, 1, 10, 20, 1000):
+        hot = hot_key_rows(counts, "n", hot_rows)
         assert rows_of(join_keyed(f, k, "k", hot).collect()) == expected
         hot_k = k.join(hot.select("k"), "k", "inner")
         assert rows_of(join_keyed(f, k, "k", hot, hot_k).collect()) == expected
 
 
-def test_hot_keys_are_bounded_and_largest_first(spark):
+def test_every_key_above_the_threshold_is_hot(spark):
     _, _, counts = _facts_and_keyed(spark)
-    assert [r.k for r in hot_key_rows(counts, "k", "n", 1, 2).collect()] == [1, 5]
-    assert hot_key_rows(counts, "k", "n", 100).count() == 0
+    assert {r.k for r in hot_key_rows(counts, "n", 1).collect()} == {1, 2, 5}
+    assert hot_key_rows(counts, "n", 100).count() == 0
 
 
 def test_sales_detail_same_with_any_split(spark, tiny_root):
