@@ -222,7 +222,9 @@ def read_captures(index: DataFrame, folder: str) -> DataFrame:
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names)
 
-    placed = index.select("file", "offset", "length").repartition("file").sortWithinPartitions("file", "offset")
+    # Index rows are tiny next to the records they point at, so the number of tasks follows the archive files.
+    files = index.select("file").distinct().count()
+    placed = index.select("file", "offset", "length").repartition(max(1, files), "file").sortWithinPartitions("file", "offset")
     found = placed.mapInArrow(read, "page_id string, payload_bytes bigint, payload_digest string, record_type string, refers_to string, url string")
     return found.withColumns({c: F.col(c).cast(id_type) for c in ("page_id", "refers_to")})
 
