@@ -39,6 +39,9 @@ BITMAP_BITS = 27
 # Shingles that a task gathers before it counts and passes them on.
 GATHERED = 1 << 21
 
+# Shingles in one record batch of described documents, unless a single document has more.
+DESCRIBED = 1 << 18
+
 
 def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text; a text of fewer words has its whole sequence as one."""
@@ -118,10 +121,27 @@ def _set_bits(bitmap: np.ndarray, grams: np.ndarray) -> np.ndarray:
     return bitmap[cells >> np.uint64(3)] >> (cells & np.uint64(7)).astype(np.uint8) & 1
 
 
-_MEMBER_TYPES = [pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.struct([("gram", pa.int64()), ("at", pa.int32())]))]
 _MEMBER_DDL = "n_shingles bigint, set_key binary, group_key binary, grams array<bigint>, prefix array<struct<gram bigint, at int>>"
 
 
+def _join_lists(parts: list[np.ndarray | None], kind: type) -> tuple[pa.Array, np.ndarray]:
+    """Offsets of a list column, null where a part is None, and the values of all parts in a row."""
+    sizes = [0 if part is None else len(part) for part in parts]
+    offsets = pa.array(np.cumsum([0, *sizes]).astype(np.int32), mask=np.array([*(part is None for part in parts), False]))
+    return offsets, np.concatenate([np.zeros(0, dtype=kind), *(part for part in parts if part is not None)])
+
+
+def _member_batch(ids: pa.Array, rows: list[tuple]) -> pa.RecordBatch:
+    sizes, set_keys, group_keys, grams, prefixes, places = zip(*rows, strict=True)
+    offsets, values = _join_lists(grams, np.int64)
+    prefix_offsets, prefix = _join_lists(prefixes, np.int64)
+    entries = pa.StructArray.from_arrays([pa.array(prefix), pa.array(_join_lists(places, np.int32)[1])], ["gram", "at"])
+    return pa.RecordBatch.from_arrays(
+        [ids, pa.array(sizes, pa.int64()), pa.array(set_keys, pa.binary()), pa.array(group_keys, pa.binary()),
+         pa.ListArray.from_arrays(offsets, pa.array(values)), pa.ListArray.from_arrays(prefix_offsets, entries)],
+        ["doc_id", "n_shingles", "set_key", "group_key", "grams", "prefix"])
+
+
 def mark_members(documents: DataFrame, percent: int) -> DataFrame:
     """A row per document: its id, n_shingles, and for documents that may have a partner, keys and shingles.
 
@@ -137,25 +157,23 @@ def mark_members(documents: DataFrame, percent: int) -> DataFrame:
         length = len(grams) - -(-percent * len(grams) // 100) + 1
         level = _set_bits(shared, grams)
         if not len(grams) or len(grams) - np.count_nonzero(level) >= length:
-            return len(grams), None, None, None, None
+            return len(grams), None, None, None, None, None
         order = np.argsort(level + _set_bits(frequent, grams), kind="stable")[:length]
         prefix = grams[order]
         kept = np.flatnonzero(level[order])
         return (len(grams), hashlib.blake2b(grams.tobytes(), digest_size=16).digest(),
                 hashlib.blake2b(prefix.tobytes() + b"%d" % len(grams), digest_size=16).digest(), grams.view(np.int64),
-                [{"gram": gram, "at": at} for gram, at in zip(prefix[kept].view(np.int64).tolist(), kept.tolist(), strict=True)])
+                prefix[kept].view(np.int64), kept.astype(np.int32))
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            done, rows = 0, []
+            done, rows, held = 0, [], 0
             for grams in shingle_sets(batch.column(1)):
                 rows.append(describe(grams))
-                if len(rows) == 2000 or done + len(rows) == len(batch):
-                    columns = [pa.array(list(values), kind) for values, kind in zip(zip(*rows, strict=True), _MEMBER_TYPES, strict=True)]
-                    yield pa.RecordBatch.from_arrays(
-                        [batch.column(0).slice(done, len(rows)), *columns],
-                        ["doc_id", "n_shingles", "set_key", "group_key", "grams", "prefix"])
-                    done, rows = done + len(rows), []
+                held += len(grams)
+                if held >= DESCRIBED or done + len(rows) == len(batch):
+                    yield _member_batch(batch.column(0).slice(done, len(rows)), rows)
+                    done, rows, held = done + len(rows), [], 0
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
     return stage(documents.select("doc_id", F.col("text").cast("string").alias("text"))

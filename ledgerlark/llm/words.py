@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 # Texts are taken in runs of about this many bytes, so that the 8-byte work arrays stay small.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 
 _ODD_MULTIPLIER = 0x9E3779B97F4A7C15
 _INVERSE_MULTIPLIER = pow(_ODD_MULTIPLIER, -1, 1 << 64)
