@@ -123,6 +123,54 @@ def current_state_aggregate(records: DataFrame) -> DataFrame:
                        F.col("n_records").cast("bigint").alias("n_records"))
 
 
+def apprentice_status_history(snapshot: DataFrame) -> DataFrame:
+    """Periods in which an apprentice's status stayed the same, by fiscal-year date.
+
+    The status of a date is its smallest non-NULL code. Rows are first reduced to one per
+    apprentice and date, so the windows never hold more rows than there are dates. The last
+    period of an apprentice has no valid_to. Rows without number or date are left out.
+    """
+    per_date = (snapshot.where(F.col("apprentice_number").isNotNull() & F.col("fiscal_year").isNotNull())
+                .groupBy("apprentice_number", "fiscal_year")
+                .agg(F.min("apprentice_status_code").alias("status"), F.count("*").alias("n")))
+    by_date = Window.partitionBy("apprentice_number").orderBy("fiscal_year")
+    same = F.lag("fiscal_year").over(by_date).isNotNull() & F.lag("status").over(by_date).eqNullSafe(F.col("status"))
+    periods = (per_date.withColumn("_starts", F.when(same, 0).otherwise(1))
+               .withColumn("_period", F.sum("_starts").over(by_date))
+               .groupBy("apprentice_number", "_period")
+               .agg(F.min("fiscal_year").alias("valid_from"), F.min("status").alias("apprentice_status_code"),
+                    F.sum("n").alias("n_records")))
+    next_start = F.lead("valid_from").over(Window.partitionBy("apprentice_number").orderBy("valid_from"))
+    return periods.select("apprentice_number", "valid_from", next_start.alias("valid_to"),
+                          "apprentice_status_code", "n_records")
+
+
+def cohort_outcomes(snapshot: DataFrame) -> DataFrame:
+    """Per start year and number of years since: how many of its apprentices completed or cancelled by then.
+
+    An apprentice counts by the current status and has ended only with an exit date. Everything
+    after the per-apprentice aggregates works on counts per start year and years taken.
+    """
+    dates = (snapshot.where(F.col("apprentice_number").isNotNull()).groupBy("apprentice_number")
+             .agg(F.year(F.min("start_date")).alias("start_year"), F.year(F.max("exit_date")).alias("_exit_year"))
+             .where(F.col("start_year").isNotNull()))
+    status = F.col("apprentice_status_code")
+    ended = status.isin("CO", "CA") & F.col("_exit_year").isNotNull()
+    took = F.when(ended, F.greatest(F.col("_exit_year") - F.col("start_year"), F.lit(0)))
+    counts = (dates.join(current_state_aggregate(snapshot), "apprentice_number")
+              .groupBy("start_year", took.alias("elapsed_years"))
+              .agg(F.count("*").alias("_n"), F.count_if(status == "CO").alias("_completed"),
+                   F.count_if(status == "CA").alias("_cancelled")))
+    years = (counts.groupBy("start_year")
+             .agg(F.sum("_n").alias("n_apprentices"), F.coalesce(F.max("elapsed_years"), F.lit(0)).alias("_last"))
+             .select("start_year", "n_apprentices", F.explode(F.sequence(F.lit(0), "_last")).alias("elapsed_years")))
+    so_far = Window.partitionBy("start_year").orderBy("elapsed_years")
+    outcomes = years.join(counts, ["start_year", "elapsed_years"], "left").select(
+        "start_year", "elapsed_years", "n_apprentices",
+        *[F.sum(F.coalesce(f"_{name}", F.lit(0))).over(so_far).alias(f"n_{name}") for name in ("completed", "cancelled")])
+    return outcomes.withColumn("completion_rate", F.col("n_completed").cast("double") / F.col("n_apprentices"))
+
+
 # -- runners over a folder of tables ---------------------------------------------------------
 
 def _snapshot(spark, root: str) -> DataFrame:
@@ -175,3 +223,11 @@ def run_snapshot_preview(spark, root: str, n: int = 6) -> DataFrame:
 def run_snapshot_duplicates(spark, root: str) -> DataFrame:
     from ledgerlark.operators.quality import exact_duplicates
     return exact_duplicates(_snapshot(spark, root))
+
+
+def run_apprentice_status_history(spark, root: str) -> DataFrame:
+    return apprentice_status_history(_snapshot(spark, root))
+
+
+def run_cohort_outcomes(spark, root: str) -> DataFrame:
+    return cohort_outcomes(_snapshot(spark, root))

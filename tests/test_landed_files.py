@@ -11,7 +11,8 @@ from ledgerlark.operators.contract import APPRENTICE_CONTRACT, conform
 from ledgerlark.plans.dashboard import dashboard_reports
 from ledgerlark.plans.growth import yoy_growth
 from ledgerlark.plans.ingest import end_to_end_ingest, land_workbooks, upper_case_status
-from ledgerlark.plans.published import reports_from_landed_files
+from ledgerlark.plans.ingest import run_end_to_end_ingest
+from ledgerlark.plans.published import reports_from_landed_files, run_landed_files_to_reports, stack_reports
 from ledgerlark.sources.csv_text import parse_csv_objects
 from ledgerlark.sources.objects import discover_files
 from ledgerlark.sources.snapshot import publish_snapshot, snapshot_name
@@ -79,3 +80,9 @@ def test_reports_from_landed_files_equal_those_over_the_union(spark, tiny_root,
         # Made-up bucket whose only data file is not UTF-8 text.
         reports_from_landed_files(spark, objects_frame(spark, {"raw/apprentice/bad.csv": b"\xff\xfe\x00"}), f"{scratch}/c",
                                   f"{scratch}/processed", dt.datetime(2025, 1, 3))
+
+
+def test_stacked_reports_equal_reports_over_the_ingested_union(spark, tiny_root):
+    union = run_end_to_end_ingest(spark, tiny_root)
+    direct = stack_reports({"yoy_growth": yoy_growth(union), **dashboard_reports(union)})
+    assert sorted(map(repr, run_landed_files_to_reports(spark, tiny_root).collect())) == sorted(map(repr, direct.collect()))
