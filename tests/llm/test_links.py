@@ -125,3 +125,19 @@ def test_licences_come_from_notices_or_the_nearest_folder(spark):
     assert by_text((r.doc_id, r.license, r.origin, r.license_folder) for r in got) == by_text([
         (1, "MIT", "notice", None), (2, "CC-BY-4.0", "folder", "a/b"), (3, "CC-BY-4.0", "notice", None), (4, "Apache-2.0", "notice", None),
         (5, None, "none", None), (6, None, "none", None), (7, "MIT", "folder", "a"), (None, "CC-BY-4.0", "folder", "a/b")])
+
+
+# Standard headers, with made-up names and code around them.
+MPL_HEADER = """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */
+int main() { return 0; }"""
+
+
+def test_wrapped_headers_and_whole_licence_files_are_found(spark):
+    texts = dict(license_scan.license_texts())
+    files = [("mpl.c", MPL_HEADER, "MPL-2.0"), ("prose.txt", "A story.\n" + MPL_HEADER[3:].split(" */")[0].replace("\n * ", "\n") + "\nThe end.", "MPL-2.0"),
+             ("apache/LICENSE", texts["Apache-2.0"], "Apache-2.0"), ("apache/deep/code.py", "x = 1", "Apache-2.0"), ("other/LICENSE", "All rights reserved. No license is given.", None)]
+    frame = spark.createDataFrame([(i, path, text) for i, (path, text, _) in enumerate(files)], "doc_id bigint, path string, text string")
+    got = {r.path: r.license for r in license_scan.scan_licenses(frame).collect()}
+    assert got == {path: license for path, _, license in files}
