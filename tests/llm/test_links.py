@@ -132,6 +132,13 @@ MPL_HEADER = """/* This Source Code Form is subject to the terms of the Mozilla
  * License, v. 2.0. If a copy of the MPL was not distributed with this
  * file, You can obtain one at https://mozilla.org/MPL/2.0/. */
 int main() { return 0; }"""
+GNU_HEADER = """# Copyright (C) 2020 A. Nobody
+#
+# This {work} is free software; you can redistribute it and/or modify
+# it under the terms of the GNU {kind} Public License as published by
+# the Free Software Foundation; either version {version} of the License, or
+# (at your option) any later version.
+import os"""
 
 
 def test_wrapped_headers_and_whole_licence_files_are_found(spark):
@@ -141,3 +148,15 @@ def test_wrapped_headers_and_whole_licence_files_are_found(spark):
     frame = spark.createDataFrame([(i, path, text) for i, (path, text, _) in enumerate(files)], "doc_id bigint, path string, text string")
     got = {r.path: r.license for r in license_scan.scan_licenses(frame).collect()}
     assert got == {path: license for path, _, license in files}
+
+
+def test_versions_and_kinds_of_licences_are_told_apart(spark):
+    kinds = [("GPL-2.0", "program", "General", "2"), ("GPL-3.0", "program", "General", "3"), ("LGPL-2.1", "library", "Lesser General", "2.1"),
+             ("LGPL-3.0", "library", "Lesser General", "3"), ("AGPL-3.0", "program", "Affero General", "3")]
+    files = [(name, f"{name}.py", GNU_HEADER.format(work=work, kind=kind, version=version)) for name, work, kind, version in kinds]
+    files += [(name, f"{name}.txt", " ".join(GNU_HEADER.format(work=work, kind=kind, version=version).replace("#", "").split("\n")[2:-1])) for name, work, kind, version in kinds]
+    files += [(name, f"{name}/LICENSE", text) for name, text in license_scan.license_texts()]
+    files += [(name, f"{name}.c", "/*\n * " + text.replace("\n", "\n * ") + "\n */\nint x;") for name, text in license_scan.license_texts() if name in ("BSD-2-Clause", "BSD-3-Clause", "ISC", "MIT")]
+    frame = spark.createDataFrame(files, "doc_id string, path string, text string")
+    got = {r.path: r.license for r in license_scan.scan_licenses(frame).collect()}
+    assert got == {path: name for name, path, _ in files}
