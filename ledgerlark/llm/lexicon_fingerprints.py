@@ -1,9 +1,9 @@
-"""Fingerprints texts by their telling terms (I-Match), with several randomised lexicons.
+"""Fingerprints texts by their telling terms (I-Match), with a randomly divided lexicon.
 
-The lexicon holds the terms whose document frequency lies in a chosen band: common terms say little
-about a text, and rare ones change with every edit. A fingerprint has one slot for each random part of the
-lexicon: the hash of the text's sorted distinct terms from that part. An edit changes only the slots whose
-terms it touches, so the share of equal slots tells how alike two texts are.
+The lexicon holds every term but the common ones, which say little about a text. A fingerprint has one slot for
+each random part of the lexicon: the hash of the text's sorted distinct terms from that part. An edit changes only
+the slots whose terms it touches, so the share of equal slots tells how alike two texts are. Rare terms
+stay in the lexicon: each affects one slot only, and they are all that texts of a rare language or subject have.
 """
 
 from __future__ import annotations
@@ -13,15 +13,13 @@ from pyspark.sql import functions as F
 
 from ledgerlark.tables import read_table
 
-# Shares of the documents that a lexicon term occurs in: inverse document frequencies of ln 5 to ln 100.
-# With the lower bound, the lexicon has at most 100 times as many terms as an average document.
-LEAST_SHARE = 0.01
+# Terms in more than this share of the documents are common. There are at most 5 times as many of them as an average
+# document has terms, so their list stays small for any number of documents.
 MOST_SHARE = 0.2
 
-# Each term hash chooses its lexicon parts by groups of six bits: 10 parts a hash, each of 1/64 of the terms.
-SEEDS = (11, 23, 37)
-PART_BITS = 6
-PARTS_PER_SEED = 10
+# Each term belongs to one of 8 x 16 lexicon parts, chosen by the bits of its hash.
+GROUP_BITS = 3
+PART_BITS = 4
 
 # Documents of one bucket are put in order by one task; more documents make more buckets, up to a bound.
 BUCKET_ROWS = 2000
@@ -33,40 +31,33 @@ def term_hashes(text: Column) -> Column:
     return F.transform(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda word: F.xxhash64(word))
 
 
-def build_lexicon(documents: DataFrame, text_column: str = "text", least: float = LEAST_SHARE,
-                  most: float = MOST_SHARE) -> list[int]:
-    """Hashes of the terms that occur in at least `least` and at most `most` of all documents."""
+def common_terms(documents: DataFrame, text_column: str = "text", most: float = MOST_SHARE) -> list[int]:
+    """Hashes of the terms that occur in more than `most` of all documents; all others make up the lexicon."""
     terms = documents.select(F.explode(F.array_distinct(term_hashes(F.col(text_column)))).alias("term"))
     total = documents.count()
     counted = terms.groupBy("term").agg(F.count(F.lit(1)).alias("rows"))
-    return sorted(row["term"] for row in counted.where(F.col("rows").between(least * total, most * total)).select("term").collect())
+    return sorted(row["term"] for row in counted.where(F.col("rows") > most * total).select("term").collect())
 
 
-def _reseeded(terms: str, seed: int) -> Column:
-    return F.transform(terms, lambda term: F.xxhash64(term, F.lit(seed)))
+def _with_bits(terms: str, shift: int, bits: int, value: int) -> Column:
+    """The terms whose hash has `value` in the `bits` bits from `shift` on."""
+    mask, wanted = ((1 << bits) - 1) << shift, value << shift
+    return F.filter(terms, lambda term: term.bitwiseAND(F.lit(mask)) == wanted)
 
 
-def _terms_of_part(hashes: str, part: int) -> Column:
-    """The terms whose hash has only zeros in the part's group of bits."""
-    mask = ((1 << PART_BITS) - 1) << (part * PART_BITS)
-    return F.filter(hashes, lambda value: value.bitwiseAND(F.lit(mask)) == 0)
-
-
-def with_fingerprint(frame: DataFrame, text_column: str, lexicon: list[int], name: str) -> DataFrame:
+def with_fingerprint(frame: DataFrame, text_column: str, common: list[int], name: str) -> DataFrame:
     """Add `name`: an array with one slot per lexicon part, null where the text has no term of the part.
 
-    A text without any chosen term has the hash of the whole text in its first slot.
+    A text with only common terms has the hash of the whole text in its first slot.
     """
-    terms = F.array_sort(F.array_distinct(F.filter(term_hashes(F.col(text_column)), lambda term: term.isin(lexicon))))
-    parts = [f"{name}_{seed}_{part}" for seed in SEEDS for part in range(PARTS_PER_SEED)]
+    terms = F.array_sort(F.array_distinct(F.filter(term_hashes(F.col(text_column)), lambda term: ~term.isin(common))))
+    groups = [f"{name}_{group}" for group in range(1 << GROUP_BITS)]
     frame = (frame.withColumn(f"{name}_terms", terms)
-             .withColumns({f"{name}_{seed}": _reseeded(f"{name}_terms", seed) for seed in SEEDS})
-             .withColumns({f"{name}_{seed}_{part}": _terms_of_part(f"{name}_{seed}", part)
-                           for seed in SEEDS for part in range(PARTS_PER_SEED)})
-             .withColumn(name, F.array(*(F.when(F.size(part) > 0, F.hash(part)) for part in parts))))
-    empty = F.array(F.hash(text_column), *[F.lit(None).cast("int")] * (len(parts) - 1))
-    return (frame.withColumn(name, F.when(F.exists(name, lambda slot: slot.isNotNull()), F.col(name)).otherwise(empty))
-            .drop(f"{name}_terms", *(f"{name}_{seed}" for seed in SEEDS), *parts))
+             .withColumns({group: _with_bits(f"{name}_terms", 0, GROUP_BITS, value) for value, group in enumerate(groups)}))
+    parts = [_with_bits(group, GROUP_BITS, PART_BITS, value) for group in groups for value in range(1 << PART_BITS)]
+    frame = frame.withColumn(name, F.transform(F.array(*parts), lambda part: F.when(F.size(part) > 0, F.hash(part))))
+    whole = F.array(F.hash(text_column), *[F.lit(None).cast("int")] * (len(parts) - 1))
+    return frame.withColumn(name, F.when(F.size(f"{name}_terms") > 0, F.col(name)).otherwise(whole)).drop(f"{name}_terms", *groups)
 
 
 def likeness(a: str, b: str) -> Column:
@@ -115,12 +106,12 @@ def compare_with_edits(documents: DataFrame) -> DataFrame:
     A null text is empty; equal texts have equal fingerprints.
     """
     texts = documents.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    lexicon = build_lexicon(texts)
-    paired = with_next(with_fingerprint(texts, "text", lexicon, "slots"), "doc_id", "text", ["text", "slots"])
+    common = common_terms(texts)
+    paired = with_next(with_fingerprint(texts, "text", common, "slots"), "doc_id", "text", ["text", "slots"])
     half = F.floor(F.length("text") / 2).cast("int")
     edited = paired.withColumn("edited", F.concat(F.substring("text", F.lit(1), F.length("text") - half),
                                                   F.substring("next_text", F.lit(1), half)))
-    marked = with_fingerprint(edited, "edited", lexicon, "edited_slots")
+    marked = with_fingerprint(edited, "edited", common, "edited_slots")
     return marked.select(
         "doc_id", F.length("text").cast("bigint").alias("n_chars"), F.sha2(F.encode("edited", "UTF-8"), 256).alias("edited_sha256"),
         as_text("slots").alias("fingerprint"), as_text("edited_slots").alias("edited_fingerprint"),

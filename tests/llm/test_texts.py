@@ -93,6 +93,16 @@ def test_fingerprints_follow_edits_and_order(spark):
     assert odd.count() == len(odd_texts())
 
 
+def test_texts_of_a_rare_language_keep_their_terms(spark):
+    # Made-up texts: two of 402 have words of their own, and differ in one of them.
+    rare = " ".join(f"sana{i}" for i in range(100))
+    rows = [(i, prose(i, 40)) for i in range(400)] + [(1000, rare), (1001, rare.replace("sana50", "muutos"))]
+    texts = documents(spark, rows)
+    marked = lexicon_fingerprints.with_fingerprint(texts, "text", lexicon_fingerprints.common_terms(texts), "slots").where("doc_id >= 1000")
+    a, b = (marked.where(F.col("doc_id") == i).select(F.col("slots").alias(f"slots_{i}")) for i in (1000, 1001))
+    assert 0.9 < a.crossJoin(b).select(lexicon_fingerprints.likeness("slots_1000", "slots_1001")).first()[0] < 1
+
+
 def test_next_row_crosses_buckets(spark):
     frame = spark.range(9000).select((F.col("id") * 7 % 9000).alias("k"), F.col("id").cast("string").alias("v"))
     got = lexicon_fingerprints.with_next(frame.withColumn("own", F.col("k")), "k", "v", ["own"])
