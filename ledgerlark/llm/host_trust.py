@@ -16,7 +16,8 @@ from ledgerlark.llm.graph import salted_join
 from ledgerlark.llm.staging import stage
 
 DAMPING = 0.85
-PASSES = 8
+# Scores are settled when less than this share of the weight still moves along links.
+TOLERANCE = 1e-6
 
 # A host is blocked when its distrust exceeds this many times its trust.
 THRESHOLD = 1.5
@@ -79,17 +80,21 @@ def host_edges(links: DataFrame) -> DataFrame:
     return stage(salted_join(both, totals, ["kind", "source"]).select("kind", "source", "target", (F.col("links") / F.col("total")).alias("share")), "host-edges")
 
 
-def spread(seeds: DataFrame, edges: DataFrame, passes: int = PASSES, damping: float = DAMPING) -> DataFrame:
-    """Personalised PageRank of each kind from its seeds: kind, host, score. Seeds have kind, host and weight."""
+def spread(seeds: DataFrame, edges: DataFrame, tolerance: float = TOLERANCE, damping: float = DAMPING) -> DataFrame:
+    """Personalised PageRank of each kind from its seeds: kind, host, score. Seeds have kind, host and weight.
+
+    Each pass moves weight one link further and leaves a part of it as score, until less than `tolerance` moves.
+    """
     totals = seeds.groupBy("kind").agg(F.sum("weight").alias("total"))
-    start = stage(seeds.join(totals, "kind").where("total > 0").select("kind", "host", (F.col("weight") / F.col("total")).alias("score")), "host-seeds")
-    score = start
-    for _ in range(passes):
-        passed = salted_join(edges.withColumnRenamed("source", "host"), score, ["kind", "host"]).select(
-            "kind", F.col("target").alias("host"), (F.col("score") * F.col("share") * damping).alias("score"))
-        again = start.withColumn("score", F.col("score") * (1 - damping))
-        score = stage(passed.unionByName(again).groupBy("kind", "host").agg(F.sum("score").alias("score")), "host-scores")
-    return score
+    start = seeds.join(totals, "kind").where("total > 0").select("kind", "host", (F.col("weight") / F.col("total")).alias("moving"))
+    state = stage(start.withColumn("score", F.col("moving") * (1 - damping)), "host-seeds")
+    while (state.groupBy("kind").agg(F.sum("moving").alias("moving")).agg(F.max("moving")).first()[0] or 0) > tolerance:
+        passed = salted_join(edges.withColumnRenamed("source", "host"), state.where("moving > 0").select("kind", "host", "moving"), ["kind", "host"]).select(
+            "kind", F.col("target").alias("host"), (F.col("moving") * F.col("share") * damping).alias("moving"))
+        settled = state.select("kind", "host", F.lit(0.0).alias("moving"), "score")
+        state = stage(passed.withColumn("score", F.col("moving") * (1 - damping)).unionByName(settled)
+                      .groupBy("kind", "host").agg(F.sum("moving").alias("moving"), F.sum("score").alias("score")), "host-scores")
+    return state.select("kind", "host", "score")
 
 
 def judge_pages(pages: DataFrame, links: DataFrame, rules: tuple[HostRule, ...] = RULES, threshold: float = THRESHOLD) -> DataFrame:

@@ -117,6 +117,16 @@ def test_trust_follows_links_and_distrust_runs_against_them(spark):
     assert got == {1: "allow", 2: "allow", 3: "block", 4: "block", 5: "allow", 6: "allow"}
 
 
+def test_distrust_reaches_hosts_at_the_end_of_a_long_chain(spark):
+    # Made-up pages: each host links to the next one, and the last to a blocked host.
+    hosts = [f"h{i}.com" for i in range(11)] + ["bad.net"]
+    pages = spark.createDataFrame([(i, f"http://{host}/") for i, host in enumerate(hosts)], "page_id bigint, url string")
+    links = spark.createDataFrame(list(zip(hosts, hosts[1:])), "source string, target string")
+    got = {r.page_id: (r.verdict, r.distrust) for r in host_trust.judge_pages(pages, links).collect()}
+    assert {i: verdict for i, (verdict, _) in got.items()} == dict.fromkeys(range(12), "block")
+    assert all(abs(distrust - 0.15 * 0.85 ** (11 - i)) < 1e-9 for i, (_, distrust) in got.items())
+
+
 def test_licences_come_from_notices_or_the_nearest_folder(spark):
     # Made-up files.
     files = [(1, "a/LICENSE", "MIT License\n\nPermission is hereby granted, free of charge, to any person obtaining a copy of this software"), (2, "a/b/c.txt", "no notice"),
