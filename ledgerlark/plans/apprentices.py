@@ -32,17 +32,21 @@ def count_by_occupation(snapshot: DataFrame) -> DataFrame:
     return with_position(counts, [F.desc("n"), F.asc_nulls_last("occupation")])
 
 
-def count_by_program(snapshot: DataFrame) -> DataFrame:
-    """Records, distinct apprentices and distinct states per program, largest first.
+def program_counts(snapshot: DataFrame) -> DataFrame:
+    """Records, distinct apprentices and distinct states per program.
 
     The distinct counts plan as an aggregate on (program, value) pairs first, so a program that
     holds a large share of all rows is spread over many tasks rather than one.
     """
-    counts = snapshot.groupBy("program_number").agg(
+    return snapshot.groupBy("program_number").agg(
         F.count("*").alias("n_rows"),
         F.countDistinct("apprentice_number").alias("n_apprentices"),
         F.countDistinct("state").alias("n_states"))
-    return with_position(counts, [F.desc("n_rows"), F.asc_nulls_last("program_number")])
+
+
+def count_by_program(snapshot: DataFrame) -> DataFrame:
+    """The counts per program, largest first."""
+    return with_position(program_counts(snapshot), [F.desc("n_rows"), F.asc_nulls_last("program_number")])
 
 
 def status_by_year(snapshot: DataFrame) -> DataFrame:

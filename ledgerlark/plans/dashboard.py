@@ -21,17 +21,25 @@ def top_occupations(filtered: DataFrame, n: int = 10) -> DataFrame:
     return top_n_with_ties(counts, "n", n)
 
 
+def trend_counts(filtered: DataFrame) -> DataFrame:
+    """Row count per fiscal-year date."""
+    return filtered.groupBy("fiscal_year").agg(F.count("*").alias("n"))
+
+
 def trend(filtered: DataFrame) -> DataFrame:
     """Row count per fiscal-year date, numbered in date order with NULL last."""
-    counts = filtered.groupBy("fiscal_year").agg(F.count("*").alias("n"))
-    return with_position(counts, [F.asc_nulls_last("fiscal_year")])
+    return with_position(trend_counts(filtered), [F.asc_nulls_last("fiscal_year")])
+
+
+def state_detail_counts(filtered: DataFrame) -> DataFrame:
+    """Row count per calendar year and state."""
+    return (filtered.select(extract_year("fiscal_year").cast("int").alias("fiscal_year"), "state")
+            .groupBy("fiscal_year", "state").agg(F.count("*").alias("n")))
 
 
 def state_detail(filtered: DataFrame) -> DataFrame:
     """Row count per calendar year and state, numbered by state then year, NULLs last."""
-    counts = (filtered.select(extract_year("fiscal_year").cast("int").alias("fiscal_year"), "state")
-              .groupBy("fiscal_year", "state").agg(F.count("*").alias("n")))
-    return with_position(counts, [F.asc_nulls_last("state"), F.asc_nulls_last("fiscal_year")]) \
+    return with_position(state_detail_counts(filtered), [F.asc_nulls_last("state"), F.asc_nulls_last("fiscal_year")]) \
         .select("fiscal_year", "state", "n", "position")
 
 
@@ -47,11 +55,13 @@ def report_state_detail(snapshot: DataFrame, flt: DashboardFilter | None = None)
     return state_detail(filter_apprentices(snapshot, flt))
 
 
+REPORTS = {"top_occupations": top_occupations, "trend": trend, "state_detail": state_detail}
+
+
 def dashboard_reports(snapshot: DataFrame, flt: DashboardFilter | None = None) -> dict[str, DataFrame]:
     """The three reports over the same filtered rows."""
     filtered = filter_apprentices(snapshot, flt)
-    return {"top_occupations": top_occupations(filtered), "trend": trend(filtered),
-            "state_detail": state_detail(filtered)}
+    return {name: report(filtered) for name, report in REPORTS.items()}
 
 
 def filter_choices(snapshot: DataFrame) -> DataFrame:
@@ -130,12 +140,15 @@ def busiest_filter(snapshot: DataFrame) -> DashboardFilter | None:
     return None if row is None else DashboardFilter(row["state"], row["occupation"], row["year"])
 
 
+def busiest_rows(snapshot: DataFrame) -> DataFrame:
+    """The rows left when every filter is set to the busiest combination's value; none without one."""
+    flt = busiest_filter(snapshot)
+    return snapshot.where(F.lit(False)) if flt is None else filter_apprentices(snapshot, flt)
+
+
 def filtered_reports(snapshot: DataFrame) -> dict[str, DataFrame]:
     """The three reports with every filter set to the busiest combination's values."""
-    flt = busiest_filter(snapshot)
-    if flt is None:
-        snapshot = snapshot.where(F.lit(False))
-    return dashboard_reports(snapshot, flt)
+    return dashboard_reports(busiest_rows(snapshot))
 
 
 # -- runners over a folder of tables (the default run leaves every filter unset) ----------------
@@ -175,14 +188,14 @@ def run_occupation_trend_top(spark, root: str) -> DataFrame:
 
 def run_report_top_occupations_filtered(spark, root: str) -> DataFrame:
     """Top occupations under the busiest state, occupation and year all set at once."""
-    return filtered_reports(_snapshot(spark, root))["top_occupations"]
+    return top_occupations(busiest_rows(_snapshot(spark, root)))
 
 
 def run_report_trend_filtered(spark, root: str) -> DataFrame:
     """The fiscal-date trend under the busiest state, occupation and year all set at once."""
-    return filtered_reports(_snapshot(spark, root))["trend"]
+    return trend(busiest_rows(_snapshot(spark, root)))
 
 
 def run_report_state_detail_filtered(spark, root: str) -> DataFrame:
     """The year-and-state detail under the busiest state, occupation and year all set at once."""
-    return filtered_reports(_snapshot(spark, root))["state_detail"]
+    return state_detail(busiest_rows(_snapshot(spark, root)))

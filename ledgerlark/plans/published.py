@@ -20,16 +20,21 @@ from ledgerlark.sources.snapshot import read_snapshot_csv
 from ledgerlark.tables import OBJECTS_TABLE, read_table
 
 
-def reports_from_landed_files(spark: SparkSession, objects: DataFrame, work_dir: str, snapshot_folder: str,
-                              clock: dt.datetime) -> dict[str, DataFrame]:
-    """Growth and the three dashboard reports over the snapshot that the landed files give.
+def published_snapshot(spark: SparkSession, objects: DataFrame, work_dir: str, snapshot_folder: str, clock: dt.datetime) -> DataFrame:
+    """Ingest and publish the landed files, and read the published snapshot back.
 
     Raises when no file loads, since nothing is published then.
     """
     run = end_to_end_ingest(spark, objects, work_dir, snapshot_folder, clock)
     if run.snapshot_path is None:
         raise FileNotFoundError(f"no data file loaded; there is no snapshot in {snapshot_folder} to report on")
-    snapshot = read_snapshot_csv(spark, run.snapshot_path)
+    return read_snapshot_csv(spark, run.snapshot_path)
+
+
+def reports_from_landed_files(spark: SparkSession, objects: DataFrame, work_dir: str, snapshot_folder: str,
+                              clock: dt.datetime) -> dict[str, DataFrame]:
+    """Growth and the three dashboard reports over the snapshot that the landed files give."""
+    snapshot = published_snapshot(spark, objects, work_dir, snapshot_folder, clock)
     return {"yoy_growth": yoy_growth(snapshot), **dashboard_reports(snapshot)}
 
 
@@ -61,6 +66,5 @@ def run_landed_files_to_reports(spark: SparkSession, root: str, clock: dt.dateti
 def run_growth_from_landed_files(spark: SparkSession, root: str, clock: dt.datetime | None = None) -> DataFrame:
     """Year-over-year growth per labelled region, from the landed files of `root` to the report."""
     work = shared_work_dir(spark, "landed_reports")
-    reports = reports_from_landed_files(spark, read_table(spark, root, OBJECTS_TABLE), work, f"{work}/processed",
-                                        clock or dt.datetime.now())
-    return reports["yoy_growth"]
+    return yoy_growth(published_snapshot(spark, read_table(spark, root, OBJECTS_TABLE), work, f"{work}/processed",
+                                         clock or dt.datetime.now()))

@@ -64,3 +64,9 @@ def publish_atomically(spark: SparkSession, write: Callable[[str], None], target
     if fs.exists(dst) or not fs.rename(src, dst):
         raise FileExistsError(f"could not publish {target}: it exists or the rename failed")
     return target
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller wrote itself in this run; nothing happens when it is gone."""
+    fs, p = _fs_path(spark, path)
+    fs.delete(p, True)

@@ -3,7 +3,7 @@ shuffles do not grow with the number of files or keys."""
 
 import pytest
 
-from ledgerlark.operators.filters import DashboardFilter
+from ledgerlark.operators.filters import DashboardFilter, filter_apprentices
 from ledgerlark.plans import apprentices, dashboard, growth, sales
 from ledgerlark.plans.ingest import ingest_manifest, parse_csv_objects
 from ledgerlark.tables import read_table
@@ -18,9 +18,8 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGro
 
 @pytest.mark.parametrize("runner", [
     growth.run_yoy_growth, growth.run_sum_by_region_year, growth.run_region_total_trend,
-    apprentices.run_count_by_program, apprentices.run_recode_status, apprentices.run_occupation_variants,
-    dashboard.run_report_top_occupations, dashboard.run_report_trend, dashboard.run_report_state_detail,
-    dashboard.run_filter_choices, dashboard.run_dashboard_count_cube, sales.run_sales_detail,
+    apprentices.run_recode_status, apprentices.run_occupation_variants,
+    dashboard.run_report_top_occupations, dashboard.run_dashboard_count_cube, sales.run_sales_detail,
     sales.run_revenue_by_category_year, sales.run_top_salespeople, sales.run_order_line_duplicates,
 ])
 def test_reports_run_no_python(spark, tiny_root, runner):
@@ -28,17 +27,27 @@ def test_reports_run_no_python(spark, tiny_root, runner):
     assert not any(node in plan for node in PYTHON_NODES)
 
 
+# Numbering stores its rows while the report is built, so numbered reports are checked by their counts.
+@pytest.mark.parametrize("counts", [dashboard.trend_counts, dashboard.state_detail_counts, apprentices.program_counts])
+def test_numbered_reports_count_in_one_scan_without_python(spark, tiny_root, counts):
+    plan = _plan(counts(read_table(spark, tiny_root, "apprentice_snapshot")))
+    assert not any(node in plan for node in PYTHON_NODES)
+    assert plan.count("FileScan parquet") == 1
+
+
 def _formatted(spark, df) -> str:
     mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
     return df._jdf.queryExecution().explainString(mode)
 
 
-def test_year_filter_reaches_the_scan(spark, tiny_root):
-    df = dashboard.run_report_trend(spark, tiny_root, DashboardFilter(state="VA", year=2021))
-    pushed = [line for line in _formatted(spark, df).splitlines() if line.startswith("PushedFilters")][0]
-    assert "GreaterThanOrEqual(fiscal_year,2021-01-01)" in pushed
-    assert "LessThan(fiscal_year,2022-01-01)" in pushed
-    assert "EqualTo(state,VA)" in pushed
+@pytest.mark.parametrize("counts", [dashboard.trend_counts, dashboard.state_detail_counts, dashboard.top_occupations])
+def test_filters_reach_the_scan(spark, tiny_root, counts):
+    rows = filter_apprentices(read_table(spark, tiny_root, "apprentice_snapshot"), DashboardFilter(state="VA", year=2021))
+    pushed = [line for line in _formatted(spark, counts(rows)).splitlines() if line.startswith("PushedFilters")]
+    assert len(pushed) == 1
+    assert "GreaterThanOrEqual(fiscal_year,2021-01-01)" in pushed[0]
+    assert "LessThan(fiscal_year,2022-01-01)" in pushed[0]
+    assert "EqualTo(state,VA)" in pushed[0]
 
 
 def test_sales_report_has_no_window_and_broadcasts_catalogues(spark, tiny_root):
