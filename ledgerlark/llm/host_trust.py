@@ -13,12 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlark.llm.graph import salted_join
-from ledgerlark.llm.staging import stage
+from ledgerlark.llm.staging import stage, store
 
 DAMPING = 0.85
 # Scores are settled when less than this share of the weight still moves along links.
 TOLERANCE = 1e-6
 
+# Edges that one task passes weight along; fewer make a single task, so a small graph costs few small files.
+EDGES_PER_TASK = 500_000
+
 # A host is blocked when its distrust exceeds this many times its trust.
 THRESHOLD = 1.5
 
@@ -74,10 +77,17 @@ def host_edges(links: DataFrame) -> DataFrame:
     `trust` edges follow the links and `distrust` edges run against them.
     """
     counted = links.where("source <> '' and target <> '' and source <> target").groupBy("source", "target").agg(F.count(F.lit(1)).alias("links"))
+    stored = store(counted, "host-links", rows=F.count(F.lit(1)))
+    counted = stored.frame
     both = (counted.withColumn("kind", F.lit("trust"))
             .unionByName(counted.select(F.col("target").alias("source"), F.col("source").alias("target"), "links", F.lit("distrust").alias("kind"))))
     totals = both.groupBy("kind", "source").agg(F.sum("links").alias("total"))
-    return stage(salted_join(both, totals, ["kind", "source"]).select("kind", "source", "target", (F.col("links") / F.col("total")).alias("share")), "host-edges")
+    shares = salted_join(both, totals, ["kind", "source"], merge=False).select("kind", "source", "target", (F.col("links") / F.col("total")).alias("share"))
+    return stage(shares.coalesce(_tasks(2 * stored.measured["rows"])), "host-edges")
+
+
+def _tasks(edges: int) -> int:
+    return 1 + edges // EDGES_PER_TASK
 
 
 def spread(seeds: DataFrame, edges: DataFrame, tolerance: float = TOLERANCE, damping: float = DAMPING) -> DataFrame:
@@ -85,16 +95,21 @@ def spread(seeds: DataFrame, edges: DataFrame, tolerance: float = TOLERANCE, dam
 
     Each pass moves weight one link further and leaves a part of it as score, until less than `tolerance` moves.
     """
+    tasks = _tasks(edges.count())
+    moving = {kind: F.sum(F.when(F.col("kind") == kind, F.col("moving"))) for kind in ("trust", "distrust")}
     totals = seeds.groupBy("kind").agg(F.sum("weight").alias("total"))
     start = seeds.join(totals, "kind").where("total > 0").select("kind", "host", (F.col("weight") / F.col("total")).alias("moving"))
-    state = stage(start.withColumn("score", F.col("moving") * (1 - damping)), "host-seeds")
-    while (state.groupBy("kind").agg(F.sum("moving").alias("moving")).agg(F.max("moving")).first()[0] or 0) > tolerance:
-        passed = salted_join(edges.withColumnRenamed("source", "host"), state.where("moving > 0").select("kind", "host", "moving"), ["kind", "host"]).select(
+    state = store(start.withColumn("score", F.col("moving") * (1 - damping)).coalesce(tasks), "host-seeds", **moving)
+    while max(state.measured[kind] or 0 for kind in moving) > tolerance:
+        scores = state.frame
+        passed = salted_join(edges.withColumnRenamed("source", "host"), scores.where("moving > 0").select("kind", "host", "moving"), ["kind", "host"], merge=False).select(
             "kind", F.col("target").alias("host"), (F.col("moving") * F.col("share") * damping).alias("moving"))
-        settled = state.select("kind", "host", F.lit(0.0).alias("moving"), "score")
-        state = stage(passed.withColumn("score", F.col("moving") * (1 - damping)).unionByName(settled)
-                      .groupBy("kind", "host").agg(F.sum("moving").alias("moving"), F.sum("score").alias("score")), "host-scores")
-    return state.select("kind", "host", "score")
+        settled = scores.select("kind", "host", F.lit(0.0).alias("moving"), "score")
+        following = (passed.withColumn("score", F.col("moving") * (1 - damping)).unionByName(settled)
+                     .groupBy("kind", "host").agg(F.sum("moving").alias("moving"), F.sum("score").alias("score")))
+        previous, state = state, store(following.coalesce(tasks), "host-scores", **moving)
+        previous.remove()
+    return state.frame.select("kind", "host", "score")
 
 
 def judge_pages(pages: DataFrame, links: DataFrame, rules: tuple[HostRule, ...] = RULES, threshold: float = THRESHOLD) -> DataFrame:
@@ -112,6 +127,6 @@ def judge_pages(pages: DataFrame, links: DataFrame, rules: tuple[HostRule, ...]
     seeds = shares.select("host", F.explode(F.create_map(F.lit("trust"), "trust", F.lit("distrust"), "distrust")).alias("kind", "weight")).where("weight > 0")
     scores = spread(seeds, host_edges(links)).groupBy("host").agg(
         *(F.sum(F.when(F.col("kind") == kind, F.col("score")).otherwise(0.0)).alias(kind) for kind in ("trust", "distrust")))
-    judged = salted_join(ruled, scores, ["host"], "left").fillna(0.0, ["trust", "distrust"])
+    judged = salted_join(ruled, scores, ["host"], "left", merge=False).fillna(0.0, ["trust", "distrust"])
     own = F.when(F.col("distrust") > threshold * F.col("trust"), "block").otherwise("allow")
     return judged.select("page_id", "host", "path", F.col("_rule.name").alias("rule"), F.coalesce("_rule.verdict", own).alias("verdict"), "trust", "distrust")

@@ -21,8 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlark.llm.graph import connected_components, join_wide, salted_join
-from ledgerlark.llm.staging import stage
+from ledgerlark.llm.graph import connected_components, join_wide, merge_join, salted_join
+from ledgerlark.llm.staging import stage, store
 from ledgerlark.llm.words import NOT_SPACE, find_words, text_bytes, text_slices
 from ledgerlark.tables import read_table
 
@@ -176,8 +176,10 @@ def mark_members(documents: DataFrame, percent: int) -> DataFrame:
                     done, rows, held = done + len(rows), [], 0
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    return stage(documents.select("doc_id", F.col("text").cast("string").alias("text"))
-                 .mapInArrow(mark, f"doc_id {id_type}, {_MEMBER_DDL}"), "shingle-members")
+    members = stage(documents.select("doc_id", F.col("text").cast("string").alias("text"))
+                    .mapInArrow(mark, f"doc_id {id_type}, {_MEMBER_DDL}"), "shingle-members")
+    bitmaps.destroy()
+    return members
 
 
 def _may_link(percent: int, a: str, b: str) -> Column:
@@ -189,7 +191,10 @@ def _may_link(percent: int, a: str, b: str) -> Column:
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of shingle sets whose exact overlap reaches the threshold."""
-    pairs = stage(pairs.where("a <> b").distinct(), "candidates")
+    candidates = store(pairs.where("a <> b").distinct(), "candidates", rows=F.count(F.lit(1)))
+    pairs = candidates.frame
+    if not candidates.measured["rows"]:
+        return pairs
     grams = {side: sets.select(F.col("node").alias(side), F.col("grams").alias(f"grams_{side}")) for side in ("a", "b")}
     common = F.size(F.array_intersect("grams_a", "grams_b"))
     return (join_wide(join_wide(pairs, grams["b"], "b"), grams["a"], "a")
@@ -203,7 +208,7 @@ def find_components(members: DataFrame, percent: int) -> DataFrame:
     # A group goes by the smallest set in it, its lead.
     groups = stage(sets.groupBy("group_key").agg(F.min("node").alias("lead"), F.first("n_shingles").alias("n_shingles"),
                                                  F.first("prefix").alias("prefix")), "prefix-groups")
-    nodes = stage(sets.select("set_key", "node", "group_key").join(groups.select("group_key", "lead"), "group_key").drop("group_key"), "set-groups")
+    nodes = stage(merge_join(sets.select("set_key", "node", "group_key"), groups.select("group_key", "lead"), ["group_key"]).drop("group_key"), "set-groups")
 
     # First pass: each group against the most central group of every shingle in its prefix.
     entries = groups.select("lead", "n_shingles", F.inline("prefix"))
@@ -211,17 +216,20 @@ def find_components(members: DataFrame, percent: int) -> DataFrame:
             .where("groups > 1").select("gram", *(F.col(f"hub.{c}").alias(f"hub_{c}") for c in ("at", "lead", "n_shingles"))))
     group_pairs = (salted_join(entries, hubs, ["gram"]).where(_may_link(percent, "", "hub_")).select("lead", F.col("hub_lead").alias("b"))
                    .unionByName(groups.select("lead", F.col("lead").alias("b"))).distinct())
-    links = _linked(nodes.select(F.col("node").alias("a"), "lead").join(group_pairs, "lead").select("a", "b"), sets, percent)
+    links = _linked(merge_join(nodes.select(F.col("node").alias("a"), "lead"), group_pairs, ["lead"]).select("a", "b"), sets, percent)
     first = connected_components(links)
-    labelled = stage(nodes.join(first, "node", "left").withColumn("component", F.coalesce("component", "node")), "labelled-sets")
+    labelled = stage(merge_join(nodes, first, ["node"], "left").withColumn("component", F.coalesce("component", "node")), "labelled-sets")
 
     # Second pass: shingles that still join different components, each row against those of other components.
     parts = labelled.select("lead", "component").distinct()
-    entries = parts.join(groups.select("lead", "n_shingles", "prefix"), "lead").select("lead", "component", "n_shingles", F.inline("prefix"))
+    entries = merge_join(parts, groups.select("lead", "n_shingles", "prefix"), ["lead"]).select("lead", "component", "n_shingles", F.inline("prefix"))
     mains = (entries.groupBy("gram", "component").agg(F.count(F.lit(1)).alias("rows")).groupBy("gram")
              .agg(F.max_by("component", F.struct("rows", "component")).alias("main"), F.count(F.lit(1)).alias("components"))
              .where("components > 1").select("gram", "main"))
-    mixed = stage(salted_join(entries, mains, ["gram"]), "mixed-shingles")
+    stored = store(salted_join(entries, mains, ["gram"]), "mixed-shingles", rows=F.count(F.lit(1)))
+    if not stored.measured["rows"]:
+        return labelled.select("set_key", "component")
+    mixed = stored.frame
     rest = mixed.where("component <> main").select("gram", *(F.col(c).alias(f"rest_{c}") for c in ("lead", "component", "n_shingles", "at")))
     pairs = (salted_join(mixed, rest, ["gram"])
              .where((F.col("component") != F.col("rest_component")) & _may_link(percent, "", "rest_")
@@ -229,11 +237,14 @@ def find_components(members: DataFrame, percent: int) -> DataFrame:
              .select("lead", "component", "rest_lead", "rest_component").distinct())
     a = labelled.select(F.col("node").alias("a"), "lead", "component")
     b = labelled.select(F.col("node").alias("b"), F.col("lead").alias("rest_lead"), F.col("component").alias("rest_component"))
-    late = _linked(pairs.join(a, ["lead", "component"]).join(b, ["rest_lead", "rest_component"]).select("a", "b"), sets, percent)
+    late = _linked(merge_join(merge_join(pairs, a, ["lead", "component"]), b, ["rest_lead", "rest_component"]).select("a", "b"), sets, percent)
+    late = store(late, "late-links", rows=F.count(F.lit(1)))
+    if not late.measured["rows"]:
+        return labelled.select("set_key", "component")
     of_a, of_b = (labelled.select(F.col("node").alias(side), F.col("component").alias(f"of_{side}")) for side in ("a", "b"))
-    bridges = late.join(of_a, "a").join(of_b, "b").select(F.col("of_a").alias("a"), F.col("of_b").alias("b"))
+    bridges = merge_join(merge_join(late.frame, of_a, ["a"]), of_b, ["b"]).select(F.col("of_a").alias("a"), F.col("of_b").alias("b"))
     merged = connected_components(bridges).select(F.col("node").alias("component"), F.col("component").alias("into"))
-    return labelled.join(merged, "component", "left").select("set_key", F.coalesce("into", "component").alias("component"))
+    return merge_join(labelled, merged, ["component"], "left").select("set_key", F.coalesce("into", "component").alias("component"))
 
 
 def group_near_duplicates(documents: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
