@@ -61,11 +61,12 @@ def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> Iterator[np.ndar
                 yield np.zeros(0, dtype=np.uint64)
 
 
-def shared_shingles(documents: DataFrame, ranges: int) -> tuple[np.ndarray, np.ndarray]:
-    """Bitmaps over hash cells: shingles that two or more documents hold, and frequent ones.
+def shared_shingles(documents: DataFrame, ranges: int) -> list[tuple[int, bytes, bytes]]:
+    """Two bitmaps over hash cells in compressed parts: shingles that two or more documents hold, and frequent ones.
 
     Each task counts the shingles it has gathered, so a shingle of very many documents travels as a
-    few counts. `ranges` (a power of two) splits the hashes into as many groups to sum.
+    few counts. `ranges` (a power of two) splits the hashes into as many groups to sum. The driver only passes
+    the parts on, and `unpack_bitmaps` puts them together where they are used.
     """
     range_bits = ranges.bit_length() - 1
 
@@ -102,18 +103,22 @@ def shared_shingles(documents: DataFrame, ranges: int) -> tuple[np.ndarray, np.n
         for least in (2, FREQUENT):
             bits = np.zeros(1 << (BITMAP_BITS - range_bits), dtype=bool)
             bits[cells[sums >= least]] = True
-            bitmaps.append(pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary()))
+            bitmaps.append(pa.array([pa.compress(np.packbits(bits, bitorder="little").tobytes(), "zstd", asbytes=True)], pa.binary()))
         return pa.table([table.column("part").slice(0, 1), *bitmaps], ["part", "shared", "frequent"])
 
     counted = (documents.select(F.col("text").cast("string")).mapInArrow(gather, "part int, grams binary, counts binary")
                .groupBy("part").applyInArrow(total, "part int, shared binary, frequent binary"))
+    return [(row["part"], bytes(row["shared"]), bytes(row["frequent"])) for row in counted.toLocalIterator()]
+
+
+def unpack_bitmaps(parts: list[tuple[int, bytes, bytes]], ranges: int) -> tuple[np.ndarray, np.ndarray]:
+    """The bitmaps of shared and of frequent shingles; a range without shingles has no bit set."""
     width = (1 << BITMAP_BITS) // 8 // ranges
-    shared, frequent = (np.zeros((1 << BITMAP_BITS) // 8, dtype=np.uint8) for _ in range(2))
-    for row in counted.toLocalIterator():
-        place = slice(row["part"] * width, (row["part"] + 1) * width)
-        shared[place] = np.frombuffer(bytes(row["shared"]), dtype=np.uint8)
-        frequent[place] = np.frombuffer(bytes(row["frequent"]), dtype=np.uint8)
-    return shared, frequent
+    bitmaps = np.zeros((2, ranges, width), dtype=np.uint8)
+    for part, *packed in parts:
+        for bitmap, data in zip(bitmaps, packed, strict=True):
+            bitmap[part] = np.frombuffer(pa.decompress(data, width, "zstd"), dtype=np.uint8)
+    return bitmaps[0].ravel(), bitmaps[1].ravel()
 
 
 def _set_bits(bitmap: np.ndarray, grams: np.ndarray) -> np.ndarray:
@@ -149,11 +154,10 @@ def mark_members(documents: DataFrame, percent: int) -> DataFrame:
     prefix with their positions in the common order.
     """
     spark = documents.sparkSession
-    ranges = 1 << max(6, (4 * documents.rdd.getNumPartitions() - 1).bit_length())
-    bitmaps = spark.sparkContext.broadcast(shared_shingles(documents, min(ranges, 1 << 16)))
+    ranges = min(1 << max(6, (4 * documents.rdd.getNumPartitions() - 1).bit_length()), 1 << 16)
+    bitmaps = spark.sparkContext.broadcast(shared_shingles(documents, ranges))
 
-    def describe(grams: np.ndarray) -> tuple:
-        shared, frequent = bitmaps.value
+    def describe(grams: np.ndarray, shared: np.ndarray, frequent: np.ndarray) -> tuple:
         length = len(grams) - -(-percent * len(grams) // 100) + 1
         level = _set_bits(shared, grams)
         if not len(grams) or len(grams) - np.count_nonzero(level) >= length:
@@ -166,10 +170,11 @@ def mark_members(documents: DataFrame, percent: int) -> DataFrame:
                 prefix[kept].view(np.int64), kept.astype(np.int32))
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shared, frequent = unpack_bitmaps(bitmaps.value, ranges)
         for batch in batches:
             done, rows, held = 0, [], 0
             for grams in shingle_sets(batch.column(1)):
-                rows.append(describe(grams))
+                rows.append(describe(grams, shared, frequent))
                 held += len(grams)
                 if held >= DESCRIBED or done + len(rows) == len(batch):
                     yield _member_batch(batch.column(0).slice(done, len(rows)), rows)
@@ -269,13 +274,16 @@ def run_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keep_one_of_each_group(documents: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
-    """The documents without near copies of smaller doc_id, with all their columns.
+    """One document of each group of near copies, that of the smallest doc_id, with all its columns.
 
-    Of rows that repeat both doc_id and text, one stays. Texts without words have no copies and all stay.
+    Rows are told apart by id and text together, so a repeated or missing id takes no other text with it. Of rows that repeat
+    both, one stays. Texts without words have no copies and all stay.
     """
-    others = (group_near_duplicates(documents, percent).where("doc_id <> component_id")
-              .select(F.col("doc_id").alias("_copy")).distinct())
-    blank = F.coalesce(F.col("text").cast("string"), F.lit("")).rlike(r"^[ \t-\r]*$")
-    kept = documents.join(others, F.col("doc_id") == F.col("_copy"), "left_anti")
-    named = kept.withColumn("_row", F.when(blank, F.monotonically_increasing_id()).otherwise(F.xxhash64("text"))).withColumn("_blank", blank)
-    return named.dropDuplicates(["doc_id", "_blank", "_row"]).drop("_row", "_blank")
+    text = F.col("text").cast("string")
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), F.xxhash64(text).alias("text"))
+    others = (group_near_duplicates(documents.select(row.alias("doc_id"), "text"), percent).where("doc_id <> component_id")
+              .select(F.col("doc_id").alias("row")).distinct())
+    packed = documents.select(F.struct("*").alias("document"), row.alias("row"), F.coalesce(text, F.lit("")).rlike(r"^[ \t-\r]*$").alias("blank"))
+    kept = merge_join(packed, others, ["row"], "left_anti")
+    repeated = F.when(F.col("blank"), F.monotonically_increasing_id())
+    return kept.withColumn("copy", repeated).dropDuplicates(["row", "copy"]).select("document.*")

@@ -53,6 +53,13 @@ def test_one_document_of_each_group_stays(spark):
     kept = near_duplicates.keep_one_of_each_group(documents(spark))
     assert kept.columns == documents(spark).columns
     assert by_text(r.doc_id for r in kept.collect()) == by_text([1, 5, 6, 7, 8, 9, 11, 13, None, None, 14])
+    # A repeated id takes no other text with it, a copy without an id goes, and clashing columns stay.
+    rows = [(1, prose(60, 50)), (2, prose(60, 50)), (2, prose(61, 50)), (None, prose(60, 50)), (3, prose(62, 50)), (3, prose(62, 50))]
+    table = documents(spark, rows, extra=True).withColumns({name: F.lit(name) for name in ("_row", "_blank", "row", "copy", "document", "blank")})
+    kept = near_duplicates.keep_one_of_each_group(table)
+    assert kept.columns == table.columns
+    assert by_text((r.doc_id, r.text, r.copy) for r in kept.collect()) == by_text([(1, prose(60, 50), "copy"), (2, prose(61, 50), "copy"), (3, prose(62, 50), "copy")])
+    assert near_duplicates.keep_one_of_each_group(documents(spark, [])).count() == 0
 
 
 def test_every_shared_passage_is_found(spark):
