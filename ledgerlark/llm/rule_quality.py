@@ -166,11 +166,16 @@ def score_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def keep_good_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that the fitted rules accept, with all their columns."""
-    measured = stage(documents.select("doc_id", text_statistics(F.col("text").cast("string")).alias("statistics")), "text-statistics")
-    model = fit_rules(measured, labels)
-    return (documents.withColumn("_statistics", text_statistics(F.col("text").cast("string")))
-            .where(model.score("_statistics") >= LEAST_SCORE).drop("_statistics"))
+    """The documents that the fitted rules accept, with all their columns. A null text is judged as an empty one.
+
+    Only the labelled texts that the rules learn from are measured twice.
+    """
+    known = labels.where(F.col("quality").isNotNull() & (fold("doc_id") != 0)).select("doc_id")
+    learnt = documents.select("doc_id").join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS).distinct()
+    statistics = text_statistics(F.col("text").cast("string")).alias("statistics")
+    sample = stage(documents.join(F.broadcast(learnt), "doc_id", "left_semi").select("doc_id", statistics), "learnt-texts")
+    model = fit_rules(sample, labels)
+    return documents.select(F.struct("*").alias("document"), statistics).where(model.score("statistics") >= LEAST_SCORE).select("document.*")
 
 
 def run_quality_scores(spark: SparkSession, root: str) -> DataFrame:
