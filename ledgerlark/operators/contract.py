@@ -42,7 +42,7 @@ class ColumnSpec:
     def column(self) -> Column:
         raw = cells_under(self.source)
         value = self.convert(raw) if self.convert is not None else raw
-        return value.cast(self.dtype).alias(self.name)
+        return value.try_cast(self.dtype).alias(self.name)
 
 
 @dataclass(frozen=True)

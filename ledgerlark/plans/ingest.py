@@ -19,13 +19,18 @@ from pyspark.sql import functions as F
 
 from ledgerlark.functions.dates import parse_date_mdy, parse_date_ymd, parse_datetime_to_date
 from ledgerlark.functions.numbers import cast_number
+from ledgerlark.functions.text import csv_object_key
 from ledgerlark.operators.contract import APPRENTICE_CONTRACT, Contract, conform
 from ledgerlark.operators.quality import cell_frequencies, ingest_manifest, parse_problems, schema_drift
 from ledgerlark.sources.csv_text import LOADED, csv_scan, parse_csv_objects
-from ledgerlark.sources.objects import CSV_PREFIX, csv_objects, discover_files
+from ledgerlark.sources.fs import exists
+from ledgerlark.sources.objects import (
+    CSV_PREFIX, OBJECT_COLUMNS, csv_objects, discover_files, objects_from_files, workbook_objects,
+)
 from ledgerlark.sources.snapshot import publish_snapshot
+from ledgerlark.sources.uploads import counting_uploads, with_wave
 from ledgerlark.sources.workbook import (
-    LANDING_PREFIX, decode_workbooks, excel_scan, landed_objects, workbook_outcomes,
+    LANDING_PREFIX, cell_styles, decode_workbooks, excel_scan, read_csv_files, summarize_workbooks, write_csv_files,
 )
 from ledgerlark.tables import OBJECTS_TABLE, read_table
 
@@ -86,26 +91,30 @@ def ingest_csv_objects(spark: SparkSession, objects: DataFrame, work_dir: str, s
     return run
 
 
-def land_workbooks(spark: SparkSession, objects: DataFrame, landing_path: str, clock: dt.datetime,
-                   landing_prefix: str = LANDING_PREFIX) -> tuple[DataFrame, DataFrame]:
-    """Land each loaded workbook's first sheet as a headed CSV object; report every workbook.
+def land_csv_files(spark: SparkSession, objects: DataFrame, landing_path: str, landing_prefix: str = LANDING_PREFIX,
+                   declared_dates: bool = False) -> DataFrame:
+    """Land each readable workbook's first sheet as one CSV file at `landing_path`/csv_key; report every workbook.
 
-    The landed objects are written as an objects table at `landing_path` (the same shape as the
-    bucket table), keyed by csv_key. Raises when two workbooks map to one csv_key; a failed or
-    unsupported workbook is reported and the others still land; no workbook is only a notice.
-    Returns (outcomes, landed objects).
+    Raises, before any file is written, when two workbooks map to one csv_key. A failed or unsupported workbook is reported
+    and the others still land; no workbook is only a notice.
     """
-    decoded = decode_workbooks(objects)
-    decoded.write.mode("errorifexists").parquet(f"{landing_path}_decoded")
-    decoded = spark.read.parquet(f"{landing_path}_decoded")
-    outcomes = workbook_outcomes(decoded, landing_prefix)
-    clashes = outcomes.groupBy("csv_key").count().where(F.col("count") > 1).limit(5).collect()
+    keys = workbook_objects(objects).select("object_key", csv_object_key(F.col("object_key"), landing_prefix).alias("csv_key"))
+    clashes = keys.groupBy("csv_key").count().where(F.col("count") > 1).limit(5).collect()
     if clashes:
         raise ValueError(f"workbooks map to the same csv_key: {[r['csv_key'] for r in clashes]}")
+    write_csv_files(objects, landing_path, landing_prefix, declared_dates=declared_dates).write.mode("errorifexists").parquet(f"{landing_path}_outcomes")
+    outcomes = spark.read.parquet(f"{landing_path}_outcomes")
     if outcomes.limit(1).count() == 0:
         log.info("no workbook found")
-    landed_objects(decoded, clock, landing_prefix).write.mode("errorifexists").parquet(landing_path)
-    return outcomes, spark.read.parquet(landing_path)
+    return outcomes
+
+
+def land_workbooks(spark: SparkSession, objects: DataFrame, landing_path: str, clock: dt.datetime,
+                   landing_prefix: str = LANDING_PREFIX) -> tuple[DataFrame, DataFrame]:
+    """Land the workbooks as CSV files, and list those files as objects (the bucket table's shape) landed at `clock`."""
+    outcomes = land_csv_files(spark, objects, landing_path, landing_prefix)
+    landed = objects_from_files(spark, landing_path) if exists(spark, landing_path) else spark.createDataFrame([], OBJECT_COLUMNS)
+    return outcomes, landed.withColumn("last_modified", F.lit(clock).cast("timestamp_ntz"))
 
 
 def end_to_end_ingest(spark: SparkSession, objects: DataFrame, work_dir: str, snapshot_folder: str,
@@ -204,6 +213,18 @@ def run_excel_to_csv(spark, root: str, clock: dt.datetime | None = None) -> Data
     return outcomes
 
 
+def run_workbook_csv_files(spark, root: str) -> DataFrame:
+    """Land the counting upload of every workbook, with the dates it declares, and read the CSV files back."""
+    work = _work(spark, "workbook_csv_files")
+    uploads = with_wave([workbook_objects(read_table(spark, root, name)) for name in (OBJECTS_TABLE, "later_uploads")])
+    outcomes = land_csv_files(spark, counting_uploads(uploads), f"{work}/landed", declared_dates=True)
+    return read_csv_files(outcomes.where(F.col("status") == "loaded"), f"{work}/landed")
+
+
+def run_workbook_cell_styles(spark, root: str) -> DataFrame:
+    return cell_styles(summarize_workbooks(_objects(spark, root)))
+
+
 def run_harmonize_union(spark, root: str, clock: dt.datetime | None = None,
                         contract: Contract = APPRENTICE_CONTRACT) -> DataFrame:
     """Run the ingest job in a fresh work folder (publishing its snapshot there); return the union."""

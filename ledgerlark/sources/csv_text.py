@@ -29,9 +29,6 @@ BYTE_ORDER_MARK = "﻿"
 
 LOADED, EMPTY, FAILED = "loaded", "empty", "failed"
 
-# Bodies larger than this have their records spread over tasks before the cells are split.
-LARGE_BODY_BYTES = 64 * 1024 * 1024
-
 
 def _unquote(text: Column) -> Column:
     quoted = text.startswith('"') & text.endswith('"') & (F.length(text) >= 2)
@@ -88,13 +85,7 @@ def _whole_body_lines(files: DataFrame) -> DataFrame:
     )
 
 
-def _has_large_body(objects: DataFrame, limit: int) -> bool:
-    # Reads only the size column; Parquet row-group statistics usually skip it all.
-    return objects.where(F.col("size_bytes") > F.lit(limit)).select("size_bytes").limit(1).count() > 0
-
-
-def parse_csv_objects(objects: DataFrame, prefix: str = CSV_PREFIX,
-                      large_body_bytes: int = LARGE_BODY_BYTES) -> DataFrame:
+def parse_csv_objects(objects: DataFrame, prefix: str = CSV_PREFIX) -> DataFrame:
     """One row per record of every CSV data file, plus one marker row per file.
 
     Columns: object_key, source_file, size_bytes, status ('loaded', 'empty', 'failed'), error,
@@ -104,20 +95,13 @@ def parse_csv_objects(objects: DataFrame, prefix: str = CSV_PREFIX,
 
     A file is 'failed' when its body is missing or not valid UTF-8, 'empty' when it has no record
     after the header (zero bytes included), and 'loaded' otherwise. The rows of all files come
-    from one scan and one generator, whatever the number of files or header layouts.
+    from one scan and one generator, whatever the number of files or header layouts. A body is one table cell, so the task
+    that reads it also splits it and holds its text and records in memory: a few times the body's size.
     """
     files = spread_by_key(csv_objects(objects, prefix).select("object_key", "size_bytes", "body"))
     files = files.select("object_key", base_name(F.col("object_key")).alias("source_file"),
                          F.col("size_bytes").cast("bigint").alias("size_bytes"), "body")
-    if not _has_large_body(csv_objects(objects, prefix), large_body_bytes):
-        lines = _whole_body_lines(files)
-    else:
-        from ledgerlark.sources.csv_chunks import chunked_lines
-        large = F.col("size_bytes") > F.lit(large_body_bytes)
-        chunked, leftover = chunked_lines(files.where(large), large_body_bytes, split_cells, header_name)
-        spread = _whole_body_lines(leftover).repartition("object_key", "_pos")
-        lines = (_whole_body_lines(files.where(~large | F.col("size_bytes").isNull()))
-                 .unionByName(chunked).unionByName(spread))
+    lines = _whole_body_lines(files)
     tokens = F.when(F.col("_pos") >= 1, split_cells(F.col("record")))
     lines = lines.select(
         "object_key", "source_file", "size_bytes", "status", "error", "header",

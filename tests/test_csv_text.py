@@ -150,15 +150,6 @@ def test_real_folder_reports_files_the_listing_skips(spark, scratch):
     assert {r.object_key for r in objects.collect()} == {f"raw/apprentice/a/{n}" for n in bodies}
 
 
-def test_large_bodies_parse_the_same_when_spread(spark, tiny_root):
-    objects = read_table(spark, tiny_root, "bucket_objects")
-    plain = parse_csv_objects(objects).drop("size_bytes")
-    spread = parse_csv_objects(objects, large_body_bytes=1000).drop("size_bytes")
-    assert "Exchange hashpartitioning(object_key" in spread._jdf.queryExecution().executedPlan().toString()
-    key = ["object_key", "record_number"]
-    assert sorted(map(tuple, spread.orderBy(*key).collect())) == sorted(map(tuple, plain.orderBy(*key).collect()))
-
-
 def _python_reports(spark, root):
     """Manifest, first five problems and drift of every CSV data file, computed in Python."""
     manifest, problems, drift = {}, set(), {}
@@ -194,28 +185,3 @@ def test_quality_reports_match_python(spark, folder):
             for r in parse_problems(parsed).collect()} == problems
     assert {r.object_key: (list(r.raw_columns), list(r.missing_columns), list(r.extra_columns))
             for r in schema_drift(parsed).collect()} == drift
-
-
-def test_chunked_split_of_large_bodies_matches_the_whole_body_split(spark):
-    # Made-up bodies for the test: quoted line breaks and doubled quotes that cross chunk borders,
-    # CRLF, a byte order mark, multibyte characters at cut points, blank lines, a header-only file,
-    # a file of line ends only, an unpaired quote and bytes that are not UTF-8.
-    long_cell = '"' + "é" * 40 + "\n" + "x" * 50 + '"'
-    bodies = {
-        "raw/apprentice/a/q.csv": ('A,B,C\r\n1,"two\nlines",3\r\n\r\n4,' + long_cell + ',6\n"7""",8,9\n' * 3).encode(),
-        "raw/apprentice/a/bom.csv": ("﻿A,B\n" + "ü,€\n" * 20 + "\n\n" + "z,y").encode(),
-        "raw/apprentice/a/odd.csv": ('A,B\n1,"open\n2,3\n' + "4,5\n" * 10).encode(),
-        "raw/apprentice/a/bad.csv": b"A,B\n1,2\n" + b"\xff\xfe" * 30,
-        "raw/apprentice/a/blank.csv": b"\n\r\n" * 30,
-        "raw/apprentice/a/head.csv": ("H1,H2" + "," * 40 + "\n").encode(),
-        "raw/apprentice/a/small.csv": b"A\n1\n",
-        "raw/apprentice/a/crlf.csv": ("A,B\r\n" + "1,2\r\n" * 40).encode(),
-    }
-    objects = objects_frame(spark, bodies)
-
-    def rows(df):
-        return sorted(map(tuple, df.collect()), key=lambda r: (r[0], -1 if r[6] is None else r[6]))
-
-    whole = rows(parse_csv_objects(objects))
-    for chunk_bytes in (16, 31):
-        assert rows(parse_csv_objects(objects, large_body_bytes=chunk_bytes)) == whole
