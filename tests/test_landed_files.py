@@ -55,6 +55,10 @@ def test_custom_converters_replace_the_contract_ones(spark):
     got = conform(parsed, contract).first()
     assert (got.apprentice_status_code, got.apprentice_number, got.new_apprentice) == ("RE", "2100", True)
     assert conform(parsed).first().apprentice_status_code == "re"
+    # A text that does not fit its type becomes NULL and never stops the load.
+    unfit = APPRENTICE_CONTRACT.with_converter("new_apprentice", lambda c: F.concat(c, F.lit(" n/a"))).with_converter("exit_date", lambda c: F.lit("soon"))
+    got = conform(parsed, unfit).first()
+    assert (got.new_apprentice, got.exit_date, got.apprentice_number) == (None, None, "0012")
     with pytest.raises(KeyError):
         APPRENTICE_CONTRACT.with_converter("no_such_column", upper_case_status)
 

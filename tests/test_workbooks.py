@@ -1,15 +1,22 @@
 """Workbook decoding on the executors, landing as CSV, and ingesting the landed files."""
 
+import csv
 import datetime as dt
 import io
+import tracemalloc
 import zipfile
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
-from ledgerlark.plans.ingest import ingest_csv_objects, land_workbooks
+from ledgerlark.plans.ingest import ingest_csv_objects, land_csv_files, land_workbooks
 from ledgerlark.sources.csv_text import parse_csv_objects
-from ledgerlark.sources.workbook import decode_workbooks, excel_scan, read_first_sheet
+from ledgerlark.sources.workbook import (
+    Sheet, cell_styles, decode_workbooks, excel_scan, read_csv_files, read_first_sheet, summarize_workbooks, write_csv_files,
+)
 from ledgerlark.tables import read_table
+from tests.conftest import data_root
 from tests.helpers import CONTRACT_HEADERS, objects_frame
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -118,3 +125,69 @@ def test_end_to_end_law_on_landed_tables(spark, tiny_root, scratch):
     run = ingest_csv_objects(spark, objects.select(*cols).unionByName(landed.select(*cols)),
                              f"{scratch}/work", f"{scratch}/processed", dt.datetime(2025, 1, 1))
     assert run.union.count() == csv_rows + landed_rows
+
+
+def test_phonetic_guides_are_left_out():
+    # Made-up text with a reading aid, as East Asian workbooks carry them, in a shared and an inline string.
+    item = '<t>A</t><r><t>B</t></r><rPh sb="0" eb="1"><t>phon</t></rPh><phoneticPr fontId="1"/>'
+    sheet = '<row r="1">' + _cell("A1", 0, "s") + f'<c r="B1" t="inlineStr"><is>{item}</is></c></row>'
+    book = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(_xlsx(sheet, ["xy"]))) as old, zipfile.ZipFile(book, "w") as new:
+        for name in old.namelist():
+            shared = f'<sst xmlns="{MAIN}"><si>{item}</si></sst>'
+            new.writestr(name, shared if name.endswith("sharedStrings.xml") else old.read(name))
+    assert read_first_sheet(book.getvalue()) == (["AB", "AB"], [])
+
+
+def test_declared_date_system_is_followed_only_when_asked(spark):
+    objects = objects_frame(spark, {"raw/workbooks/w/a.xlsx": _xlsx(SHEET, SHARED, date1904=True)})
+    dates = [excel_scan(decode_workbooks(objects, declared_dates=declared)).where("row_number = 2").first().cells[2] for declared in (False, True)]
+    assert dates == ["2019-12-31", "2024-01-01"]
+
+
+def test_csv_files_open_with_plain_csv(spark, scratch):
+    text = ' a, "b"\r\nc\n漢字 '
+    sheet = ("<row r=\"1\">" + _cell("A1", "x,y", "inlineStr") + _cell("B1", "when", "inlineStr") + "</row><row r=\"2\">" + _cell("A2", 0, "s") + _cell("B2", 1, style=1)
+             + "</row><row r=\"3\"/><row r=\"5\">" + _cell("B5", "2.50") + "</row>")
+    shared = text.replace("\r", "&#13;")
+    objects = objects_frame(spark, {"raw/workbooks/w/Ünï 1+%.xlsx": _xlsx(sheet, [shared], date1904=True), "raw/workbooks/w/bad.xlsx": b"PK", "raw/workbooks/w/old.xls": b"x"})
+    outcomes = land_csv_files(spark, objects, f"{scratch}/landed", declared_dates=True)
+    files = [p for p in Path(f"{scratch}/landed").rglob("*") if p.is_file()]
+    assert [str(p.relative_to(f"{scratch}/landed")) for p in files] == ["raw/apprentice/landed/Ünï 1+%.csv"]
+    with open(files[0], encoding="utf-8", newline="") as f:
+        records = list(csv.reader(f))
+    assert records == [["x,y", "when"], [text, "1904-01-02"], ["NA", "NA"], ["NA", "2.5"]]
+    back = read_csv_files(outcomes.where("status = 'loaded'"), f"{scratch}/landed").orderBy("record_number").collect()
+    assert [(r.record_number, r.header, r.cells) for r in back] == [(i, records[0], cells) for i, cells in enumerate(records[1:], 1)]
+    # A repeated task writes the same file again.
+    write_csv_files(objects, f"{scratch}/landed", declared_dates=True).count()
+    assert [p for p in Path(f"{scratch}/landed").rglob("*") if p.is_file()] == files
+    twice = objects.unionByName(objects_frame(spark, {"raw/workbooks/other/bad.xlsx": b"PK"}))
+    with pytest.raises(ValueError, match="same csv_key"):
+        land_csv_files(spark, twice, f"{scratch}/clash")
+    assert not Path(f"{scratch}/clash").exists()
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_cells_add_up_to_header_and_scanned_cells(spark, folder):
+    objects = read_table(spark, str(data_root() / folder), "bucket_objects")
+    styles = {r.object_key: r[1:] for r in cell_styles(summarize_workbooks(objects)).collect()}
+    scanned = {}
+    for r in excel_scan(decode_workbooks(objects)).collect():
+        scanned.setdefault(r.object_key, sum(name is not None for name in r.header))
+        scanned[r.object_key] += sum(cell is not None for cell in r.cells)
+    assert {key: sum(kinds) for key, kinds in styles.items() if kinds[0] is not None} == scanned
+    assert any(kinds[0] is None for kinds in styles.values())
+
+
+def test_long_sheets_are_read_in_little_memory():
+    rows = "".join(f'<row r="{i}"><c r="A{i}"><v>{i}</v></c><c r="B{i}" t="inlineStr"><is><t>some text</t></is></c></row>' for i in range(1, 100_001))
+    data = _xlsx(rows, [])
+    tracemalloc.start()
+    sheet = Sheet.open(data, False)
+    header, later, kinds = sheet.summary()
+    assert sum(1 for _ in sheet.records(len(header))) == later == 99_999
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert kinds == {"numbers": 100_000, "inline_strings": 100_000}
+    assert peak < 10_000_000
