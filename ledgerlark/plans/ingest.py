@@ -109,12 +109,16 @@ def land_csv_files(spark: SparkSession, objects: DataFrame, landing_path: str, l
     return outcomes
 
 
+def landed_files(spark: SparkSession, landing_path: str) -> DataFrame:
+    """The landed CSV files as objects; none when no workbook could be read."""
+    return objects_from_files(spark, landing_path) if exists(spark, landing_path) else spark.createDataFrame([], OBJECT_COLUMNS)
+
+
 def land_workbooks(spark: SparkSession, objects: DataFrame, landing_path: str, clock: dt.datetime,
                    landing_prefix: str = LANDING_PREFIX) -> tuple[DataFrame, DataFrame]:
     """Land the workbooks as CSV files, and list those files as objects (the bucket table's shape) landed at `clock`."""
     outcomes = land_csv_files(spark, objects, landing_path, landing_prefix)
-    landed = objects_from_files(spark, landing_path) if exists(spark, landing_path) else spark.createDataFrame([], OBJECT_COLUMNS)
-    return outcomes, landed.withColumn("last_modified", F.lit(clock).cast("timestamp_ntz"))
+    return outcomes, landed_files(spark, landing_path).withColumn("last_modified", F.lit(clock).cast("timestamp_ntz"))
 
 
 def end_to_end_ingest(spark: SparkSession, objects: DataFrame, work_dir: str, snapshot_folder: str,
