@@ -173,7 +173,7 @@ def inherit_licenses(folders: DataFrame, licensed: DataFrame) -> DataFrame:
     depths = F.explode(F.sequence(F.lit(0), F.size(parts)))
     above = (folders.select("folder").distinct().select("folder", parts.alias("parts"), depths.alias("depth"))
              .select("folder", "depth", F.array_join(F.slice("parts", 1, F.col("depth")), "/").alias("license_folder")))
-    found = salted_join(above, licensed.withColumnRenamed("folder", "license_folder"), ["license_folder"])
+    found = salted_join(above, licensed.withColumnRenamed("folder", "license_folder"), ["license_folder"], merge=False)
     return found.groupBy("folder").agg(F.max_by(F.struct("license", "license_folder"), "depth").alias("nearest")).select("folder", "nearest.*")
 
 
@@ -190,11 +190,11 @@ def scan_licenses(files: DataFrame) -> DataFrame:
     # Equal texts are compared once.
     texts = keyed.where("text_key is not null").groupBy("text_key", "whole").agg(F.first("text").alias("text"))
     matched = stage(match_texts(texts), "matched-texts")
-    placed = salted_join(keyed.drop("text"), matched, ["text_key", "whole"], "left").withColumn("folder", _folder(F.col("path")))
+    placed = salted_join(keyed.drop("text"), matched, ["text_key", "whole"], "left", merge=False).withColumn("folder", _folder(F.col("path")))
     placed = stage(placed.select("doc_id", "path", "folder", "whole", "best"), "own-licenses")
     licensed = placed.where("whole and best is not null").groupBy("folder").agg(F.min("best").alias("best")).select("folder", "best.license")
     inherited = inherit_licenses(placed.where("folder is not null"), licensed)
-    result = salted_join(placed, inherited, ["folder"], "left")
+    result = salted_join(placed, inherited, ["folder"], "left", merge=False)
     has_own = F.col("best").isNotNull()
     return result.select("doc_id", "path", F.coalesce("best.license", "license").alias("license"), (-F.col("best.order")).alias("cosine"),
                          F.when(has_own, "notice").when(F.col("license").isNotNull(), "folder").otherwise("none").alias("origin"),

@@ -57,7 +57,7 @@ def plan_records(pages: DataFrame, captured_at: Column | None = None) -> DataFra
                           (F.current_timestamp() if captured_at is None else captured_at.cast("timestamp")).alias("captured_at"))
     firsts = (pages.where(F.octet_length(payload) >= REVISIT_BYTES).groupBy(F.sha2(payload, 256).alias("payload_digest"))
               .agg(F.min("page_id").alias("first_page"), F.count(F.lit(1)).alias("copies")).where("copies > 1").drop("copies"))
-    found = salted_join(marked, firsts, ["payload_digest"], "left")
+    found = salted_join(marked, firsts, ["payload_digest"], "left", merge=False)
     refers = F.when(~F.col("page_id").eqNullSafe(F.col("first_page")), F.col("first_page"))
     return found.withColumn("refers_to", refers).drop("first_page")
 
