@@ -1,15 +1,21 @@
-"""Products that are ordered together."""
+"""Products that are ordered together, and what to recommend to a customer because of it."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlark.plans.sales import SalesTables, lines_with_product, load_sales_tables
+from ledgerlark.session import ensure_checkpoint_dir
 
 # The pairs of an order with more products are made in blocks of this many first products, spread over tasks.
 BLOCK_PRODUCTS = 64
 
+RECOMMENDED = 5
+
+# A table of similar products with up to this many rows (of three numbers) is sent to every executor.
+BROADCAST_ROWS = 1_000_000
+
 
 def order_products(t: SalesTables) -> DataFrame:
     """Each order of the sales-line report with each product it contains, once."""
@@ -32,20 +38,64 @@ def product_pairs(contained: DataFrame, block: int = BLOCK_PRODUCTS) -> DataFram
     return firsts.select("product_id_a", F.explode(later).alias("product_id_b"))
 
 
-def products_bought_together(t: SalesTables) -> DataFrame:
-    """Per pair of products: the orders with both, with each, and how much more often than chance they meet (lift).
+def pair_counts(contained: DataFrame) -> DataFrame:
+    """Per pair of products that meet: the orders with both (n_orders) and with each (n_orders_a, n_orders_b).
 
     Counts are partial aggregates, so a product on a large share of all orders costs one short row per task.
     """
-    contained = order_products(t)
     each = contained.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
-    orders = contained.select("sales_order_id").distinct().agg(F.count(F.lit(1))).scalar()
     pairs = product_pairs(contained).groupBy("product_id_a", "product_id_b").agg(F.count(F.lit(1)).alias("n_orders"))
     for side in ("a", "b"):
         pairs = pairs.join(each.select(F.col("product_id").alias(f"product_id_{side}"), F.col("n").alias(f"n_orders_{side}")), f"product_id_{side}")
+    return pairs.select("product_id_a", "product_id_b", "n_orders", "n_orders_a", "n_orders_b")
+
+
+def products_bought_together(t: SalesTables) -> DataFrame:
+    """The counts of every pair of products, and how much more often than chance they meet (lift)."""
+    contained = order_products(t)
+    orders = contained.select("sales_order_id").distinct().agg(F.count(F.lit(1))).scalar()
     lift = (F.col("n_orders") * orders).cast("double") / (F.col("n_orders_a") * F.col("n_orders_b")).cast("double")
-    return pairs.select("product_id_a", "product_id_b", "n_orders", "n_orders_a", "n_orders_b", lift.alias("lift"))
+    return pair_counts(contained).withColumn("lift", lift)
+
+
+def recommend(bought: DataFrame, pairs: DataFrame, n: int = RECOMMENDED, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """The `n` products that go best with what each customer has bought.
+
+    `bought` has a row per customer_id and product_id, `pairs` is what `pair_counts` returns. Two products are as similar as
+    the share of orders with both among those with either, in whole millionths. A product scores the sum of its
+    similarities to all that the customer has bought; ties go to the smaller product_id.
+
+    Purchases are shuffled once, by customer, and then summed and ranked in place, as long as the similar products fit a broadcast.
+    """
+    ensure_checkpoint_dir(bought.sparkSession)
+    either = F.col("n_orders_a") + F.col("n_orders_b") - F.col("n_orders")
+    similar = pairs.select("product_id_a", "product_id_b", F.expr("n_orders * 1000000L").alias("_both"), either.alias("_either"))
+    similar = similar.select("product_id_a", "product_id_b", F.expr("_both div _either").alias("similarity")).where("similarity > 0")
+    # Every product also meets itself, which marks the products that a customer has already.
+    itself = bought.select("product_id").distinct().select("product_id", F.col("product_id").alias("other_id"), F.lit(0).cast("bigint").alias("similarity"))
+    both_ways = F.explode(F.array(F.struct(F.col("product_id_a").alias("product_id"), F.col("product_id_b").alias("other_id")),
+                                  F.struct(F.col("product_id_b").alias("product_id"), F.col("product_id_a").alias("other_id"))))
+    similar = similar.select(both_ways.alias("_pair"), "similarity").select("_pair.*", "similarity").unionByName(itself).checkpoint()
+    if similar.count() <= broadcast_rows:
+        similar = F.broadcast(similar)
+    scores = (bought.repartition("customer_id").join(similar, "product_id").groupBy("customer_id", "other_id")
+              .agg(F.sum("similarity").alias("score"), F.bool_or(F.col("product_id") == F.col("other_id")).alias("_has"))
+              .where(~F.col("_has") & (F.col("score") > 0)))
+    best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "other_id")
+    return (scores.withColumn("position", F.row_number().over(best)).where(F.col("position") <= n)
+            .select("customer_id", "position", F.col("other_id").alias("product_id"), "score"))
+
+
+def product_recommendations(t: SalesTables) -> DataFrame:
+    """Recommendations for every customer with an order in the sales-line report."""
+    contained = order_products(t)
+    bought = contained.join(t.headers.select("sales_order_id", "customer_id"), "sales_order_id").select("customer_id", "product_id").distinct()
+    return recommend(bought, pair_counts(contained))
 
 
 def run_products_bought_together(spark: SparkSession, root: str) -> DataFrame:
     return products_bought_together(load_sales_tables(spark, root))
+
+
+def run_product_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    return product_recommendations(load_sales_tables(spark, root))

@@ -3,7 +3,7 @@
 from collections import Counter
 from itertools import combinations
 
-from ledgerlark.plans.baskets import product_pairs
+from ledgerlark.plans.baskets import pair_counts, product_pairs, recommend
 
 
 def test_pairs_equal_brute_force_with_a_very_large_order(spark):
@@ -14,3 +14,21 @@ def test_pairs_equal_brute_force_with_a_very_large_order(spark):
     counted = product_pairs(contained).groupBy("product_id_a", "product_id_b").count()
     got = counted.toArrow().to_pydict()
     assert dict(zip(zip(got["product_id_a"], got["product_id_b"]), got["count"])) == wanted
+
+
+def test_recommendations_equal_brute_force_with_and_without_a_broadcast(spark):
+    # Made-up orders of seven customers, the fifth of whom owns everything and the seventh something nobody else bought.
+    orders = {1: (1, [1, 2, 3]), 2: (1, [2, 4]), 3: (2, [1, 2]), 4: (3, [3, 4, 5, 6, 7, 8]), 5: (4, [2, 9]), 6: (5, range(1, 10)), 7: (6, [9]), 8: (7, [50])}
+    contained = spark.createDataFrame([(order, product) for order, (_, products) in orders.items() for product in products], "sales_order_id bigint, product_id bigint")
+    owned = {}
+    for customer, products in orders.values():
+        owned.setdefault(customer, set()).update(products)
+    bought = spark.createDataFrame([(c, p) for c, products in owned.items() for p in products], "customer_id bigint, product_id bigint")
+    holding = {p: {order for order, (_, products) in orders.items() if p in products} for p in {*range(1, 10), 50}}
+    wanted = set()
+    for customer, products in owned.items():
+        scores = {p: sum(1_000_000 * len(holding[p] & holding[q]) // len(holding[p] | holding[q]) for q in products) for p in holding if p not in products}
+        best = sorted((-score, p) for p, score in scores.items() if score)[:5]
+        wanted |= {(customer, at, p, -score) for at, (score, p) in enumerate(best, 1)}
+    for limit in (0, 1000):
+        assert {tuple(r) for r in recommend(bought, pair_counts(contained), broadcast_rows=limit).collect()} == wanted
