@@ -1,17 +1,12 @@
-"""A current-state table keyed by apprentice number, merged from snapshot records.
-
-The table lives in versioned folders `v=<n>`. A version holds the state rows of the apprentices
-its merge touched and the name, row count and content checksum of every arrival it merged. A
-compacted version also holds every other apprentice and is marked as a base, so reading the table
-means reading the newest base and the versions after it, keeping each apprentice's row from the
-highest version.
-
-An arrival is what one merge brings of one source file. A merge drops arrivals already merged, told
-by their content, so a file may come in parts and repeating a part changes nothing. It then reads
-the current rows of only the apprentices the new records touch, folds the two with an
-order-independent aggregate and writes just those rows as version n+1. The work grows with the
-new records, not with the table. Every version is written under a staging name and renamed into
-place, so a stopped merge leaves no half-merged version and readers keep seeing version n.
+"""A current table with one row per apprentice, merged from the records of newly arrived files.
+
+The table is a series of plain Parquet snapshots `v=<n>`. A merge aggregates the last snapshot together
+with the new records in one job and publishes the result as the next one, under a staging name that
+is renamed when complete. A stopped merge therefore leaves the last snapshot as it was.
+
+Beside its rows, a snapshot lists what has been merged so far: the name, row count and content checksum of
+each source file's records. Records merged before are told by these and left out, so merging the same
+input again changes nothing, and a file may come in parts.
 """
 
 from __future__ import annotations
@@ -20,27 +15,12 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerlark.operators.joins import broadcast_if_small
 from ledgerlark.plans.apprentices import current_state_aggregate
-from ledgerlark.sources.fs import exists, list_children, publish_atomically
+from ledgerlark.sources.fs import list_children, publish_atomically
 
-STATE_COLUMNS = ["apprentice_number", "latest_fiscal_year", "apprentice_status_code", "n_records"]
-BASE_MARKER = "_base"
-VERSION_COLUMN = "_version"
-
-STATE_SCHEMA = T.StructType([
-    T.StructField("apprentice_number", T.StringType()),
-    T.StructField("latest_fiscal_year", T.DateType()),
-    T.StructField("apprentice_status_code", T.StringType()),
-    T.StructField("n_records", T.LongType()),
-    T.StructField(VERSION_COLUMN, T.LongType()),
-])
-FILES_SCHEMA = T.StructType([
-    T.StructField("source_file", T.StringType()), T.StructField("n_rows", T.LongType()),
-    T.StructField("content", T.StringType()),
-])
+ARRIVAL_COLUMNS = ["source_file", "n_rows", "content"]
 
 
 class CurrentStateTable:
@@ -52,86 +32,39 @@ class CurrentStateTable:
         found = [re.fullmatch(r"v=(\d+)", name) for name in list_children(self.spark, self.path)]
         return sorted(int(m.group(1)) for m in found if m)
 
-    def _version_path(self, version: int) -> str:
-        return f"{self.path}/v={version}"
-
-    def _live_versions(self, up_to: int | None = None) -> list[int]:
-        """The newest base version up to `up_to` and every version after it."""
-        versions = [v for v in self.versions() if up_to is None or v <= up_to]
-        bases = [v for v in versions if exists(self.spark, f"{self._version_path(v)}/{BASE_MARKER}")]
-        start = bases[-1] if bases else (versions[0] if versions else 0)
-        return [v for v in versions if v >= start]
-
-    def _state_rows(self, up_to: int | None = None) -> DataFrame | None:
-        live = self._live_versions(up_to)
-        if not live:
-            return None
-        return self.spark.read.schema(STATE_SCHEMA).parquet(
-            *[f"{self._version_path(v)}/state" for v in live])
-
     def read(self, version: int | None = None) -> DataFrame | None:
-        """The current rows (as of `version`, default the newest): one per apprentice number."""
-        rows = self._state_rows(version)
-        if rows is None:
-            return None
-        values = [c for c in STATE_COLUMNS if c != "apprentice_number"]
-        latest = F.max_by(F.struct(*values), F.col(VERSION_COLUMN)).alias("_v")
-        return (rows.groupBy("apprentice_number").agg(latest)
-                .select("apprentice_number", *[F.col(f"_v.{c}").alias(c) for c in values]))
+        """The rows as of `version` (default the newest); None before the first merge."""
+        return self._part("state", version)
 
-    def merged_files(self) -> DataFrame | None:
+    def _part(self, part: str, version: int | None = None) -> DataFrame | None:
         versions = self.versions()
         if not versions:
             return None
-        return self.spark.read.schema(FILES_SCHEMA).parquet(
-            *[f"{self._version_path(v)}/files" for v in versions])
-
-    def _publish(self, version: int, state: DataFrame, files: DataFrame, base: bool) -> None:
-        def write(staging: str) -> None:
-            state.withColumn(VERSION_COLUMN, F.lit(version).cast("bigint")) \
-                .write.mode("errorifexists").parquet(f"{staging}/state")
-            files.write.mode("errorifexists").parquet(f"{staging}/files")
-            if base:
-                self.spark.createDataFrame([], FILES_SCHEMA).write.parquet(f"{staging}/{BASE_MARKER}")
-
-        publish_atomically(self.spark, write, self._version_path(version))
+        return self.spark.read.parquet(f"{self.path}/v={versions[-1] if version is None else version}/{part}")
 
     def merge(self, records: DataFrame) -> int:
-        """Fold the arrivals not merged before into the state; returns the version."""
-        versions = self.versions()
-        files = self.merged_files()
-        fresh = records.select("apprentice_number", "fiscal_year", "apprentice_status_code", "source_file")
+        """Fold the records not merged before into the table; returns its version."""
+        version = max(self.versions(), default=0)
         checksum = F.sum(F.xxhash64(*records.columns).cast("decimal(38,0)")).cast("string")
         arrivals = records.groupBy("source_file").agg(F.count("*").alias("n_rows"), checksum.alias("content"))
-        if files is not None:
-            same = [arrivals[c].eqNullSafe(files[c]) for c in FILES_SCHEMA.names]
-            known = arrivals.join(files, same, "left_semi").select(F.col("source_file").alias("_known"))
+        fresh, current, merged = records, self.read(), self._part("files")
+        if merged is not None:
+            same = [arrivals[c].eqNullSafe(merged[c]) for c in ARRIVAL_COLUMNS]
+            known = arrivals.join(merged, same, "left_semi").select(F.col("source_file").alias("_known"))
             fresh = fresh.join(broadcast_if_small(known), F.col("source_file").eqNullSafe(F.col("_known")), "left_anti")
-            arrivals = arrivals.join(files, same, "left_anti")
-        if fresh.limit(1).count() == 0:
-            return versions[-1] if versions else 0
-        new_files = arrivals
-        as_records = fresh.select("apprentice_number", "fiscal_year", "apprentice_status_code",
-                                  F.lit(1).cast("bigint").alias("n_records"))
-        current = self.read()
+            arrivals = arrivals.join(merged, same, "left_anti").unionByName(merged)
+        if fresh.isEmpty():
+            return version
+        rows = fresh.select("apprentice_number", "fiscal_year", "apprentice_status_code", F.lit(1).cast("bigint").alias("n_records"))
         if current is not None:
-            touched = fresh.select("apprentice_number").where(F.col("apprentice_number").isNotNull())
-            before = current.join(touched, "apprentice_number", "left_semi")
-            as_records = as_records.unionByName(before.select(
-                "apprentice_number", F.col("latest_fiscal_year").alias("fiscal_year"),
-                "apprentice_status_code", "n_records"))
-        version = (versions[-1] if versions else 0) + 1
-        self._publish(version, current_state_aggregate(as_records), new_files, base=current is None)
-        return version
-
-    def compact(self) -> int:
-        """Write the current rows as one new base version, so later reads skip older versions."""
-        current = self.read()
-        if current is None:
-            return 0
-        version = self.versions()[-1] + 1
-        self._publish(version, current, self.spark.createDataFrame([], FILES_SCHEMA), base=True)
-        return version
+            rows = rows.unionByName(current.withColumnRenamed("latest_fiscal_year", "fiscal_year"))
+
+        def write(staging: str) -> None:
+            current_state_aggregate(rows).write.parquet(f"{staging}/state")
+            arrivals.write.parquet(f"{staging}/files")
+
+        publish_atomically(self.spark, write, f"{self.path}/v={version + 1}")
+        return version + 1
 
 
 def run_apprentice_current_upsert(spark: SparkSession, root: str) -> DataFrame:
@@ -139,5 +72,7 @@ def run_apprentice_current_upsert(spark: SparkSession, root: str) -> DataFrame:
     from ledgerlark.session import shared_work_dir
     from ledgerlark.sources.snapshot import read_pinned_table
     table = CurrentStateTable(spark, shared_work_dir(spark, "apprentice_current"))
-    table.merge(read_pinned_table(spark, root))
-    return table.read().select(*STATE_COLUMNS)
+    records = read_pinned_table(spark, root)
+    table.merge(records)
+    current = table.read()
+    return current_state_aggregate(records.limit(0)) if current is None else current

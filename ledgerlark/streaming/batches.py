@@ -1,16 +1,11 @@
 """Exactly-once batch folders and current-value reads for the streaming jobs.
 
-A keyed output table is a log of per-batch changes. Its current values are the newest change per
-key. `compact_current` writes those values once as a base covering every batch up to some id,
-and later reads combine that base with the batches after it, so reads do not grow with the
-number of batches the stream has run.
+A stream's output is a Parquet table with one folder per micro-batch. Where batches hold changed
+values, the current value of a key is the one from its highest batch.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,83 +43,21 @@ def write_batch_once(df: DataFrame, table: str, batch_id: int) -> bool:
     return True
 
 
-def read_batches(spark: SparkSession, table: str, schema: T.StructType,
-                 after: int | None = None, up_to: int | None = None) -> DataFrame:
-    """Committed batches of a table (batch_id comes from the folder names), optionally only
-    those with after < batch_id <= up_to; the bounds prune folders, not rows."""
+def read_batches(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
+    """Committed batches of a table (batch_id comes from the folder names)."""
     full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType())])
     if not exists(spark, table):
         return spark.createDataFrame([], full)
-    df = spark.read.schema(full).parquet(table)
-    if after is not None:
-        df = df.where(F.col(BATCH_COLUMN) > F.lit(after))
-    if up_to is not None:
-        df = df.where(F.col(BATCH_COLUMN) <= F.lit(up_to))
-    return df
-
-
-def batch_ids(spark: SparkSession, table: str) -> list[int]:
-    found = [re.fullmatch(rf"{BATCH_COLUMN}=(\d+)", name) for name in list_children(spark, table)]
-    return sorted(int(m.group(1)) for m in found if m)
-
-
-def _compacted(table: str) -> str:
-    return f"{table.rstrip('/')}_compacted"
-
+    return spark.read.schema(full).parquet(table)
 
-def _latest_base(spark: SparkSession, table: str) -> int | None:
-    found = [re.fullmatch(r"up_to=(\d+)", name) for name in list_children(spark, _compacted(table))]
-    ids = sorted(int(m.group(1)) for m in found if m)
-    return ids[-1] if ids else None
 
-
-def latest_per_key(changes: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-    """The row from the highest batch for every key (NULL keys form their own group).
+def current_values(spark: SparkSession, table: str, schema: T.StructType, keys: list[str],
+                   values: list[str]) -> DataFrame:
+    """The values from the highest batch for every key (NULL keys form their own group).
 
     A partial aggregate (max_by over the batch number), so a key updated in many batches costs
     one small group, not a sort.
     """
     latest = F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v")
+    changes = read_batches(spark, table, schema)
     return changes.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
-
-
-def changes_since_base(spark: SparkSession, table: str, schema: T.StructType,
-                       up_to: int | None = None) -> DataFrame:
-    """The latest base (as a change at its batch id) and the batches after it, up to `up_to`."""
-    base_id = _latest_base(spark, table)
-    changes = read_batches(spark, table, schema, after=base_id, up_to=up_to)
-    if base_id is None:
-        return changes
-    base = spark.read.schema(schema).parquet(f"{_compacted(table)}/up_to={base_id}")
-    return base.withColumn(BATCH_COLUMN, F.lit(base_id).cast("bigint")).unionByName(changes)
-
-
-def current_values(spark: SparkSession, table: str, schema: T.StructType, keys: list[str],
-                   values: list[str]) -> DataFrame:
-    """The newest value per key: the latest compacted base plus the batches after it."""
-    return latest_per_key(changes_since_base(spark, table, schema), keys, values)
-
-
-def compact_current(spark: SparkSession, table: str, schema: T.StructType, keys: list[str],
-                    values: list[str]) -> int | None:
-    """Write the newest value per key over every committed batch as a new base; returns its batch id."""
-    return compact(spark, table, schema, lambda changes: latest_per_key(changes, keys, values))
-
-
-def compact(spark: SparkSession, table: str, schema: T.StructType,
-            combine: Callable[[DataFrame], DataFrame]) -> int | None:
-    """Write what `combine` makes of the latest base and every committed batch after it as a new
-    base; returns its batch id.
-
-    The batches are listed first and only those are read, so a batch committed meanwhile stays
-    after the base. The base is written under a staging name and renamed, like a batch.
-    """
-    ids = batch_ids(spark, table)
-    base_id = _latest_base(spark, table)
-    if not ids or ids[-1] == base_id:
-        return base_id
-    up_to = ids[-1]
-    current = combine(changes_since_base(spark, table, schema, up_to=up_to)).select(*schema.names)
-    publish_atomically(spark, lambda staging: current.write.mode("errorifexists").parquet(staging),
-                       f"{_compacted(table)}/up_to={up_to}")
-    return up_to

@@ -2,8 +2,7 @@
 
 Both jobs are streaming aggregations in update mode: Spark keeps the running values in its
 state store (inside the checkpoint), and each micro-batch emits only the keys it changed, which
-are appended as that batch's folder. Reading the latest row per key gives the current table, and
-compacting writes it once as a base so reads stay short however long the stream runs.
+are appended as that batch's folder. Reading the latest row per key gives the current table.
 No watermark is set, so late rows always count.
 """
 
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerlark.streaming.batches import compact_current, current_values, table_arrivals, write_batch_once
+from ledgerlark.streaming.batches import current_values, table_arrivals, write_batch_once
 
 
 def _start(spark: SparkSession, schema: T.StructType, source: str, aggregated, out: str,
@@ -26,8 +25,14 @@ def _start(spark: SparkSession, schema: T.StructType, source: str, aggregated, o
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     result = aggregated(reader.parquet(source))
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        if not write_batch_once(batch, out, batch_id):
+            # A batch replayed after a stop is written already, but the running values still need its rows.
+            batch.write.format("noop").mode("overwrite").save()
+
     writer = (result.writeStream.outputMode("update")
-              .foreachBatch(lambda batch, batch_id: write_batch_once(batch, out, batch_id))
+              .foreachBatch(each_batch)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -53,10 +58,6 @@ def current_trend_counts(spark: SparkSession, out: str) -> DataFrame:
     return current_values(spark, out, TREND_SCHEMA, ["fiscal_year"], ["n"])
 
 
-def compact_trend_counts(spark: SparkSession, out: str) -> int | None:
-    return compact_current(spark, out, TREND_SCHEMA, ["fiscal_year"], ["n"])
-
-
 def order_totals(lines: DataFrame) -> DataFrame:
     return lines.groupBy("sales_order_id").agg(F.count("*").alias("n_lines"),
                                                F.sum("line_total").alias("order_total"))
@@ -81,10 +82,6 @@ def current_order_totals(spark: SparkSession, out: str) -> DataFrame:
     return current_values(spark, out, ORDER_TOTALS_SCHEMA, ["sales_order_id"], ["n_lines", "order_total"])
 
 
-def compact_order_totals(spark: SparkSession, out: str) -> int | None:
-    return compact_current(spark, out, ORDER_TOTALS_SCHEMA, ["sales_order_id"], ["n_lines", "order_total"])
-
-
 def run_trend_counts_stream(spark: SparkSession, root: str) -> DataFrame:
     """Drain the apprentice snapshot of `root` through the count stream in a fresh work folder."""
     from ledgerlark.session import shared_work_dir

@@ -18,7 +18,7 @@ from ledgerlark.operators.joins import HOT_KEY_ROWS, hot_key_rows, join_keyed
 from ledgerlark.plans.sales import (
     SALES_DETAIL_COLUMNS, SalesTables, lines_with_product, orders_with_salesperson,
 )
-from ledgerlark.streaming.batches import changes_since_base, compact, read_batches, table_arrivals, write_batch_once
+from ledgerlark.streaming.batches import read_batches, table_arrivals, write_batch_once
 
 LINE_COLUMNS = [c for c in SALES_DETAIL_COLUMNS if c != "sales_order_total"]
 
@@ -63,20 +63,12 @@ def _sum_partials(partials: DataFrame) -> DataFrame:
         F.sum("partial_lines").alias("partial_lines"))
 
 
-def compact_order_partials(spark: SparkSession, out: str) -> int | None:
-    """Add up the partial totals of all batches so far into one base; returns its batch id.
-
-    Later reads sum that base and the batches after it, so a late line still updates its order.
-    """
-    return compact(spark, f"{out}/partials", PARTIAL_SCHEMA, _sum_partials)
-
-
 def current_sales_detail(spark: SparkSession, out: str, line_schema: T.StructType,
                          hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """The maintained report: enriched lines with their order's current total (orders with more
     than `hot_rows` lines join through a broadcast, as in the batch report)."""
     lines = read_batches(spark, f"{out}/lines", line_schema).drop("batch_id")
-    totals = _sum_partials(changes_since_base(spark, f"{out}/partials", PARTIAL_SCHEMA)).select(
+    totals = _sum_partials(read_batches(spark, f"{out}/partials", PARTIAL_SCHEMA)).select(
         "sales_order_id", F.col("partial_total").alias("sales_order_total"), F.col("partial_lines").alias("_n_lines"))
     hot = hot_key_rows(totals, "_n_lines", hot_rows)
     return join_keyed(lines, totals, "sales_order_id", hot, hot).select(*SALES_DETAIL_COLUMNS)

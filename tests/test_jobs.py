@@ -17,15 +17,14 @@ from ledgerlark.plans.ingest import ingest_csv_objects
 from ledgerlark.plans.sales import load_sales_tables, sales_detail
 from ledgerlark.sources.csv_text import parse_csv_objects
 from ledgerlark.sources.snapshot import publish_snapshot, read_snapshot_csv
-from ledgerlark.streaming.batches import changes_since_base, table_arrivals
+from ledgerlark.streaming.batches import table_arrivals
 from ledgerlark.streaming.counts import (
-    compact_order_totals, compact_trend_counts, current_order_totals, current_trend_counts,
+    current_order_totals, current_trend_counts,
     run_order_totals_stream, run_trend_counts_stream, start_order_totals_stream, start_trend_counts_stream,
 )
 from ledgerlark.streaming.harmonize import harmonized_manifest, harmonized_rows, run_harmonize_stream, start_harmonize_stream
 from ledgerlark.streaming.sales import (
-    PARTIAL_SCHEMA, compact_order_partials, current_sales_detail, enriched_line_schema, run_sales_detail_stream,
-    start_sales_detail_stream,
+    current_sales_detail, enriched_line_schema, run_sales_detail_stream, start_sales_detail_stream,
 )
 from ledgerlark.tables import SALES_TABLES, read_table, read_tables
 from tests.oracle import rows_of
@@ -86,9 +85,7 @@ def test_count_streams_equal_batch_after_restart(spark, tiny_root, scratch):
         # Stopped; later arrivals are taken by a restart from the same checkpoint and state.
         _land(parts[1], source, "b.parquet")
         start(spark, df.schema, source, out, checkpoint, max_files_per_trigger=1).awaitTermination()
-        # Compact, then let one more arrival land after the base.
-        compact = compact_trend_counts if name == "trend" else compact_order_totals
-        assert compact(spark, out) is not None
+        _forget_last_commit(checkpoint)
         _land(parts[2], source, "c.parquet")
         start(spark, df.schema, source, out, checkpoint, max_files_per_trigger=1).awaitTermination()
         if name == "trend":
@@ -112,13 +109,8 @@ def test_sales_detail_stream_equals_batch_with_late_lines(spark, tiny_root, scra
     start_sales_detail_stream(spark, tables, source, out, checkpoint, max_files_per_trigger=1).awaitTermination()
     _forget_last_commit(checkpoint)
     start_sales_detail_stream(spark, tables, source, out, checkpoint).awaitTermination()
-    # Compact the order totals; lines that arrive afterwards still update their orders.
-    assert compact_order_partials(spark, out) == 1
     _land(parts[2], source, "2.parquet")
     start_sales_detail_stream(spark, tables, source, out, checkpoint).awaitTermination()
-    partials = changes_since_base(spark, f"{out}/partials", PARTIAL_SCHEMA)
-    assert {r.batch_id for r in partials.select("batch_id").distinct().collect()} == {1, 2}
-    assert partials.where("batch_id = 1").groupBy("sales_order_id").count().where("count > 1").count() == 0
     got = current_sales_detail(spark, out, enriched_line_schema(tables))
     assert rows_of(got.collect()) == rows_of(sales_detail(load_sales_tables(spark, tiny_root)).collect())
 
@@ -134,14 +126,9 @@ def test_current_state_merge_is_idempotent_and_order_free(spark, tiny_root, scra
     version = forward.versions()[-1]
     assert forward.merge(snapshot) == version  # every file already merged: nothing changes
     assert rows_of(forward.read().collect()) == expected
-    # The second version holds only the apprentices its files touched.
-    touched = (snapshot.where(F.col("source_file").isin(files[len(files) // 2:]))
-               .where(F.col("apprentice_number").isNotNull()).select("apprentice_number").distinct().count())
-    written = spark.read.parquet(f"{scratch}/forward/v={version}/state").count()
-    assert written == touched
-    assert forward.compact() == version + 1
-    assert rows_of(forward.read().collect()) == expected
-    assert rows_of(forward.read(version).collect()) == expected
+    # Every version is a whole table, so the one before can still be read.
+    before = current_state_aggregate(snapshot.where(F.col("source_file").isin(files[: len(files) // 2])))
+    assert rows_of(forward.read(version - 1).collect()) == rows_of(before.collect())
 
     backward = CurrentStateTable(spark, f"{scratch}/backward")
     for name in reversed(files[:3]):
@@ -160,6 +147,20 @@ def test_current_state_takes_a_file_that_arrives_in_parts(spark, tiny_root, scra
     assert rows_of(table.read().collect()) == rows_of(current_state_aggregate(snapshot).collect())
 
 
+def test_current_state_keeps_its_rows_when_a_merge_stops(spark, tiny_root, scratch):
+    snapshot = read_table(spark, tiny_root, "apprentice_snapshot")
+    table = CurrentStateTable(spark, f"{scratch}/stopped")
+    first, second = _arrivals(snapshot, "source_file", 2)
+    table.merge(first)
+    before = rows_of(table.read().collect())
+    failing = second.withColumn("apprentice_number", F.raise_error(F.lit("stopped on purpose")).cast("string"))
+    with pytest.raises(Exception, match="stopped on purpose"):
+        table.merge(failing)
+    assert rows_of(table.read().collect()) == before
+    table.merge(second)
+    assert rows_of(table.read().collect()) == rows_of(current_state_aggregate(snapshot).collect())
+
+
 def test_streams_read_tables_stored_as_folders(spark, tiny_root, scratch):
     for name in {*SALES_TABLES, "apprentice_snapshot", "bucket_objects"}:
         read_table(spark, tiny_root, name).repartition(3).write.parquet(f"{scratch}/{name}.parquet")
