@@ -33,6 +33,9 @@ REVISIT_BYTES = 100
 # A new archive file is begun once one has grown to this size.
 FILE_BYTES = 256 << 20
 
+# Index entries that one task merges.
+RANGE_ENTRIES = 100_000
+
 _ENTRY_DDL = "url_key string, captured_at timestamp, page_id {id}, run string, place bigint, file string, offset bigint, length bigint"
 _ENTRY_ORDER = ("url_key", "captured_at", "page_id")
 
@@ -160,11 +163,12 @@ class LoserTree:
             self._replay(winner)
 
 
-def merge_indexes(entries: DataFrame) -> DataFrame:
-    """Merge the sorted runs of index entries into one index, ordered over its partitions in turn.
+def merge_indexes(entries: DataFrame, range_entries: int = RANGE_ENTRIES) -> DataFrame:
+    """Merge the sorted runs of index entries into one index, whose `position` grows with URL key, time and page.
 
-    Ranges are cut on URL key, time and page, so even the captures of one URL may span several.
-    Entries without a time or page come first.
+    The entries are cut into key ranges of about `range_entries` each, so the memory of a task stays the same however
+    many there are, and the captures of one URL may span several ranges. Positions have gaps between ranges and outlast
+    storage, which keeps no order of its files. Entries without a time or page come first.
     """
     names = entries.columns
 
@@ -174,8 +178,7 @@ def merge_indexes(entries: DataFrame) -> DataFrame:
             for row in frame.astype(object).where(frame.notna(), None).itertuples(index=False, name=None):
                 key = tuple(part for value in row[:3] for part in (value is not None, value if value is not None else 0))
                 runs.setdefault(row[3], []).append((key, row[4], row))
-        # Rows of a run arrive in their order; sorting a sorted list only confirms it.
-        merged = LoserTree([sorted(run, key=itemgetter(0, 1)) for run in runs.values()])
+        merged = LoserTree(list(runs.values()))
         waiting = []
         for _, _, row in merged:
             waiting.append(row)
@@ -185,7 +188,10 @@ def merge_indexes(entries: DataFrame) -> DataFrame:
         if waiting:
             yield pd.DataFrame(waiting, columns=names)
 
-    return entries.repartitionByRange(*_ENTRY_ORDER).mapInPandas(merge, entries.schema)
+    ranges = max(1, -(-entries.count() // range_entries))
+    # A range gets its part of every run in the order in which the run was written.
+    dealt = entries.repartitionByRange(ranges, *_ENTRY_ORDER, "place", "run").sortWithinPartitions("run", "place")
+    return dealt.mapInPandas(merge, entries.schema).withColumn("position", F.monotonically_increasing_id())
 
 
 def parse_record(record: bytes) -> tuple[dict[str, str], dict[str, str], bytes]:

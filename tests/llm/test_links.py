@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlark.llm import decontamination, host_trust, license_scan, near_duplicates, web_archive
 from ledgerlark.llm.graph import connected_components
+from ledgerlark.llm.staging import stage
 from ledgerlark.session import shared_work_dir
 from tests.llm.helpers import by_text, documents, lower_ascii, odd_texts, prose
 
@@ -106,6 +107,18 @@ def test_archives_give_back_every_page(spark):
     assert order == sorted(order)
 
 
+def test_stored_index_keeps_its_order_over_many_ranges(spark):
+    # A third of the made-up captures are of one URL.
+    url = F.when(F.col("id") % 3 == 0, "http://hot.example/").otherwise(F.concat(F.lit("http://h"), F.col("id") * 7919 % 400, F.lit(".example/")))
+    pages = spark.range(0, 3000, 1, 7).select((F.col("id") * 31 % 3000).alias("page_id"), url.alias("url"), F.lit("x").alias("html"))
+    day = F.timestamp_seconds(F.col("page_id") % 5 * 86400)
+    entries = web_archive.write_archives(web_archive.plan_records(pages, day), shared_work_dir(spark, "archives"))
+    stored = stage(web_archive.merge_indexes(entries, range_entries=200), "capture-index")
+    assert stored.select(F.shiftright("position", 33)).distinct().count() > 10
+    order = [(r.url_key, r.captured_at, r.page_id) for r in stored.orderBy("position").collect()]
+    assert len(order) == 3000 and order == sorted(order)
+
+
 @pytest.mark.parametrize(("url", "host", "path", "rule"), [
     ("http://WWW.Example.NET/en/a?x=/de/", "www.example.net", "/en/a", "example.net/en/"), ("https://x.net/", "x.net", "/", "net/"), ("https://x.net", "x.net", "", None),
     ("http://notexample.com/de/", "notexample.com", "/de/", None), ("example.com/de/", "", "", None), (None, "", "", None), ("a://b.org#/fr/", "b.org", "", None)])
