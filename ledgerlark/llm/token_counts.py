@@ -16,14 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlark.llm.byte_bpe import cut_texts, load_codec, read_definition
+from ledgerlark.llm.staging import store
 from ledgerlark.llm.words import text_bytes, text_slices
 from ledgerlark.tables import read_table
 
-# Size bounds: pre-tokens in the shared table, their longest length in bytes, the candidates each
-# task names, and the pre-tokens a Python worker remembers.
-TABLE_ENTRIES = 16_384
+# The shared table holds the pre-tokens that make up at least one in TABLE_SHARE of all, so it never has more entries
+# than that. A task names those that reach this share of its own texts, and occur there LEAST_SEEN times.
+TABLE_SHARE = 10_000
+LEAST_SEEN = 8
+
+# Size bounds: an entry's length in bytes, the pre-tokens a task tallies at a time, and those a Python worker remembers.
 ENTRY_BYTES = 48
-TASK_CANDIDATES = 16_384
+TALLY_ENTRIES = 131_072
 CACHE_ENTRIES = 500_000
 
 TOKEN_LIMIT = 512
@@ -42,30 +46,35 @@ def pre_token_cuts(definition: str) -> np.ndarray:
 def frequent_pre_tokens(documents: DataFrame, definition: str, text_column: str = "text") -> dict[bytes, int]:
     """Token counts of the corpus's most frequent pre-tokens.
 
-    Every task tallies all its texts and names its most frequent pre-tokens, so only short lists
-    are merged. The table makes counting faster and never changes a count.
+    Every task tallies all its texts and names only what is frequent there, so a few short lists are
+    merged and no text's pre-tokens are shuffled. The table makes counting faster and never changes a count.
     """
     shared = documents.sparkSession.sparkContext.broadcast(definition)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cuts, seen = pre_token_cuts(shared.value), {}
+        cuts, seen, total = pre_token_cuts(shared.value), {}, 0
         for batch in batches:
             data, offsets = text_bytes(batch.column(0))
             for low, high in text_slices(offsets):
                 parts, _ = cut_texts(data, offsets[low:high + 1], cuts)
+                total += len(parts)
                 counted = pc.value_counts(parts.filter(pc.less_equal(pc.binary_length(parts), ENTRY_BYTES)))
                 repeated = counted.filter(pc.greater(counted.field("counts"), 1))
                 for part, count in zip(repeated.field("values").to_pylist(), repeated.field("counts").to_pylist(), strict=True):
                     seen[part] = seen.get(part, 0) + count
-                if len(seen) > 8 * TASK_CANDIDATES:
-                    seen = dict(sorted(seen.items(), key=lambda entry: -entry[1])[:TASK_CANDIDATES])
-        top = sorted(seen.items(), key=lambda entry: (-entry[1], entry[0]))[:TASK_CANDIDATES]
-        yield pa.RecordBatch.from_arrays([pa.array([part for part, _ in top], pa.binary()),
-                                          pa.array([count for _, count in top], pa.int64())], ["part", "seen"])
+                if len(seen) > TALLY_ENTRIES:
+                    seen = dict(sorted(seen.items(), key=lambda entry: -entry[1])[:TALLY_ENTRIES // 8])
+        named = [(part, count) for part, count in seen.items() if count >= max(LEAST_SEEN, total / TABLE_SHARE)]
+        # The row without a pre-token tells how many there were in all.
+        yield pa.RecordBatch.from_arrays([pa.array([None, *(part for part, _ in named)], pa.binary()),
+                                          pa.array([total, *(count for _, count in named)], pa.int64())], ["part", "seen"])
 
     texts = documents.select(F.col(text_column).cast("string").alias("text"))
-    rows = (texts.mapInArrow(tally, "part binary, seen bigint").groupBy("part").agg(F.sum("seen").alias("seen"))
-            .orderBy(F.desc("seen"), "part").limit(TABLE_ENTRIES).collect())
+    named = store(texts.mapInArrow(tally, "part binary, seen bigint"), "frequent-pre-tokens",
+                  total=F.sum(F.when(F.col("part").isNull(), F.col("seen"))))
+    frequent = F.sum("seen") * TABLE_SHARE >= (named.measured["total"] or 0)
+    rows = named.frame.where(F.col("part").isNotNull()).groupBy("part").agg(frequent.alias("frequent")).where("frequent").collect()
+    named.remove()
     parts = [bytes(row["part"]) for row in rows]
     return dict(zip(parts, token_lengths(definition, parts), strict=True))
 

@@ -60,6 +60,14 @@ def test_tokens_equal_the_whole_text_encoding(spark, tokenizer):
     assert token_counts.count_tokens(documents(spark, []), definition).count() == 0
 
 
+def test_shared_table_holds_only_frequent_pre_tokens(spark):
+    # Made-up texts: one word in all of them, and 12,000 words that occur twice each.
+    rows = [(i, "the " * 10 + " ".join(f"w{i * 20 + k}" for k in range(20)) + " end") for i in range(600)] * 2
+    table = token_counts.frequent_pre_tokens(documents(spark, rows).repartition(3), byte_bpe.read_definition())
+    assert {part.strip() for part in table} == {b"the", b"end"}
+    assert token_counts.frequent_pre_tokens(documents(spark, []), byte_bpe.read_definition()) == {}
+
+
 def test_quality_rules_tell_held_out_junk(spark):
     # Made-up junk: symbols after every word, and one word repeated.
     rows = [(i, prose(i, 60) if i % 3 else ("spam " * 60 if i % 2 else prose(i, 60).replace(" ", "%%% "))) for i in range(300)]
