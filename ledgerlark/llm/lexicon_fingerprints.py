@@ -8,7 +8,7 @@ stay in the lexicon: each affects one slot only, and they are all that texts of
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlark.tables import read_table
@@ -72,10 +72,10 @@ def as_text(fingerprint: str) -> Column:
     return F.array_join(F.transform(fingerprint, lambda slot: F.coalesce(F.lower(F.hex(slot.cast("bigint").bitwiseAND(0xFFFFFFFF))), F.lit(""))), "-")
 
 
-def with_next(frame: DataFrame, key: str, tie: str, columns: list[str]) -> DataFrame:
+def with_next(frame: DataFrame, key: str, tie: str, columns: list[str], first: Row | None = None) -> DataFrame:
     """Add next_<column> of the row that follows in ascending `key` (then `tie`); the first follows the last.
 
-    `key` is numeric, and rows without one come last. Rows are put in order in many buckets, whose
+    `first` is that first row, for callers that know it. `key` is numeric, and rows without one come last. Rows are put in order in many buckets, whose
     bounds are quantiles of the key; each bucket also gets the first row of the next one.
     """
     total, least = frame.agg(F.count(F.lit(1)), F.min(key)).first()
@@ -92,7 +92,7 @@ def with_next(frame: DataFrame, key: str, tie: str, columns: list[str]) -> DataF
     placed = placed.withColumn("_bucket", F.explode(F.when((F.col("_own") > 0) & opens, F.array("_own", F.col("_own") - 1)).otherwise(F.array("_own"))))
     order = Window.partitionBy("_bucket").orderBy(F.asc_nulls_last(key), tie)
     followed = placed.withColumn("_next", F.lead(F.struct(*columns)).over(order)).where("_bucket = _own")
-    first = frame.orderBy(F.asc_nulls_last(key), tie).select(*columns).first()
+    first = first or frame.orderBy(F.asc_nulls_last(key), tie).select(*columns).first()
     wrap = F.struct(*(F.lit(first[c] if first else None).cast(frame.schema[c].dataType).alias(c) for c in columns))
     following = F.coalesce("_next", wrap)
     return followed.withColumns({f"next_{c}": following[c] for c in columns}).drop("_own", "_bucket", "_next")
@@ -107,7 +107,10 @@ def compare_with_edits(documents: DataFrame) -> DataFrame:
     """
     texts = documents.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     common = common_terms(texts)
-    paired = with_next(with_fingerprint(texts, "text", common, "slots"), "doc_id", "text", ["text", "slots"])
+    # The first document is looked up by itself, so that finding it takes no fingerprints of the others.
+    opening = texts.sparkSession.createDataFrame(texts.orderBy(F.asc_nulls_last("doc_id"), "text").take(1), texts.schema)
+    first = with_fingerprint(opening, "text", common, "slots").first()
+    paired = with_next(with_fingerprint(texts, "text", common, "slots"), "doc_id", "text", ["text", "slots"], first)
     half = F.floor(F.length("text") / 2).cast("int")
     edited = paired.withColumn("edited", F.concat(F.substring("text", F.lit(1), F.length("text") - half),
                                                   F.substring("next_text", F.lit(1), half)))
