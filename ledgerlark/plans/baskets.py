@@ -2,19 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerlark.llm.staging import stage, store
 from ledgerlark.plans.sales import SalesTables, lines_with_product, load_sales_tables
-from ledgerlark.session import ensure_checkpoint_dir
 
 # The pairs of an order with more products are made in blocks of this many first products, spread over tasks.
 BLOCK_PRODUCTS = 64
 
 RECOMMENDED = 5
 
-# A table of similar products with up to this many rows (of three numbers) is sent to every executor.
+# Similar products are sent to every part of the customers in pieces of about this many rows (of three numbers).
 BROADCAST_ROWS = 1_000_000
+# A part of the customers has about this many purchases.
+PART_ROWS = 500_000
+# A group scores so many customers at a time that their arrays have about this many cells.
+ROOM = 2_000_000
 
 
 def order_products(t: SalesTables) -> DataFrame:
@@ -58,6 +66,48 @@ def products_bought_together(t: SalesTables) -> DataFrame:
     return pair_counts(contained).withColumn("lift", lift)
 
 
+def best_of_part(n: int, room: int = ROOM) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """The `n` best products among those of one part of the catalogue, for one part of the customers."""
+
+    def best(bought: pa.Table, similar: pa.Table) -> pa.Table:
+        customers = bought["customer_id"].combine_chunks().dictionary_encode(null_encoding="encode")
+        who, had = customers.indices.to_numpy(zero_copy_only=False), bought["product_id"].to_numpy()
+        order = np.argsort(who, kind="stable")
+        who, had = who[order], had[order]
+        near = similar.sort_by("product_id")
+        products, similarity = near["product_id"].to_numpy(), near["similarity"].to_numpy()
+        others, at = np.unique(near["other_id"].to_numpy(), return_inverse=True)
+        first = np.searchsorted(products, had)
+        lengths = np.searchsorted(products, had, side="right") - first
+
+        # As many customers at a time as have room: one needs a cell for each product and for each similarity that counts.
+        bounds = np.searchsorted(who, np.arange(len(customers.dictionary) + 1))
+        needs = np.cumsum(np.concatenate([[0], lengths]))[bounds] + len(others) * np.arange(len(bounds))
+        found, low = [(np.zeros(0, dtype=np.int64),) * 3], 0
+        while len(others) and low < len(bounds) - 1:
+            high = max(low + 1, int(np.searchsorted(needs, needs[low] + room, side="right")) - 1)
+            rows = slice(bounds[low], bounds[high])
+            ends = np.cumsum(lengths[rows])
+            picked = np.arange(ends[-1]) + np.repeat(first[rows] - ends + lengths[rows], lengths[rows])
+            cells = np.repeat((who[rows] - low) * len(others), lengths[rows]) + at[picked]
+            # Sums of whole millionths are far below 2**53, so they are exact.
+            scores = np.bincount(cells, similarity[picked], (high - low) * len(others)).reshape(high - low, len(others))
+            place = np.minimum(np.searchsorted(others, had[rows]), len(others) - 1)
+            owned = others[place] == had[rows]
+            scores[who[rows][owned] - low, place[owned]] = 0
+            for _ in range(min(n, len(others))):
+                top = scores.argmax(axis=1)  # the first, and so the smallest product_id, of equal scores
+                score = scores[np.arange(high - low), top]
+                left = np.flatnonzero(score)
+                found.append((left + low, others[top[left]], score[left].astype(np.int64)))
+                scores[left, top[left]] = 0
+            low = high
+        at_customer, product, score = map(np.concatenate, zip(*found, strict=True))
+        return pa.table({"customer_id": customers.dictionary.take(pa.array(at_customer)), "product_id": product, "score": score})
+
+    return best
+
+
 def recommend(bought: DataFrame, pairs: DataFrame, n: int = RECOMMENDED, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """The `n` products that go best with what each customer has bought.
 
@@ -65,30 +115,40 @@ def recommend(bought: DataFrame, pairs: DataFrame, n: int = RECOMMENDED, broadca
     the share of orders with both among those with either, in whole millionths. A product scores the sum of its
     similarities to all that the customer has bought; ties go to the smaller product_id.
 
-    Purchases are shuffled once, by customer, and then summed and ranked in place, as long as the similar products fit a broadcast.
+    A customer can have a score for nearly every product, far more rows than there are purchases. So customers are dealt into parts,
+    and the similar products are sent to each part in pieces of about `broadcast_rows` rows. Where they meet, only the best are kept.
     """
-    ensure_checkpoint_dir(bought.sparkSession)
     either = F.col("n_orders_a") + F.col("n_orders_b") - F.col("n_orders")
     similar = pairs.select("product_id_a", "product_id_b", F.expr("n_orders * 1000000L").alias("_both"), either.alias("_either"))
     similar = similar.select("product_id_a", "product_id_b", F.expr("_both div _either").alias("similarity")).where("similarity > 0")
-    # Every product also meets itself, which marks the products that a customer has already.
-    itself = bought.select("product_id").distinct().select("product_id", F.col("product_id").alias("other_id"), F.lit(0).cast("bigint").alias("similarity"))
     both_ways = F.explode(F.array(F.struct(F.col("product_id_a").alias("product_id"), F.col("product_id_b").alias("other_id")),
                                   F.struct(F.col("product_id_b").alias("product_id"), F.col("product_id_a").alias("other_id"))))
-    similar = similar.select(both_ways.alias("_pair"), "similarity").select("_pair.*", "similarity").unionByName(itself).checkpoint()
-    if similar.count() <= broadcast_rows:
-        similar = F.broadcast(similar)
-    scores = (bought.repartition("customer_id").join(similar, "product_id").groupBy("customer_id", "other_id")
-              .agg(F.sum("similarity").alias("score"), F.bool_or(F.col("product_id") == F.col("other_id")).alias("_has"))
-              .where(~F.col("_has") & (F.col("score") > 0)))
-    best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "other_id")
+    similar = store(similar.select(both_ways.alias("_pair"), "similarity").select("_pair.*", "similarity"), "similar-products", rows=F.count(F.lit(1)))
+    bought = store(bought, "purchases", rows=F.count(F.lit(1)))
+
+    tasks = bought.frame.sparkSession.sparkContext.defaultParallelism
+    customer_parts = max(3 * tasks, -(-bought.measured["rows"] // PART_ROWS))
+    product_parts = max(1, -(-similar.measured["rows"] // max(1, broadcast_rows)))
+
+    def part(key: str, parts: int) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(parts)).cast("int")
+
+    def every(parts: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+
+    keys = ("customer_part", "product_part")
+    customers = bought.frame.select("customer_id", "product_id", part("customer_id", customer_parts).alias(keys[0]), every(product_parts).alias(keys[1]))
+    products = similar.frame.select("product_id", "other_id", "similarity", part("other_id", product_parts).alias(keys[1]), every(customer_parts).alias(keys[0]))
+    id_type = bought.frame.schema["customer_id"].dataType.simpleString()
+    scores = customers.groupBy(*keys).cogroup(products.groupBy(*keys)).applyInArrow(best_of_part(n), f"customer_id {id_type}, product_id bigint, score bigint")
+    best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (scores.withColumn("position", F.row_number().over(best)).where(F.col("position") <= n)
-            .select("customer_id", "position", F.col("other_id").alias("product_id"), "score"))
+            .select("customer_id", "position", "product_id", "score"))
 
 
 def product_recommendations(t: SalesTables) -> DataFrame:
     """Recommendations for every customer with an order in the sales-line report."""
-    contained = order_products(t)
+    contained = stage(order_products(t), "order-products")
     bought = contained.join(t.headers.select("sales_order_id", "customer_id"), "sales_order_id").select("customer_id", "product_id").distinct()
     return recommend(bought, pair_counts(contained))
 

@@ -3,7 +3,9 @@
 from collections import Counter
 from itertools import combinations
 
-from ledgerlark.plans.baskets import pair_counts, product_pairs, recommend
+import pyarrow as pa
+
+from ledgerlark.plans.baskets import best_of_part, pair_counts, product_pairs, recommend
 
 
 def test_pairs_equal_brute_force_with_a_very_large_order(spark):
@@ -32,3 +34,20 @@ def test_recommendations_equal_brute_force_with_and_without_a_broadcast(spark):
         wanted |= {(customer, at, p, -score) for at, (score, p) in enumerate(best, 1)}
     for limit in (0, 1000):
         assert {tuple(r) for r in recommend(bought, pair_counts(contained), broadcast_rows=limit).collect()} == wanted
+
+
+def test_customers_leave_their_part_with_their_best_products_only():
+    # Made-up purchases in a catalogue where every product is similar to every other, so that each customer has a score for each.
+    bought = [(customer, 2 * k) for customer in [None, *range(40)] for k in {(customer or 7) % 30, 5, (customer or 3) * 7 % 30}]
+    similar = {(a, b): 1 + (a * b + a + b) % 9 for a in range(0, 60, 2) for b in range(0, 60, 2) if a != b}
+    wanted = set()
+    for customer in {c for c, _ in bought}:
+        owned = {p for c, p in bought if c == customer}
+        scores = {b: sum(similar[a, b] for a in owned) for b in range(0, 60, 2) if b not in owned}
+        wanted |= {(customer, p, scores[p]) for p in sorted(scores, key=lambda p: (-scores[p], p))[:5]}
+    purchases = pa.table({"customer_id": [c for c, _ in bought], "product_id": [p for _, p in bought]})
+    likeness = pa.table({"product_id": [a for a, _ in similar], "other_id": [b for _, b in similar], "similarity": [*similar.values()]})
+    for room in (1, 500, 1_000_000):
+        best = best_of_part(5, room)(purchases, likeness).to_pylist()
+        assert len(best) == 5 * 41
+        assert {tuple(row.values()) for row in best} == wanted
