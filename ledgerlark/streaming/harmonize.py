@@ -8,13 +8,18 @@ file and is appended again.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerlark.operators.contract import APPRENTICE_CONTRACT, Contract, conform
+from ledgerlark.llm.staging import store
+from ledgerlark.operators.contract import APPRENTICE_CONTRACT, Contract
 from ledgerlark.operators.quality import ingest_manifest
-from ledgerlark.sources.csv_text import parse_csv_objects
+from ledgerlark.sources.csv_text import data_records, parse_csv_objects
 from ledgerlark.sources.objects import CSV_PREFIX
 from ledgerlark.streaming.batches import read_batches, table_arrivals, write_batch_once
 
@@ -38,6 +43,22 @@ MANIFEST_SCHEMA = T.StructType([
 ])
 
 
+@contextmanager
+def stored_records(objects: DataFrame, contract: Contract, prefix: str = CSV_PREFIX) -> Iterator[DataFrame]:
+    """The parsed records of a micro-batch, with the contract's columns as the struct `conformed`, stored as long as they are in use.
+
+    A task that parses several files makes many times their size in records. Stored, these are read again in splits of
+    bounded size, whereas a cached partition would come back to one task as a whole.
+    """
+    conformed = F.when(F.col("record_number") >= 1, F.struct(*[c.column() for c in contract.columns])).alias("conformed")
+    parsed = parse_csv_objects(objects, prefix).select("object_key", "source_file", "status", "error", "record_number", conformed)
+    stored = store(parsed, "parsed-batch")
+    try:
+        yield stored.frame
+    finally:
+        stored.remove()
+
+
 def start_harmonize_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
                            contract: Contract = APPRENTICE_CONTRACT, prefix: str = CSV_PREFIX,
                            glob: str | None = None, max_files_per_trigger: int | None = None,
@@ -54,12 +75,9 @@ def start_harmonize_stream(spark: SparkSession, source: str, out: str, checkpoin
     objects = reader.parquet(source)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_csv_objects(batch, prefix).persist()
-        try:
-            write_batch_once(conform(parsed, contract), f"{out}/rows", batch_id)
+        with stored_records(batch, contract, prefix) as parsed:
+            write_batch_once(data_records(parsed).select("conformed.*", "source_file"), f"{out}/rows", batch_id)
             write_batch_once(ingest_manifest(parsed), f"{out}/manifest", batch_id)
-        finally:
-            parsed.unpersist()
 
     writer = objects.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -18,11 +18,11 @@ from ledgerlark.operators.contract import APPRENTICE_CONTRACT, Contract
 from ledgerlark.operators.joins import broadcast_if_small
 from ledgerlark.operators.quality import ingest_manifest
 from ledgerlark.session import shared_work_dir
-from ledgerlark.sources.csv_text import data_records, parse_csv_objects
+from ledgerlark.sources.csv_text import data_records
 from ledgerlark.sources.objects import CSV_PREFIX, csv_objects
 from ledgerlark.sources.uploads import UPLOAD_ORDER, counting_uploads, with_wave
 from ledgerlark.streaming.batches import BATCH_COLUMN, read_batches, table_arrivals, write_batch_once
-from ledgerlark.streaming.harmonize import MANIFEST_SCHEMA, OBJECTS_SCHEMA
+from ledgerlark.streaming.harmonize import MANIFEST_SCHEMA, OBJECTS_SCHEMA, stored_records
 
 UPLOADS_SCHEMA = T.StructType([
     *MANIFEST_SCHEMA.fields,
@@ -49,14 +49,10 @@ def start_reuploads_stream(spark: SparkSession, sources: Sequence[tuple[str, str
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         uploads = counting_uploads(csv_objects(batch, prefix))
-        parsed = parse_csv_objects(uploads, prefix).persist()
-        try:
-            rows = data_records(parsed).select(*[c.column() for c in contract.columns], "source_file", "object_key")
-            write_batch_once(rows, f"{out}/rows", batch_id)
+        with stored_records(uploads, contract, prefix) as parsed:
+            write_batch_once(data_records(parsed).select("conformed.*", "source_file", "object_key"), f"{out}/rows", batch_id)
             entries = ingest_manifest(parsed).join(uploads.select("object_key", *UPLOAD_ORDER), "object_key")
             write_batch_once(entries.select(*UPLOADS_SCHEMA.names), f"{out}/uploads", batch_id)
-        finally:
-            parsed.unpersist()
 
     uploads = with_wave([arrivals(folder, pattern) for folder, pattern in sources])
     writer = uploads.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)

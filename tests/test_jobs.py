@@ -9,7 +9,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlark.operators.contract import conform
+from ledgerlark.operators.contract import APPRENTICE_CONTRACT, conform
 from ledgerlark.operators.current_state import CurrentStateTable
 from ledgerlark.plans.apprentices import current_state_aggregate
 from ledgerlark.plans.dashboard import trend
@@ -22,7 +22,7 @@ from ledgerlark.streaming.counts import (
     current_order_totals, current_trend_counts,
     run_order_totals_stream, run_trend_counts_stream, start_order_totals_stream, start_trend_counts_stream,
 )
-from ledgerlark.streaming.harmonize import harmonized_manifest, harmonized_rows, run_harmonize_stream, start_harmonize_stream
+from ledgerlark.streaming.harmonize import harmonized_manifest, harmonized_rows, run_harmonize_stream, start_harmonize_stream, stored_records
 from ledgerlark.streaming.sales import (
     current_sales_detail, enriched_line_schema, run_sales_detail_stream, start_sales_detail_stream,
 )
@@ -73,6 +73,22 @@ def test_harmonize_stream_equals_batch_after_restart(spark, tiny_root, scratch):
     assert manifest.count() == parsed.select("object_key").distinct().count()
 
 
+def test_records_of_one_large_file_are_read_again_in_several_splits(spark):
+    # A made-up file of 20,000 different apprentice numbers.
+    body = "APPRENTICE_NUMBER,Region\n" + "".join(f"{k * 7919},{k % 8}\n" for k in range(20_000))
+    objects = spark.createDataFrame([("raw/apprentice/a.csv", len(body), bytearray(body.encode()))], "object_key string, size_bytes bigint, body binary")
+    most = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        with stored_records(objects, APPRENTICE_CONTRACT) as records:
+            assert records.rdd.getNumPartitions() > 3
+            assert records.where("conformed.apprentice_number = 7919 * record_number - 7919").count() == 20_000
+            (folder,) = {os.path.dirname(path) for path in records.inputFiles()}
+        assert not os.path.exists(folder.removeprefix("file://"))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", most)
+
+
 def test_count_streams_equal_batch_after_restart(spark, tiny_root, scratch):
     snapshot = read_table(spark, tiny_root, "apprentice_snapshot")
     lines = read_table(spark, tiny_root, "order_lines")
