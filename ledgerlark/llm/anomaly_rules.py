@@ -7,7 +7,7 @@ calibrated from labelled documents, for each statistic by itself, so that harmle
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlark.llm.staging import stage
+from ledgerlark.llm.staging import stage, store
 from ledgerlark.llm.words import NOT_SPACE, find_words, text_bytes, text_slices
 from ledgerlark.tables import read_table
 
@@ -24,8 +24,7 @@ LEAST_WORDS = 20
 MOST_REPEATED = 30
 WINDOW = 8
 
-# The forest and its threshold are fitted on at most this many labelled rows, chosen by a hash of their doc_id.
-LABELLED_ROWS = 20_000
+# Every labelled document is dealt to at least one of the trees, and to several when a tree would have fewer rows than this.
 TREES = 100
 TREE_ROWS = 256
 TREE_DEPTH = 8
@@ -138,25 +137,80 @@ def _cut(values: np.ndarray, level: int, random: np.random.Generator) -> list[tu
 
 @dataclass(frozen=True)
 class IsolationForest:
-    """Random trees over one statistic, added up: the mean path length changes at every one of `cuts`."""
+    """Random trees over one statistic, averaged: the path length, as a share of the expected one, changes at every one of `cuts`."""
 
     cuts: np.ndarray
     paths: np.ndarray
-    rows: int
 
     @classmethod
-    def grow(cls, values: np.ndarray, seed: int = 11) -> IsolationForest:
-        random, rows = np.random.default_rng(seed), min(TREE_ROWS, len(values))
-        trees = [_cut(np.sort(random.choice(values, rows, replace=False)), 0, random) for _ in range(TREES)]
-        cuts = np.array([cut for tree in trees for cut, _ in tree[:-1]])
-        steps = np.array([after[1] - before[1] for tree in trees for before, after in zip(tree, tree[1:])])
+    def grow(cls, values: np.ndarray, trees: int = TREES, seed: int = 11) -> IsolationForest:
+        """Trees that each cut all the values."""
+        random, values = np.random.default_rng(seed), np.sort(values)
+        grown = [np.array(_cut(values, 0, random)).T for _ in range(trees)]
+        return cls.average([cls(cuts[:-1], paths / max(_expected_path(len(values)), 1.0)) for cuts, paths in grown])
+
+    @classmethod
+    def average(cls, forests: Sequence[IsolationForest]) -> IsolationForest:
+        cuts, steps = (np.concatenate(parts) for parts in zip(*((forest.cuts, np.diff(forest.paths)) for forest in forests), strict=True))
         order = np.argsort(cuts, kind="stable")
-        first = sum(tree[0][1] for tree in trees)
-        return cls(cuts[order], np.concatenate([[first], first + np.cumsum(steps[order])]) / TREES, rows)
+        first = sum(forest.paths[0] for forest in forests)
+        return cls(cuts[order], np.concatenate([[first], first + np.cumsum(steps[order])]) / len(forests))
+
+    def leaf(self, values: np.ndarray) -> np.ndarray:
+        """Between which two cuts each value lies."""
+        return np.searchsorted(self.cuts, values)
+
+    def leaf_scores(self) -> np.ndarray:
+        """How anomalous the values of each leaf are: 0 to 1, near 1 for those that few cuts set apart."""
+        return 2 ** -self.paths
 
     def score(self, values: np.ndarray) -> np.ndarray:
-        """How anomalous each value is: 0 to 1, near 1 for those that few cuts set apart."""
-        return 2 ** (-self.paths[np.searchsorted(self.cuts, values)] / max(_expected_path(self.rows), 1.0))
+        return self.leaf_scores()[self.leaf(values)]
+
+
+def _matrix(batch: pa.RecordBatch | pa.Table) -> np.ndarray:
+    return np.column_stack([np.asarray(batch.column(name)) for name in COUNTS + MORE_COUNTS])
+
+
+def grow_forests(labelled: DataFrame, rows: int) -> list[IsolationForest]:
+    """A forest over each statistic of all `rows` labelled documents, which are dealt to the trees at random."""
+    copies = min(TREES, -(-TREES * TREE_ROWS // rows))
+    draws = F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda tree: F.struct(F.xxhash64("draw", tree).alias("at"), tree.alias("tree")))
+    dealt = labelled.select(*COUNTS, *MORE_COUNTS, F.explode(F.slice(F.array_sort(draws), 1, copies)["tree"]).alias("tree"))
+
+    def grow(key: tuple[pa.Scalar, ...], documents: pa.Table) -> pa.Table:
+        tree = key[0].as_py()
+        grown = [IsolationForest.grow(values, 1, tree) for values in rule_statistics(_matrix(documents)).T]
+        return pa.table({"statistic": pa.array(range(len(grown)), pa.int32()), "tree": pa.array([tree] * len(grown), pa.int32()),
+                         "cuts": [forest.cuts for forest in grown], "paths": [forest.paths for forest in grown]})
+
+    trees = dealt.groupBy("tree").applyInArrow(grow, "statistic int, tree int, cuts array<double>, paths array<double>").toArrow()
+    found = [[] for _ in STATISTICS]
+    for row in trees.sort_by([("statistic", "ascending"), ("tree", "ascending")]).to_pylist():
+        found[row["statistic"]].append(IsolationForest(np.array(row["cuts"], dtype=np.float64), np.array(row["paths"])))
+    return [IsolationForest.average(forests) for forests in found]
+
+
+def count_leaves(labelled: DataFrame, forests: Sequence[IsolationForest]) -> list[np.ndarray]:
+    """For each forest, how many of the labelled documents that pass the base rules lie in each leaf: a row of bad ones, a row of good ones."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = [np.zeros(2 * len(forest.paths), dtype=np.int64) for forest in forests]
+        for batch in batches:
+            counts, good = _matrix(batch), batch.column("good").to_numpy(zero_copy_only=False)
+            passing = ~fails_base_rules(counts)
+            for total, forest, values in zip(seen, forests, rule_statistics(counts[passing]).T, strict=True):
+                total += np.bincount(forest.leaf(values) + len(forest.paths) * good[passing], minlength=len(total))
+        for statistic, total in enumerate(seen):
+            leaves = np.flatnonzero(total)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(leaves), statistic, dtype=np.int32)), pa.array(leaves), pa.array(total[leaves])], ["statistic", "leaf", "n"])
+
+    sums = labelled.select(*COUNTS, *MORE_COUNTS, "good").mapInArrow(count, "statistic int, leaf bigint, n bigint").groupBy("statistic", "leaf").agg(F.sum("n").alias("n")).toArrow()
+    statistic, leaf, n = (column.to_numpy() for column in sums.columns)
+    found = [np.zeros(2 * len(forest.paths), dtype=np.int64) for forest in forests]
+    for k, total in enumerate(found):
+        total[leaf[statistic == k]] = n[statistic == k]
+    return [total.reshape(2, -1) for total in found]
 
 
 @dataclass(frozen=True)
@@ -166,18 +220,24 @@ class AnomalyRules:
     forests: tuple[tuple[str, IsolationForest, float], ...]
 
     @classmethod
-    def fit(cls, counts: np.ndarray, good: np.ndarray) -> AnomalyRules:
-        """Grow a forest over each statistic of labelled texts, and keep those that tell bad texts from good ones."""
-        statistics, passing = rule_statistics(counts), ~fails_base_rules(counts)
-        if not (good & passing).any() or good.all():
+    def fit(cls, labelled: DataFrame) -> AnomalyRules:
+        """Grow a forest over each statistic of labelled texts, and keep those that tell bad texts from good ones.
+
+        `labelled` has the counts, `good`, and a random `draw` for each text. Forests and thresholds rest on all of them: only the cuts,
+        and the number of texts between two cuts, come to the driver.
+        """
+        known = store(labelled, "labelled-counts", rows=F.count(F.lit(1)), good=F.count_if("good"))
+        if known.measured["good"] in (0, known.measured["rows"]):
             return cls(())
-        found = []
-        for name, values in zip(STATISTICS, statistics.T, strict=True):
-            forest = IsolationForest.grow(values)
-            scores = forest.score(values)
-            threshold = np.quantile(scores[good & passing], 1 - LOST_SHARE, method="higher")
-            caught = (scores[~good & passing] > threshold).mean() if (~good & passing).any() else 0.0
-            if caught > LEAST_GAIN * LOST_SHARE:
+        forests, found = grow_forests(known.frame, known.measured["rows"]), []
+        for name, forest, (bad, good) in zip(STATISTICS, forests, count_leaves(known.frame, forests), strict=True):
+            if not good.any():
+                continue
+            scores = forest.leaf_scores()
+            order = np.argsort(scores)
+            place = int(np.ceil((good.sum() - 1) * (1 - LOST_SHARE)))
+            threshold = scores[order][np.searchsorted(np.cumsum(good[order]), place, side="right")]
+            if bad[scores > threshold].sum() > LEAST_GAIN * LOST_SHARE * bad.sum():
                 found.append((name, forest, float(threshold)))
         return cls(tuple(found))
 
@@ -187,22 +247,21 @@ class AnomalyRules:
         return np.column_stack([np.zeros((len(counts), 0), dtype=bool), *(forest.score(statistics[name]) > threshold for name, forest, threshold in self.forests)])
 
 
-def judge_documents(documents: DataFrame, labels: DataFrame, label: str = "quality", rows: int = LABELLED_ROWS) -> DataFrame:
+def judge_documents(documents: DataFrame, labels: DataFrame, label: str = "quality") -> DataFrame:
     """Per document: doc_id, the rule counts, base_failed, kept, and the statistics in which it is unusual.
 
     A text of fewer than 20 words, or with more than 30 % of them in repeated phrases, fails the base rules; a null text has no
-    words. Any other is kept unless it is unusual. The forests learn from at most `rows` labelled documents; without both
+    words. Any other is kept unless it is unusual. The forests learn from all labelled documents; without both
     good and bad labels there is nothing to calibrate, and the base rules alone decide. Repeated ids are judged row by row.
     """
     names = COUNTS + MORE_COUNTS
     counted = stage(count_documents(documents), "rule-counts")
     known = labels.where(F.col(label).isNotNull()).select("doc_id", (F.col(label) == 1).alias("good"))
-    sample = counted.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id", *names).limit(rows).select(*names, "good").toArrow()
-    rules = AnomalyRules.fit(np.column_stack([column.to_numpy() for column in sample.columns[:-1]]), sample.column("good").to_numpy())
+    rules = AnomalyRules.fit(counted.join(known, "doc_id").select(*names, "good", F.xxhash64("doc_id", *names).alias("draw")))
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = np.column_stack([column.to_numpy(zero_copy_only=False) for column in batch.columns[1:]])
+            counts = _matrix(batch)
             failed, unusual = fails_base_rules(counts), rules.unusual(counts)
             reasons = [",".join(name for (name, _, _), flag in zip(rules.forests, flags) if flag) for flags in unusual.tolist()]
             yield pa.RecordBatch.from_arrays([*batch.columns[:1 + len(COUNTS)], pa.array(failed), pa.array(~failed & ~unusual.any(axis=1)), pa.array(reasons, pa.string())],

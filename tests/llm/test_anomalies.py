@@ -54,3 +54,14 @@ def test_lonely_values_have_short_paths():
     scores = anomaly_rules.IsolationForest.grow(values).score(np.array([0.0, 40.0, -40.0]))
     assert scores[0] < 0.5 < scores[1]
     assert len(set(anomaly_rules.IsolationForest.grow(np.ones(9)).score(np.array([0.0, 1.0, 2.0])))) == 1
+
+
+def test_every_labelled_document_counts(spark):
+    # Made-up counts of 30,000 texts, of which a few hundred bad ones are full of symbols: more than a few thousand rows would show.
+    names = anomaly_rules.COUNTS + anomaly_rules.MORE_COUNTS
+    columns = ["100 + pmod(xxhash64(id, 1), 50)", "500 + pmod(xxhash64(id, 2), 97)", "if(id % 100 = 0, 90, id % 3)", "0", "0", "1 + id % 4", "id % 11", "id % 7", "id % 13"]
+    labelled = spark.range(30_000).selectExpr(*(f"cast({column} as bigint) as {name}" for name, column in zip(names, columns, strict=True)), "id % 100 != 0 as good", "xxhash64(id) as draw")
+    forests = anomaly_rules.grow_forests(labelled, 30_000)
+    for bad, good in anomaly_rules.count_leaves(labelled, forests):
+        assert (bad.sum(), good.sum()) == (300, 29_700)
+    assert [name for name, _, _ in anomaly_rules.AnomalyRules.fit(labelled).forests] == ["symbols"]
